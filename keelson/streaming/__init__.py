@@ -1,0 +1,6 @@
+"""Streaming.
+
+The workloads in this library read finite tables: job exports, bid exports, daily experiment
+files and passenger records. None has late data, watermarks or running state, so there is no
+Structured Streaming operator here; every job is a batch plan.
+"""
