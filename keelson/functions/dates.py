@@ -42,7 +42,7 @@ def parse_iso_date(text: Column) -> Column:
     rejects ``2014-02-30`` without failing the query.
     """
     shaped = (F.length(text) == 10) & text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    return F.when(shaped, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(shaped, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def days_between(start: Column, end: Column) -> Column:
