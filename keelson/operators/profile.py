@@ -3,7 +3,8 @@
 Exact quantiles never gather a column in one task. Each wanted order statistic is found by
 narrowing a value range: an approximate quantile sketch proposes grid points inside the range,
 one exact counting pass places the wanted rank between two grid points (or on one), and the
-range shrinks about a hundredfold per round. Once a range holds few values they are collected.
+range shrinks about a hundredfold per round. Once a range holds at most ``collect_limit``
+values (50,000 by default, a few hundred kilobytes) they are collected and sorted.
 Each round is a couple of distributed aggregates; only grid points and counts reach the driver.
 """
 
@@ -64,60 +65,74 @@ def _moments(values: DataFrame) -> DataFrame:
 
 
 def exact_order_statistics(values: DataFrame, wanted: dict[str, set[int]],
-                           collect_limit: int = 20000, grid: int = 100) -> dict:
-    """The ``k``-th smallest value (0-based) per ``(column_name, k)`` of ``wanted``."""
+                           sizes: dict[str, int], collect_limit: int = 50000,
+                           grid: int = 100) -> dict:
+    """The ``k``-th smallest value (0-based) per ``(column_name, k)`` of ``wanted``.
+
+    ``sizes`` gives the number of values per column. Each open target keeps an open value
+    range known to hold it, the count of values at or below the range, and the count inside.
+    """
     spark = values.sparkSession
-    # (column, k) -> [low, high, values_at_or_below_low]; the answer lies strictly inside.
-    state = {(c, k): [-math.inf, math.inf, 0] for c, ks in wanted.items() for k in ks}
+    state = {(c, k): [-math.inf, math.inf, 0, sizes[c]] for c, ks in wanted.items() for k in ks}
     found: dict = {}
-    schema = "tid int, column_name string, lo double, hi double"
+    schema = "rid int, column_name string, lo double, hi double"
     while len(found) < len(state):
-        open_ids = [t for t in state if t not in found]
-        tids = {t: i for i, t in enumerate(open_ids)}
-        bounds = spark.createDataFrame(
-            [(tids[t], t[0], float(state[t][0]), float(state[t][1])) for t in open_ids], schema)
+        open_t = [t for t in state if t not in found]
+        ranges = sorted({(t[0], state[t][0], state[t][1]) for t in open_t},
+                        key=lambda r: (r[0], r[1], r[2]))
+        rid = {r: i for i, r in enumerate(ranges)}
+        of = {t: rid[(t[0], state[t][0], state[t][1])] for t in open_t}
+        bounds = spark.createDataFrame([(i, c, float(lo), float(hi))
+                                        for (c, lo, hi), i in rid.items()], schema)
         inside = (values.join(F.broadcast(bounds), "column_name")
                   .where((F.col("value") > F.col("lo")) & (F.col("value") < F.col("hi"))))
-        probs = [i / grid for i in range(1, grid)]
-        sketch = {r.tid: (r.n, r.g) for r in inside.groupBy("tid").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile_approx("value", probs, 10 * grid).alias("g")).collect()}
-        small = [t for t in open_ids if sketch.get(tids[t], (0, None))[0] <= collect_limit]
+        small = [t for t in open_t if state[t][3] <= collect_limit]
         if small:
-            small_ids = [tids[t] for t in small]
             got: dict = {}
-            for r in inside.where(F.col("tid").isin(small_ids)).select("tid", "value").collect():
-                got.setdefault(r.tid, []).append(r.value)
+            small_ids = sorted({of[t] for t in small})
+            for r in inside.where(F.col("rid").isin(small_ids)).select("rid", "value").collect():
+                got.setdefault(r.rid, []).append(r.value)
+            sorted_vals = {i: sorted(v) for i, v in got.items()}
             for t in small:
-                vals = sorted(got.get(tids[t], []))
+                vals = sorted_vals.get(of[t], [])
                 r = t[1] - state[t][2]
                 found[t] = vals[r] if 0 <= r < len(vals) else None
-        large = [t for t in open_ids if t not in small]
+        large = [t for t in open_t if t not in found]
         if not large:
             break
-        points = {t: sorted(set(sketch[tids[t]][1])) for t in large}
-        counts = []
-        for t in large:
-            cond = F.col("tid") == tids[t]
-            for j, gp in enumerate(points[t]):
-                counts.append(F.count_if(cond & (F.col("value") < gp)).alias(f"lt_{tids[t]}_{j}"))
-                counts.append(F.count_if(cond & (F.col("value") <= gp)).alias(f"le_{tids[t]}_{j}"))
-        row = inside.where(F.col("tid").isin([tids[t] for t in large])).agg(*counts).first()
+        large_ids = sorted({of[t] for t in large})
+        probs = [i / grid for i in range(1, grid)]
+        focus = inside.where(F.col("rid").isin(large_ids))
+        sketch = {r.rid: sorted(set(r.g)) for r in focus.groupBy("rid").agg(
+            F.percentile_approx("value", probs, 10 * grid).alias("g")).collect()}
+        grids = spark.createDataFrame([(i, sketch.get(i, [])) for i in large_ids],
+                                      "rid int, grid array<double>")
+        placed = focus.select("rid", "value").join(F.broadcast(grids), "rid").select(
+            "rid",
+            F.size(F.filter("grid", lambda g: g < F.col("value"))).alias("below"),
+            F.exists("grid", lambda g: g == F.col("value")).alias("on"))
+        cells: dict = {}
+        for r in placed.groupBy("rid", "below", "on").count().collect():
+            cells[(r.rid, r.below, r.on)] = r["count"]
         for t in large:
+            i = of[t]
             r = t[1] - state[t][2]
             lo_val, lo_cnt = state[t][0], 0
-            hi_val = state[t][1]
-            for j, gp in enumerate(points[t]):
-                lt, le = row[f"lt_{tids[t]}_{j}"], row[f"le_{tids[t]}_{j}"]
+            hi_val, hi_cnt = state[t][1], state[t][3]
+            strictly_below = 0
+            for j, gp in enumerate(sketch.get(i, [])):
+                lt = strictly_below + cells.get((i, j, False), 0)
+                le = lt + cells.get((i, j, True), 0)
                 if lt <= r < le:
                     found[t] = gp
                     break
                 if r < lt:
-                    hi_val = gp
+                    hi_val, hi_cnt = gp, lt
                     break
                 lo_val, lo_cnt = gp, le
+                strictly_below = le
             if t not in found:
-                state[t] = [lo_val, hi_val, state[t][2] + lo_cnt]
+                state[t] = [lo_val, hi_val, state[t][2] + lo_cnt, hi_cnt - lo_cnt]
     return found
 
 
@@ -144,7 +159,8 @@ def describe(df: DataFrame, cols: list[str] | None = None,
         n = moments[c]["count"] if c in moments else 0
         if n:
             wanted[c] = {f(((n - 1) * p)) for p in probs for f in (math.floor, math.ceil)}
-    stats = exact_order_statistics(values, wanted)
+    sizes = {c: moments[c]["count"] for c in wanted}
+    stats = exact_order_statistics(values, wanted, sizes)
     rows = []
     for c in cols:
         m = moments.get(c)

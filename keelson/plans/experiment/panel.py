@@ -39,13 +39,22 @@ def read_inputs(spark: SparkSession, folder: str) -> ExperimentInputs:
     )
 
 
-def parse_daily(df: DataFrame) -> DataFrame:
-    """Distinct rows with ``date`` parsed; rows whose text does not parse are dropped."""
-    return (df.distinct()
-            .withColumn("date", parse_iso_date(F.col("date")))
+def valid_dates(df: DataFrame) -> DataFrame:
+    """Rows whose date text parses, with ``date`` as a date."""
+    return (df.withColumn("date", parse_iso_date(F.col("date")))
             .where(F.col("date").isNotNull()))
 
 
+def parse_daily(df: DataFrame) -> DataFrame:
+    """Distinct rows with ``date`` parsed; rows whose text does not parse are dropped.
+
+    Valid text maps one to one onto dates, so parsing before the distinct changes nothing.
+    Rows are hash-partitioned by (city, day) once; that shuffle serves both the distinct and
+    the (city, day) join that follows.
+    """
+    return valid_dates(df).repartition("gma", "date").distinct()
+
+
 def date_rejects(inputs: ExperimentInputs) -> DataFrame:
     """Raw rows per unparseable date text, per daily input (repeated rows counted each time)."""
     def rejects(df: DataFrame, name: str) -> DataFrame:
@@ -68,7 +77,8 @@ def build_panel(inputs: ExperimentInputs) -> DataFrame:
     arms = inputs.assignment.distinct()
     daily = merge_all([spend, sales], ["gma", "date"])
     matched = daily.join(arms, "gma", "left")
-    cities = daily.select("gma").distinct()
+    cities = (valid_dates(inputs.ad_spend).select("gma")
+              .unionByName(valid_dates(inputs.sales).select("gma")).distinct())
     unmatched = (arms.join(cities, "gma", "left_anti")
                  .select("gma", F.lit(None).cast("date").alias("date"), "gma_group",
                          F.lit(None).cast("long").alias("ad_clicks"),

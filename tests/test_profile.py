@@ -23,7 +23,7 @@ def test_refinement_path_matches_numpy(spark):
     values = profile.long_values(df, ["v"])
     n = len(vals)
     ranks = {0, 1, n // 3, n // 2, n - 2, n - 1}
-    got = profile.exact_order_statistics(values, {"v": ranks}, collect_limit=50, grid=10)
+    got = profile.exact_order_statistics(values, {"v": ranks}, {"v": n}, collect_limit=50, grid=10)
     srt = np.sort(vals)
     for k in ranks:
         assert got[("v", k)] == srt[k]
