@@ -6,6 +6,7 @@ coefficient tables are built on the driver from a few numbers and returned as Da
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,11 +82,19 @@ def significant_terms(coefs: DataFrame, alpha_loose: float = 0.05,
 
 
 def experiment_significance(panel: DataFrame) -> DataFrame:
-    """Significance marks across the month, weekday and ROAS fits."""
-    month = month_effects(panel).select(
-        F.when(F.col("gma_group") == 0, "month_control").otherwise("month_test").alias("model"),
-        "term", "p_value")
-    weekday = weekday_effects(panel).select(F.lit("weekday_test_march").alias("model"),
-                                            "term", "p_value")
-    ro = roas(panel).select(F.lit("roas").alias("model"), "term", "p_value")
-    return significant_terms(month.unionByName(weekday).unionByName(ro))
+    """Significance marks across the month, weekday and ROAS fits.
+
+    The three fits read the panel once each; it is kept (memory, then disk) while they run, and
+    lost blocks are recomputed from its lineage.
+    """
+    kept = panel.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        month = month_effects(kept).select(
+            F.when(F.col("gma_group") == 0, "month_control").otherwise("month_test")
+            .alias("model"), "term", "p_value")
+        weekday = weekday_effects(kept).select(F.lit("weekday_test_march").alias("model"),
+                                               "term", "p_value")
+        ro = roas(kept).select(F.lit("roas").alias("model"), "term", "p_value")
+        return significant_terms(month.unionByName(weekday).unionByName(ro))
+    finally:
+        kept.unpersist()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.operators.constraints import accept_unique, violations
@@ -77,8 +76,3 @@ def load_marketplace(spark: SparkSession, folder: str, root: str) -> Marketplace
         categories=replace_table(cats_ok, "categories", root),
         quarantine=replace_table(quarantine, "quarantine", root),
     )
-
-
-def persisted(df: DataFrame) -> DataFrame:
-    """Keep a frame that several outputs read; lost blocks are recomputed from lineage."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
