@@ -1,15 +1,15 @@
 """Declared-constraint checks and quarantine.
 
 Spark's readers ignore NOT NULL and primary keys, so a load runs these checks as Spark
-aggregates, each in one shuffle keyed by the primary key. The violation counts use map-side
-partial aggregation, so a key repeated on many rows is combined before the shuffle.
+aggregates, each in one shuffle keyed by the primary key with map-side partial aggregation: a
+key repeated on many rows is combined in every map task before the shuffle.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VIOLATIONS_SCHEMA = ("table_name string, column_name string, rule string, "
@@ -56,6 +56,11 @@ def require_clean(checks: DataFrame) -> None:
         raise ValueError(f"constraint check failed: {detail}")
 
 
+def _same_row(cols: list[str]) -> F.Column:
+    return reduce(lambda a, b: a & b,
+                  [F.col(f"_lo.{c}").eqNullSafe(F.col(f"_hi.{c}")) for c in cols], F.lit(True))
+
+
 def accept_unique(df: DataFrame, key: str,
                   not_null: list[str] | tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Split raw rows into accepted rows and quarantined rows.
@@ -64,21 +69,28 @@ def accept_unique(df: DataFrame, key: str,
     every row of a key still found with two different contents is rejected. Accepted rows are
     unique by ``key``, values unchanged. Quarantined rows carry the ``rule`` they broke.
 
-    One shuffle by ``key`` serves everything: the hash-based distinct and the per-key count
-    (a window over the same partitioning) need no further exchange.
+    A key's rows are compared through the smallest and the largest whole row per key: equal
+    means one version. Both are combined in each map task before the single shuffle by key, so a
+    key, or a group of identical copies, holding a large share of the rows reaches the shuffle as
+    one row per task.
     """
     cols = df.columns
+    others = [c for c in cols if c != key]
     required = [key] + [c for c in not_null if c != key]
     ok = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in required])
-    distinct_rows = df.where(ok).repartition(key).distinct()
-    counted = distinct_rows.withColumn("_versions",
-                                       F.count(F.lit(1)).over(Window.partitionBy(key)))
-    accepted = counted.where(F.col("_versions") == 1).select(*cols)
+    clean = df.where(ok)
+    row = F.struct(*others) if others else F.struct(F.lit(1).alias("_one"))
+    per_key = clean.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    same = _same_row(others)
+    accepted = (per_key.where(same)
+                .select(key, *[F.col(f"_lo.{c}").alias(c) for c in others])
+                .select(*cols))
+    conflicting = per_key.where(~same).select(key)
     rule = F.when(F.col(key).isNull(), F.lit("null_key"))
     for c in not_null:
         if c != key:
             rule = rule.when(F.col(c).isNull(), F.lit("not_null"))
     rejected_nulls = df.where(~ok).withColumn("rule", rule)
-    rejected_dups = (counted.where(F.col("_versions") > 1).select(*cols)
+    rejected_dups = (clean.join(conflicting, key, "left_semi").select(*cols)
                      .withColumn("rule", F.lit("duplicate_key")))
     return accepted, rejected_nulls.unionByName(rejected_dups)

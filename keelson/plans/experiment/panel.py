@@ -48,11 +48,11 @@ def valid_dates(df: DataFrame) -> DataFrame:
 def parse_daily(df: DataFrame) -> DataFrame:
     """Distinct rows with ``date`` parsed; rows whose text does not parse are dropped.
 
-    Valid text maps one to one onto dates, so parsing before the distinct changes nothing.
-    Rows are hash-partitioned by (city, day) once; that shuffle serves both the distinct and
-    the (city, day) join that follows.
+    Valid text maps one to one onto dates, so parsing before the distinct changes nothing. The
+    distinct combines copies in each map task before its shuffle, so a row copied many times
+    never reaches one task; the (city, day) join then shuffles the deduplicated rows.
     """
-    return valid_dates(df).repartition("gma", "date").distinct()
+    return valid_dates(df).distinct()
 
 
 def date_rejects(inputs: ExperimentInputs) -> DataFrame:
