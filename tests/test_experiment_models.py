@@ -112,3 +112,26 @@ def test_rows_with_nan_are_left_out(spark):
     assert fit.n_obs == 3
     assert fit.estimate[1] == pytest.approx(1.5)
     assert not math.isnan(fit.estimate[0])
+
+
+def test_weekday_without_rows_and_month_without_rows(spark):
+    # Made-up test-arm panel for March 2014 with every Friday missing, and no March at all
+    # for the control arm.
+    import datetime as dt
+    rows = []
+    for d in range(1, 32):
+        day = dt.date(2014, 3, d)
+        if day.isoweekday() != 5:
+            rows.append((1, day, 1, 0, 0.0, 100.0 + day.isoweekday() + d % 3))
+    for d in range(1, 29):
+        rows.append((2, dt.date(2014, 1, d), 0, 0, 0.0, 50.0 + d % 4))
+        rows.append((2, dt.date(2014, 2, d), 0, 0, 0.0, 60.0 + d % 5))
+    panel = spark.createDataFrame(rows, "gma bigint, date date, gma_group int, ad_clicks bigint, "
+                                        "cost_clicks double, sales double")
+    week = {r.term: r for r in models.weekday_effects(panel).collect()}
+    assert week["friday"].estimate is None and week["friday"].p_value is None
+    assert week["monday"].estimate is not None
+    month = {(r.gma_group, r.term): r for r in models.month_effects(panel).collect()}
+    assert month[(0, "march")].estimate is None
+    assert month[(0, "february")].estimate == pytest.approx(
+        np.mean([60.0 + d % 5 for d in range(1, 29)]) - np.mean([50.0 + d % 4 for d in range(1, 29)]))

@@ -124,3 +124,28 @@ def test_accuracy_beats_constant_guess(spark, folder):
     for r in rows.values():
         assert r.constant_accuracy == pytest.approx(max(r.positive_rate, 1 - r.positive_rate))
         assert r.accuracy >= r.constant_accuracy - 0.02
+
+
+def test_empty_scoring_gives_two_null_rates(spark):
+    empty = spark.createDataFrame([], "passenger_id bigint, class_l2 int, "
+                                      "probability_logit double, class_logit int")
+    rows = {r.model: (r.n_scored, r.rate) for r in m.predicted_rate(empty).collect()}
+    assert rows == {"l2": (0, None), "logit": (0, None)}
+
+
+def test_interaction_group_without_survivors(spark):
+    # Made-up passengers: no male from port C survived, so that term has no finite estimate.
+    rows = [(i, 0, "male", "C") for i in range(5)] + [(10 + i, i % 2, "male", "S") for i in range(6)]
+    rows += [(20 + i, 1 - (i % 3 == 0), "female", "Q") for i in range(6)]
+    df = spark.createDataFrame(rows, "passenger_id bigint, survived int, sex string, embarked string")
+    design = m.interaction_rows(df, True)
+    fit = m.fit_logit(design, m.INTERACTION_FEATURES)
+    table = {r.term: r for r in m.logit_table(spark, fit).collect()}
+    assert table["male_embarked_c"].estimate is None and not table["female"].converged
+    assert table["male_embarked_s"].estimate == pytest.approx(0.0, abs=1e-9)
+    assert table["female"].estimate == pytest.approx(math.log(4 / 2), rel=1e-8)
+    summary = m.logit_summary(spark, fit).first()
+    assert summary.log_likelihood is None and summary.n_obs == 17 and summary.df_model == 2
+    scored = m.score(df.drop("survived"), m.fit_l2(design, m.INTERACTION_FEATURES), fit)
+    probs = {r.passenger_id: r.probability_logit for r in scored.collect()}
+    assert probs[0] is None and probs[10] == pytest.approx(0.5)
