@@ -149,3 +149,21 @@ def test_interaction_group_without_survivors(spark):
     scored = m.score(df.drop("survived"), m.fit_l2(design, m.INTERACTION_FEATURES), fit)
     probs = {r.passenger_id: r.probability_logit for r in scored.collect()}
     assert probs[0] is None and probs[10] == pytest.approx(0.5)
+
+
+def test_free_intercept_option(spark, folder):
+    design = m.interaction_rows(p.load_train(spark, folder), True).toPandas()
+    x = np.column_stack([np.ones(len(design)), design[m.INTERACTION_FEATURES].to_numpy(float)])
+    y = design.survived.to_numpy(float)
+    beta = np.zeros(4)
+    pen = np.array([0.0, 1.0, 1.0, 1.0])
+    for _ in range(100):
+        pr = 1 / (1 + np.exp(-(x @ beta)))
+        step = np.linalg.solve(np.diag(pen) + x.T @ (x * (pr * (1 - pr))[:, None]),
+                               pen * beta - x.T @ (y - pr))
+        beta -= step
+        if np.max(np.abs(step)) < 1e-12:
+            break
+    fit = fit_logistic(m.interaction_rows(p.load_train(spark, folder), True), "survived",
+                       m.INTERACTION_FEATURES, l2=1.0, penalize_intercept=False)
+    assert fit.coefficients == pytest.approx(list(beta), abs=1e-7)
