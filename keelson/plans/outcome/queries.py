@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelson.plans.outcome import models as m
 from keelson.plans.outcome import passengers as p
+from keelson.session import storage_root
+from keelson.sources import replace_table
 
 
 def load(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,13 +108,21 @@ def model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
             .unionByName(m.accuracy_row(inter, inter_fit, m.INTERACTION_FEATURES, "interaction")))
 
 
-def model_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Train both final models once on labelled passengers; score every passenger with a port."""
+def _scored(spark: SparkSession, folder: str) -> DataFrame:
     train = _interaction_train(spark, folder)
     l2 = m.fit_l2(train, m.INTERACTION_FEATURES)
     logit = m.fit_logit(train, m.INTERACTION_FEATURES)
     return m.score(p.load_test(spark, folder), l2, logit)
 
 
+def model_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Train both final models once on labelled passengers; score every passenger with a port.
+
+    The scored passengers, ids attached, are written as the table ``scored_passengers`` under
+    the session's shared storage folder; the stored table is returned.
+    """
+    return replace_table(_scored(spark, folder), "scored_passengers", storage_root(spark))
+
+
 def predicted_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return m.predicted_rate(model_run(spark, folder))
+    return m.predicted_rate(_scored(spark, folder))
