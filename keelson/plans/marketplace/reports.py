@@ -4,8 +4,9 @@ Each report is one lazy Spark plan built around a single conditional aggregate o
 The report rules that a join-back formulation would imply (months that need both a posting and
 a booking, NULL instead of 0, the NULL group losing its bookings) are explicit filters here.
 
-Months ignore the year by default, as the original reports do: January 2015 and January 2016
-are one group. ``period="year_month"`` variants give the calendar reading.
+Months ignore the year by default: January 2015 and January 2016 are one group, and a user's
+"earlier month" is a smaller month number. The ``*_year_month`` variants give the calendar
+reading.
 """
 
 from __future__ import annotations

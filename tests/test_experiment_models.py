@@ -12,7 +12,7 @@ from keelson.plans.experiment import checks, models
 from keelson.plans.experiment.panel import panel
 
 
-def test_t_quantile_reference_value():
+def test_t_quantile_published_value():
     assert dist.t_quantile(0.995, 9997) == pytest.approx(2.576321, abs=1e-6)
     assert dist.t_quantile(0.975, 10) == pytest.approx(2.228139, abs=1e-6)
     assert dist.t_quantile(0.025, 10) == pytest.approx(-2.228139, abs=1e-6)
