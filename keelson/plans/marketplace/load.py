@@ -49,6 +49,20 @@ def constraint_violations(jobs: DataFrame, categories: DataFrame) -> DataFrame:
             .unionByName(violations(categories, "categories", schemas.CATEGORIES_KEY)))
 
 
+def quarantine_rows(jobs_bad: DataFrame, cats_bad: DataFrame) -> DataFrame:
+    """Rejected rows of both tables: table, key, broken rule and the whole row as JSON."""
+    def tagged(df: DataFrame, table: str, key: str) -> DataFrame:
+        return df.selectExpr(f"'{table}' AS table_name", f"{key} AS key", "rule",
+                             "to_json(struct(*)) AS row_json")
+    return tagged(jobs_bad, "jobs", "job_id").unionByName(tagged(cats_bad, "categories", "user_id"))
+
+
+def quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows a load sets aside, as a lazy plan over the raw inputs."""
+    return quarantine_rows(accept_jobs(raw_jobs(spark, folder))[1],
+                           accept_categories(raw_categories(spark, folder))[1])
+
+
 @dataclass
 class MarketplaceTables:
     jobs: DataFrame
@@ -66,13 +80,9 @@ def load_marketplace(spark: SparkSession, folder: str, root: str) -> Marketplace
     """
     jobs_ok, jobs_bad = accept_jobs(raw_jobs(spark, folder))
     cats_ok, cats_bad = accept_categories(raw_categories(spark, folder))
-    quarantine = (jobs_bad.selectExpr("'jobs' AS table_name", "job_id AS key", "rule",
-                                      "to_json(struct(*)) AS row_json")
-                  .unionByName(cats_bad.selectExpr("'categories' AS table_name", "user_id AS key",
-                                                   "rule", "to_json(struct(*)) AS row_json")))
     return MarketplaceTables(
         jobs=replace_table(jobs_ok, "jobs", root),
         bids=replace_table(raw_bids(spark, folder), "bids", root),
         categories=replace_table(cats_ok, "categories", root),
-        quarantine=replace_table(quarantine, "quarantine", root),
+        quarantine=replace_table(quarantine_rows(jobs_bad, cats_bad), "quarantine", root),
     )

@@ -15,6 +15,7 @@ from keelson.plans.marketplace.load import (
     accepted_jobs,
     constraint_violations,
     load_marketplace,
+    quarantine,
     raw_bids,
     raw_categories,
     raw_jobs,
@@ -27,6 +28,10 @@ def load(spark: SparkSession, folder: str) -> DataFrame:
     return load_marketplace(spark, folder, storage_root(spark)).jobs
 
 
+def quarantined(spark: SparkSession, folder: str) -> DataFrame:
+    return quarantine(spark, folder)
+
+
 def violations(spark: SparkSession, folder: str) -> DataFrame:
     return constraint_violations(raw_jobs(spark, folder), raw_categories(spark, folder))
 

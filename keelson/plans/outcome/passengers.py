@@ -103,9 +103,8 @@ def age_bin(age: Column) -> Column:
     return bin_label(age, AGE_EDGES, AGE_LABELS)
 
 
-def level_counts(train: DataFrame) -> DataFrame:
-    """Passengers per level of each explanatory attribute and outcome (the count-chart tables)."""
-    attributes = {
+def _attributes() -> dict:
+    return {
         "pclass": F.col("pclass"),
         "sex": F.col("sex"),
         "embarked": F.col("embarked"),
@@ -113,4 +112,31 @@ def level_counts(train: DataFrame) -> DataFrame:
         "cabin_type": initial(F.col("cabin")),
         "age_bin": age_bin(F.col("age")),
     }
-    return profile.level_counts(train, attributes, "survived")
+
+
+def level_counts(train: DataFrame) -> DataFrame:
+    """Passengers per level of each explanatory attribute and outcome (the count-chart tables)."""
+    return profile.level_counts(train, _attributes(), "survived")
+
+
+WILSON_Z = 1.959964
+
+
+def survival_rates(train: DataFrame, z: float = WILSON_Z) -> DataFrame:
+    """Survival share per level of each attribute, with a Wilson score interval.
+
+    One pass: the attribute levels of each row are stacked and aggregated per (attribute,
+    level); a missing value is the NULL level.
+    """
+    counts = level_counts(train).groupBy("attribute", "level").agg(
+        F.sum("num_rows").cast("long").alias("num_rows"),
+        F.sum(F.when(F.col("survived") == 1, F.col("num_rows")).otherwise(0)).cast("long")
+        .alias("survivors"))
+    n, k = F.col("num_rows").cast("double"), F.col("survivors").cast("double")
+    rate = k / n
+    denom = 1 + z * z / n
+    centre = (rate + z * z / (2 * n)) / denom
+    half = z * F.sqrt(rate * (1 - rate) / n + z * z / (4 * n * n)) / denom
+    return counts.select("attribute", "level", "num_rows", "survivors",
+                         rate.alias("survival_rate"), (centre - half).alias("ci_low"),
+                         (centre + half).alias("ci_high"))

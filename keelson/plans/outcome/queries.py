@@ -54,6 +54,10 @@ def level_counts(spark: SparkSession, folder: str) -> DataFrame:
     return p.level_counts(p.raw_train(spark, folder))
 
 
+def survival_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return p.survival_rates(p.raw_train(spark, folder))
+
+
 def full_features(spark: SparkSession, folder: str) -> DataFrame:
     return m.full_features(p.load_train(spark, folder))
 

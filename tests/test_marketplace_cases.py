@@ -148,3 +148,18 @@ def test_declared_schema_reads_ids_as_text(spark, scratch):
     path = write_csv(df, os.path.join(scratch, "cats"), single_file=True)
     back = read_csv(spark, path, schemas.CATEGORIES).first()
     assert back.user_id == "000123"
+
+
+def test_quarantine_matches_violation_counts(spark, data_root):
+    from collections import Counter
+
+    from keelson.plans.marketplace import queries as mq
+    folder = os.path.join(data_root, "odd")
+    rules = Counter((r.table_name, r.rule) for r in mq.quarantined(spark, folder).collect())
+    v = {(r.table_name, r.rule): r.violations for r in mq.violations(spark, folder).collect()}
+    assert rules[("jobs", "null_key")] == v[("jobs", "null_key")]
+    raw = spark.read.parquet(os.path.join(folder, "jobs.parquet"))
+    assert rules[("jobs", "not_null")] == raw.where("user_id is null and job_id is not null").count()
+    clean = raw.where("user_id is not null and job_id is not null")
+    versions = clean.distinct().groupBy("job_id").count().where("count > 1")
+    assert rules[("jobs", "duplicate_key")] == clean.join(versions, "job_id", "left_semi").count()
