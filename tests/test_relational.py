@@ -58,3 +58,14 @@ def test_crosstab_and_value_counts(spark):
     counts = [tuple(r) for r in profile.value_counts(df, "x").collect()]
     assert counts == [("a", 2), ("b", 2)]
     assert profile.missing_cells(df).first()[0] == 1
+
+
+def test_dotted_source_names_become_snake_case(spark):
+    from keelson.sources import conform, schemas
+    # Made-up rows with the dotted column names of an R export.
+    df = spark.createDataFrame([(7, "2014-01-01", 3, 1.5)],
+                               "gma int, date string, `ad.clicks` int, `cost.clicks` double")
+    out = conform(df, schemas.AD_SPEND)
+    assert out.columns == ["gma", "date", "ad_clicks", "cost_clicks"]
+    assert [f.dataType.simpleString() for f in out.schema] == ["bigint", "string", "bigint", "double"]
+    assert tuple(out.first()) == (7, "2014-01-01", 3, 1.5)
