@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keelson.plans.marketplace import formatted, reports
 from keelson.plans.marketplace.load import load_marketplace
-from keelson.session import fresh_folder
+from keelson.session import fresh_folder, run_together
 from keelson.sources import write_csv
 
 
@@ -66,10 +66,10 @@ def export_reports(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """
     tables = load_marketplace(spark, folder, root)
     out_dir = fresh_folder(root, "marketplace-reports")
-    written = []
+    tasks = {}
     for name, (df, small) in report_tables(tables.jobs, tables.bids, tables.categories).items():
-        path = f"{out_dir}/{name}"
         sorted_df = df.orderBy("_order").drop("_order")
-        write_csv(sorted_df, path, single_file=small)
-        written.append((name, path))
-    return spark.createDataFrame(written, "report string, path string")
+        tasks[name] = (lambda d=sorted_df, p=f"{out_dir}/{name}", s=small:
+                       write_csv(d, p, single_file=s))
+    written = run_together(tasks)
+    return spark.createDataFrame(list(written.items()), "report string, path string")

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.operators.constraints import accept_unique, violations
+from keelson.session import run_together
 from keelson.sources import read_table, replace_table
 from keelson.sources import schemas
 
@@ -80,9 +81,8 @@ def load_marketplace(spark: SparkSession, folder: str, root: str) -> Marketplace
     """
     jobs_ok, jobs_bad = accept_jobs(raw_jobs(spark, folder))
     cats_ok, cats_bad = accept_categories(raw_categories(spark, folder))
-    return MarketplaceTables(
-        jobs=replace_table(jobs_ok, "jobs", root),
-        bids=replace_table(raw_bids(spark, folder), "bids", root),
-        categories=replace_table(cats_ok, "categories", root),
-        quarantine=replace_table(quarantine_rows(jobs_bad, cats_bad), "quarantine", root),
-    )
+    frames = {"jobs": jobs_ok, "bids": raw_bids(spark, folder), "categories": cats_ok,
+              "quarantine": quarantine_rows(jobs_bad, cats_bad)}
+    stored = run_together({name: (lambda df=df, name=name: replace_table(df, name, root))
+                           for name, df in frames.items()})
+    return MarketplaceTables(**stored)

@@ -29,3 +29,16 @@ def fresh_folder(root: str, label: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Path of the parquet file of table ``name`` in an input folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def run_together(tasks: dict, workers: int = 4) -> dict:
+    """Run independent Spark actions from a few driver threads so their jobs overlap.
+
+    ``tasks`` maps a name to a function of no arguments; returns the results by name. Spark
+    schedules the concurrent jobs on the same executors; an error in any task is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
