@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelson.operators.constraints import accept_unique, violations
+from keelson.operators.constraints import accept_unique, require_clean, violations
 from keelson.session import run_together
 from keelson.sources import read_table, replace_table
 from keelson.sources import schemas
@@ -72,13 +72,18 @@ class MarketplaceTables:
     quarantine: DataFrame
 
 
-def load_marketplace(spark: SparkSession, folder: str, root: str) -> MarketplaceTables:
+def load_marketplace(spark: SparkSession, folder: str, root: str,
+                     strict: bool = False) -> MarketplaceTables:
     """Load jobs, bids and categories, quarantine violators and replace the stored tables.
 
     Each table is written to a fresh folder under ``root`` and the session views ``jobs``,
     ``bids``, ``categories`` and ``quarantine`` are pointed at the new files, so a rerun on the
-    same input gives the same tables. Bids have no key: every row is accepted.
+    same input gives the same tables. Bids have no key: every row is accepted. With
+    ``strict=True`` the constraint gate runs first and any violation fails the load before
+    anything is written.
     """
+    if strict:
+        require_clean(constraint_violations(raw_jobs(spark, folder), raw_categories(spark, folder)))
     jobs_ok, jobs_bad = accept_jobs(raw_jobs(spark, folder))
     cats_ok, cats_bad = accept_categories(raw_categories(spark, folder))
     frames = {"jobs": jobs_ok, "bids": raw_bids(spark, folder), "categories": cats_ok,

@@ -40,3 +40,10 @@ def test_study_reports_roas_with_interval(spark, data_root, scratch):
     assert figures["roas_ci_low"] < figures["roas"] < figures["roas_ci_high"]
     assert figures["distinct_dates"] == 90
     assert spark.table("geo_panel").where(F.col("date").isNull()).count() >= 0
+
+
+def test_strict_load_fails_on_violations(spark, data_root, scratch):
+    import pytest
+    with pytest.raises(ValueError, match="duplicate_key"):
+        load_marketplace(spark, os.path.join(data_root, "odd"), scratch, strict=True)
+    assert not os.listdir(scratch)
