@@ -119,3 +119,15 @@ def test_planted_roas_is_recovered(spark):
     row = {r.term: r for r in models.roas(panel).collect()}["cost_test"]
     assert row.estimate == pytest.approx(3.0, abs=0.05)
     assert row.ci_low < 3.0 < row.ci_high
+
+
+@pytest.mark.parametrize("query", [market.monthly_posted_booked, market.new_vs_repeat,
+                                   market.booking_conversion, market.rate_by_area,
+                                   market.rate_by_channel],
+                         ids=lambda q: q.__name__)
+def test_reports_scan_jobs_once(spark, data_root, query):
+    df = query(spark, os.path.join(data_root, "sf0.001"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Final Plan ==")[1].split("== Initial Plan ==")[0]
+    assert final.count("jobs.parquet") == 1
