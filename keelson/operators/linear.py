@@ -4,7 +4,8 @@ Executors sum the cross-products ``X'X``, ``X'y`` and ``y'y`` per group in one a
 map-side partial aggregation; only a ``p x p`` system per group reaches the driver, so the cost
 is one pass over the data whatever its size. Rows missing any variable are left out, NaN
 included. A non-intercept column that is constant within a group cannot be estimated: it is
-left out of that group's fit and reported with NULL statistics.
+left out of that group's fit and reported with NULL statistics. Collinear columns make the
+design singular, and the whole fit is then reported with NULL statistics.
 """
 
 from __future__ import annotations
@@ -101,6 +102,10 @@ def _solve(group, terms, n, xtx, xty, yty) -> OlsFit:
         return OlsFit(group, terms, 0, est, se, tv, pv, None, None, None, None, None)
     a = xtx[np.ix_(keep, keep)]
     b = xty[keep]
+    scale = np.sqrt(np.diag(a))
+    scale[scale == 0] = 1.0
+    if np.linalg.cond(a / np.outer(scale, scale)) > 1e12:
+        return OlsFit(group, terms, n, est, se, tv, pv, None, None, None, None, None)
     try:
         beta = np.linalg.solve(a, b)
         inv = np.linalg.inv(a)

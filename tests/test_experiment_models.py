@@ -135,3 +135,11 @@ def test_weekday_without_rows_and_month_without_rows(spark):
     assert month[(0, "march")].estimate is None
     assert month[(0, "february")].estimate == pytest.approx(
         np.mean([60.0 + d % 5 for d in range(1, 29)]) - np.mean([50.0 + d % 4 for d in range(1, 29)]))
+
+
+def test_collinear_design_gives_null_statistics(spark):
+    # Made-up rows: b is exactly twice a, so the design is singular.
+    df = spark.createDataFrame([(1.0, 1.0, 2.0), (2.0, 2.0, 4.0), (2.5, 3.0, 6.0), (4.0, 4.0, 8.0)],
+                               "y double, a double, b double")
+    fit = fit_ols(df, "y", ["a", "b"])[0]
+    assert fit.estimate == [None, None, None] and fit.r_squared is None
