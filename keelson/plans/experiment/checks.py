@@ -42,7 +42,8 @@ def spend_sales_correlation(panel: DataFrame) -> DataFrame:
     pts = present(panel.where(F.col("ad_clicks") > 0), ["cost_clicks", "sales"], _FLOATING)
     r = F.corr("cost_clicks", "sales")
     return pts.agg(F.count(F.lit(1)).cast("long").alias("num_points"),
-                   F.when(~F.isnan(r), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+                   F.when(r.isNotNull() & ~F.isnan(r),
+                          F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
                    .alias("correlation"))
 
 
