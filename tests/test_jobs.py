@@ -47,3 +47,11 @@ def test_strict_load_fails_on_violations(spark, data_root, scratch):
     with pytest.raises(ValueError, match="duplicate_key"):
         load_marketplace(spark, os.path.join(data_root, "odd"), scratch, strict=True)
     assert not os.listdir(scratch)
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch, capsys):
+    from keelson.__main__ import main
+    assert main(["experiment", "missing_cells", os.path.join(data_root, "sf0.001"),
+                 "--output", scratch]) == 0
+    written = capsys.readouterr().out.strip().splitlines()[-1]
+    assert spark.read.parquet(written).count() == 1
