@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keelson.plans.experiment import checks, models
 from keelson.plans.experiment.panel import build_panel, date_rejects, read_inputs
+from keelson.session import run_together
 from keelson.sources import replace_table
 
 
@@ -14,20 +15,29 @@ def run_study(spark: SparkSession, folder: str, root: str, level: float = 0.99)
     """Run the experiment end to end and return its headline figures, one row per figure.
 
     The merged panel is written once as a table under ``root`` (cutting the lineage of the
-    three joins), and every check and fit reads that table.
+    three joins); every check and fit reads that table, and they are submitted together so
+    their Spark jobs overlap.
     """
     inputs = read_inputs(spark, folder)
     panel = replace_table(build_panel(inputs), "geo_panel", root)
-    rejects = date_rejects(inputs).agg(F.coalesce(F.sum("num_rows"), F.lit(0))).first()[0]
-    cells = checks.missing_cells(panel).first()
-    dates = checks.date_summary(panel).agg(F.count(F.lit(1)), F.min("date"), F.max("date")).first()
-    corr = checks.spend_sales_correlation(panel).first()
-    negatives = checks.negative_sales(panel).count()
-    contrast = {r.month_num: r.difference for r in checks.arm_contrast(panel).collect()}
-    month = models.month_effects(panel).collect()
-    weekday = models.weekday_effects(panel).collect()
-    ro = {r.term: r for r in models.roas(panel, level=level).collect()}
-    cost = ro["cost_test"]
+    got = run_together({
+        "rejects": lambda: date_rejects(inputs).agg(
+            F.coalesce(F.sum("num_rows"), F.lit(0))).first()[0],
+        "cells": lambda: checks.missing_cells(panel).first(),
+        "dates": lambda: checks.date_summary(panel).agg(
+            F.count(F.lit(1)), F.min("date"), F.max("date")).first(),
+        "corr": lambda: checks.spend_sales_correlation(panel).first(),
+        "negatives": lambda: checks.negative_sales(panel).count(),
+        "contrast": lambda: {r.month_num: r.difference
+                             for r in checks.arm_contrast(panel).collect()},
+        "month": lambda: models.month_effects(panel).collect(),
+        "weekday": lambda: models.weekday_effects(panel).collect(),
+        "roas": lambda: {r.term: r for r in models.roas(panel, level=level).collect()},
+    })
+    rejects, cells, dates, corr = got["rejects"], got["cells"], got["dates"], got["corr"]
+    negatives, contrast, month, weekday = (got["negatives"], got["contrast"], got["month"],
+                                           got["weekday"])
+    cost = got["roas"]["cost_test"]
     figures = [
         ("panel_rows", float(cells.panel_rows)),
         ("missing_cells", float(cells.missing_cells)),
