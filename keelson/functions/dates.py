@@ -27,7 +27,7 @@ def year_month(d: Column) -> Column:
 
 def month_name_of_number(m: Column) -> Column:
     """Full English name of a month number 1-12 (NULL otherwise)."""
-    return F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), m.cast("int"))
+    return F.try_element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), m.cast("int"))
 
 
 def weekday_name(d: Column) -> Column:
