@@ -6,4 +6,5 @@ features    -- indicator, bin, one-hot and interaction columns, design vectors
 profile     -- column profiles, exact and approximate quantiles, value counts
 linear      -- least squares from distributed normal equations, with inference
 logistic    -- penalised and unpenalised logistic fits by distributed Newton steps
+distributions -- Student t, normal and chi-square tails and quantiles for fitted statistics
 """

@@ -69,3 +69,16 @@ def test_dotted_source_names_become_snake_case(spark):
     assert out.columns == ["gma", "date", "ad_clicks", "cost_clicks"]
     assert [f.dataType.simpleString() for f in out.schema] == ["bigint", "string", "bigint", "double"]
     assert tuple(out.first()) == (7, "2014-01-01", 3, 1.5)
+
+
+def test_read_table_requires_declared_columns(spark, scratch):
+    import os
+
+    import pytest
+
+    from keelson.sources import read_table, schemas
+    # Made-up table lacking the declared column `channel`.
+    spark.createDataFrame([("a",)], "user_id string").write.parquet(
+        os.path.join(scratch, "categories.parquet"))
+    with pytest.raises(ValueError, match="channel"):
+        read_table(spark, scratch, "categories", schemas.CATEGORIES)
