@@ -74,10 +74,24 @@ def append_total(detail: DataFrame, sums: list[str], fill: dict[str, Column]) ->
     return detail.unionByName(total)
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Number the rows of a small ordered report from 1.
-
-    The numbering is a window over the whole report, so use it only where the report size is
-    bounded by its domain (months, channels, areas, histogram bins), never per job or user.
+def with_position(df: DataFrame, order: list[Column], name: str = "position",
+                  partitions: int | None = None) -> DataFrame:
+    """Number the rows of an ordered result from 1, without gathering it in one task.
+
+    Rows are range-partitioned on the order (a fixed partition count, so the partition ids are
+    stable) and sorted within each partition; a row's number is its place in its partition
+    plus the sizes of the partitions before it. The per-partition sizes form a table of at most
+    ``partitions`` rows, which is broadcast. Rows tied on every order key are numbered in an
+    arbitrary but consistent order.
     """
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return (tagged.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, (F.col("_off") + local + 1).cast("int"))
+            .drop("_pid", "_mid", "_off"))

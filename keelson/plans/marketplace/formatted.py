@@ -1,8 +1,9 @@
 """Display text of the marketplace reports: right-aligned columns and labels.
 
 Widths are minimums: longer values are kept whole. NULL prints as spaces of the column width.
-There are no thousands separators. Reports with a position column are small, bounded by their
-domain (months, areas, channels, bins); per-job reports keep their order without numbering.
+There are no thousands separators. Position columns are numbered by distributed range
+partitioning, so a report with very many groups (free-text areas) never passes through one
+task; per-job reports keep their order without numbering.
 """
 
 from __future__ import annotations

@@ -82,3 +82,18 @@ def test_read_table_requires_declared_columns(spark, scratch):
         os.path.join(scratch, "categories.parquet"))
     with pytest.raises(ValueError, match="channel"):
         read_table(spark, scratch, "categories", schemas.CATEGORIES)
+
+
+def test_positions_follow_the_order_across_partitions(spark):
+    import random
+
+    rng = random.Random(5)
+    rows = [(i, rng.randint(0, 50), rng.choice(["a", "b", None])) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id int, score int, tag string").repartition(7)
+    order = [F.col("score").desc(), F.col("tag").asc_nulls_last(), F.col("id").asc()]
+    got = relational.with_position(df, order, partitions=6).orderBy("position").collect()
+    want = sorted(rows, key=lambda r: (-r[1], r[2] is None, r[2] or "", r[0]))
+    assert [r.position for r in got] == list(range(1, 3001))
+    assert [r.id for r in got] == [r[0] for r in want]
+    empty = spark.createDataFrame([], "id int")
+    assert relational.with_position(empty, [F.col("id")]).count() == 0
