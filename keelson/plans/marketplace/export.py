@@ -16,9 +16,10 @@ def _display(df: DataFrame, columns: dict[str, str]) -> DataFrame:
 
 
 def report_tables(jobs: DataFrame, bids: DataFrame, categories: DataFrame) -> dict:
-    """The nine reports under their display headers, each with its sort column and size class.
+    """The nine reports under their display headers, keyed by report name.
 
-    Values: ``(frame, order_by, small)``; ``small`` reports are written as one file.
+    Values are ``(frame, small)``. Each frame carries an ``_order`` column giving the report
+    order; ``small`` reports (bounded by months, areas, channels or bins) are written as one file.
     """
     q1 = reports.monthly_posted_booked(jobs).withColumn(
         "_order", F.coalesce(F.col("month_num"), F.lit(13)))
