@@ -19,7 +19,9 @@ def report_tables(jobs: DataFrame, bids: DataFrame, categories: DataFrame) -> di
     """The nine reports under their display headers, keyed by report name.
 
     Values are ``(frame, small)``. Each frame carries an ``_order`` column giving the report
-    order; ``small`` reports (bounded by months, areas, channels or bins) are written as one file.
+    order; ``small`` reports (bounded by months, channels or bins) are written as one file. The
+area report grows with free-text areas and, like the per-job reports, is written as ordered
+part files.
     """
     q1 = reports.monthly_posted_booked(jobs).withColumn(
         "_order", F.coalesce(F.col("month_num"), F.lit(13)))
@@ -42,7 +44,8 @@ def report_tables(jobs: DataFrame, bids: DataFrame, categories: DataFrame) -> di
                                     "pct_booked": "% Booked", "booked_5day": "Booked (5-day)",
                                     "pct_booked_5day": "% Booked (5-day)"}, True),
         "rate_by_area": (q4, {"job_area": "Job Area", "posted_jobs": "Posted Jobs",
-                              "booked_jobs": "Booked Jobs", "booking_rate": "Booking Rate"}, True),
+                              "booked_jobs": "Booked Jobs", "booking_rate": "Booking Rate"},
+                         False),
         "rate_by_channel": (q5, {"user_category": "User Category", "posted_jobs": "Posted Jobs",
                                  "booked_jobs": "Booked Jobs", "booking_rate": "Booking Rate"},
                             True),

@@ -25,11 +25,14 @@ def test_export_writes_headed_padded_csv(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     written = {r.report: r.path for r in export_reports(spark, folder, scratch).collect()}
     assert len(written) == 9
-    area = glob.glob(os.path.join(written["rate_by_area"].replace("file:", ""), "part-*.csv"))
-    text = open(area[0]).read().splitlines()
-    assert text[0] == "Job Area,Posted Jobs,Booked Jobs,Booking Rate"
-    assert text[-1].startswith(" " * 19 + "Total,")
-    assert all(len(line.split(",")[-1]) >= 10 for line in text[1:])
+    parts = sorted(glob.glob(os.path.join(written["rate_by_area"].replace("file:", ""),
+                                          "part-*.csv")))
+    lines = [line for p in parts for line in open(p).read().splitlines()]
+    header = "Job Area,Posted Jobs,Booked Jobs,Booking Rate"
+    assert lines[0] == header
+    body = [line for line in lines if line != header]
+    assert body[-1].startswith(" " * 19 + "Total,")
+    assert all(len(line.split(",")[-1]) >= 10 for line in body)
     hist = glob.glob(os.path.join(written["bid_histogram"].replace("file:", ""), "part-*.csv"))
     assert open(hist[0]).read().splitlines()[1] == "  0 bid(s),    0"
 
