@@ -97,10 +97,28 @@ def new_vs_repeat(jobs: DataFrame) -> DataFrame:
 
     A user is new in the smallest month number they booked in, repeat in their other months.
     Months with no new customer are dropped and a zero repeat count is NULL.
+
+    Each user's booked months fold into a 12-bit mask (``bit_or``), a fixed-width hash aggregate
+    combined in every map task; one global aggregate then counts, per month, the users whose
+    lowest set bit is that month (new) and the others with that bit set (repeat).
     """
-    per = _new_vs_repeat(jobs, F.month).where(F.col("new_customers") >= 1)
-    return (per.select(month_name_of_number(F.col("p")).alias("month"),
-                       F.col("p").cast("int").alias("month_num"),
+    per_user = (jobs.where(F.col("booked_date").isNotNull())
+                .groupBy("user_id")
+                .agg(F.bit_or(F.pow(F.lit(2), F.month("booked_date")).cast("int")).alias("mask")))
+    mask = F.col("mask")
+    counts = []
+    for m in range(1, 13):
+        booked = F.shiftright(mask, m).bitwiseAND(F.lit(1)) == 1
+        first = booked & (mask.bitwiseAND(F.lit((1 << m) - 1)) == 0)
+        counts += [_count(first).alias(f"new_{m}"), _count(booked & ~first).alias(f"rep_{m}")]
+    totals = per_user.agg(*counts)
+    months = F.explode(F.array(*[
+        F.struct(F.lit(m).alias("month_num"), F.col(f"new_{m}").alias("new_customers"),
+                 F.col(f"rep_{m}").alias("repeat_customers")) for m in range(1, 13)]))
+    per = (totals.select(months.alias("r")).select("r.*")
+           .where(F.col("new_customers") >= 1))
+    return (per.select(month_name_of_number(F.col("month_num")).alias("month"),
+                       F.col("month_num").cast("int").alias("month_num"),
                        "new_customers",
                        F.when(F.col("repeat_customers") > 0, F.col("repeat_customers"))
                         .alias("repeat_customers"))
