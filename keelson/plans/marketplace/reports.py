@@ -40,12 +40,15 @@ def _posting_and_booking_events(jobs: DataFrame, period) -> DataFrame:
     return jobs.select(ev.alias("e")).select("e.*").where(F.col("p").isNotNull())
 
 
-def monthly_posted_booked(jobs: DataFrame) -> DataFrame:
+def monthly_posted_booked(jobs: DataFrame, period: str = "month") -> DataFrame:
     """Jobs posted per posting month and booked per booking month, with a ``Total`` row.
 
     A month is listed only when it has both a posting and a booking; the total covers the
-    listed months only (NULL sums when none is listed).
+    listed months only (NULL sums when none is listed). ``period="year_month"`` gives the
+    calendar reading of ``monthly_posted_booked_year_month``.
     """
+    if period == "year_month":
+        return monthly_posted_booked_year_month(jobs)
     per = (_posting_and_booking_events(jobs, F.month)
            .groupBy("p")
            .agg(_count(F.col("is_post") == 1).alias("jobs_posted"),
@@ -92,9 +95,11 @@ def _new_vs_repeat(jobs: DataFrame, period) -> DataFrame:
                                     _count(F.col("p") != F.col("first")).alias("repeat_customers"))
 
 
-def new_vs_repeat(jobs: DataFrame) -> DataFrame:
+def new_vs_repeat(jobs: DataFrame, period: str = "month") -> DataFrame:
     """Distinct new and repeat booking customers per calendar month (year ignored).
 
+    ``period="year_month"`` gives the calendar reading of ``new_vs_repeat_year_month``.
+
     A user is new in the smallest month number they booked in, repeat in their other months.
     Months with no new customer are dropped and a zero repeat count is NULL.
 
@@ -102,6 +107,8 @@ def new_vs_repeat(jobs: DataFrame) -> DataFrame:
     combined in every map task; one global aggregate then counts, per month, the users whose
     lowest set bit is that month (new) and the others with that bit set (repeat).
     """
+    if period == "year_month":
+        return new_vs_repeat_year_month(jobs)
     per_user = (jobs.where(F.col("booked_date").isNotNull())
                 .groupBy("user_id")
                 .agg(F.bit_or(F.pow(F.lit(2), F.month("booked_date")).cast("int")).alias("mask")))
@@ -215,8 +222,13 @@ def _per_booking_user(jobs: DataFrame) -> DataFrame:
                  F.max("booked_date").alias("hi")))
 
 
-def single_booking_jobs(jobs: DataFrame) -> DataFrame:
-    """Booked jobs whose user booked on one distinct date only (counts job rows, not users)."""
+def single_booking_jobs(jobs: DataFrame, exact_users: bool = False) -> DataFrame:
+    """Booked jobs whose user booked on one distinct date only (counts job rows, not users).
+
+    ``exact_users=True`` counts users with exactly one booked job instead.
+    """
+    if exact_users:
+        return exact_single_booking_users(jobs)
     return _per_booking_user(jobs).agg(
         F.coalesce(F.sum(F.when(F.col("lo") == F.col("hi"), F.col("n"))), F.lit(0))
         .cast("long").alias("single_booking_jobs"))

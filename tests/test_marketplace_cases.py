@@ -163,3 +163,12 @@ def test_quarantine_matches_violation_counts(spark, data_root):
     clean = raw.where("user_id is not null and job_id is not null")
     versions = clean.distinct().groupBy("job_id").count().where("count > 1")
     assert rules[("jobs", "duplicate_key")] == clean.join(versions, "job_id", "left_semi").count()
+
+
+def test_period_and_exact_user_options(spark):
+    df = jobs(spark, [("u1", "j1", D(2015, 12, 1), D(2015, 12, 3), "A"),
+                      ("u1", "j2", D(2016, 1, 1), D(2016, 1, 2), "A")])
+    assert reports.new_vs_repeat(df, period="year_month").columns == \
+        reports.new_vs_repeat_year_month(df).columns
+    assert reports.monthly_posted_booked(df, period="year_month").count() == 3
+    assert reports.single_booking_jobs(df, exact_users=True).first()[0] == 0
