@@ -70,22 +70,24 @@ def exact_order_statistics(values: DataFrame, wanted: dict[str, set[int]],
     """The ``k``-th smallest value (0-based) per ``(column_name, k)`` of ``wanted``.
 
     ``sizes`` gives the number of values per column. Each open target keeps an open value
-    range known to hold it, the count of values at or below the range, and the count inside.
+    range known to hold it (``None`` for an unbounded end, so infinite values are counted), the
+    count of values at or below the range, and the count inside.
     """
     spark = values.sparkSession
-    state = {(c, k): [-math.inf, math.inf, 0, sizes[c]] for c, ks in wanted.items() for k in ks}
+    state = {(c, k): [None, None, 0, sizes[c]] for c, ks in wanted.items() for k in ks}
     found: dict = {}
     schema = "rid int, column_name string, lo double, hi double"
     while len(found) < len(state):
         open_t = [t for t in state if t not in found]
         ranges = sorted({(t[0], state[t][0], state[t][1]) for t in open_t},
-                        key=lambda r: (r[0], r[1], r[2]))
+                        key=lambda r: (r[0], -math.inf if r[1] is None else r[1],
+                                       math.inf if r[2] is None else r[2]))
         rid = {r: i for i, r in enumerate(ranges)}
         of = {t: rid[(t[0], state[t][0], state[t][1])] for t in open_t}
-        bounds = spark.createDataFrame([(i, c, float(lo), float(hi))
-                                        for (c, lo, hi), i in rid.items()], schema)
-        inside = (values.join(F.broadcast(bounds), "column_name")
-                  .where((F.col("value") > F.col("lo")) & (F.col("value") < F.col("hi"))))
+        bounds = spark.createDataFrame([(i, c, lo, hi) for (c, lo, hi), i in rid.items()], schema)
+        above = F.col("lo").isNull() | (F.col("value") > F.col("lo"))
+        below = F.col("hi").isNull() | (F.col("value") < F.col("hi"))
+        inside = values.join(F.broadcast(bounds), "column_name").where(above & below)
         small = [t for t in open_t if state[t][3] <= collect_limit]
         if small:
             got: dict = {}

@@ -62,3 +62,13 @@ def test_info_counts_nan_as_missing(spark):
     assert rows["v"].non_missing == 1 and rows["s"].non_missing == 1
     assert rows["id"].data_type == "bigint" and rows["id"].row_count == 2
     assert [r.position for r in profile.info(df).collect()] == [1, 2, 3]
+
+
+def test_infinite_values_are_ranked(spark):
+    vals = [float("-inf"), 1.0, 2.0, float("inf"), float("inf")]
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    values = profile.long_values(df, ["v"])
+    got = profile.exact_order_statistics(values, {"v": {0, 2, 4}}, {"v": 5}, collect_limit=2, grid=3)
+    assert (got[("v", 0)], got[("v", 2)], got[("v", 4)]) == (float("-inf"), 2.0, float("inf"))
+    small = profile.exact_order_statistics(values, {"v": {0, 4}}, {"v": 5})
+    assert (small[("v", 0)], small[("v", 4)]) == (float("-inf"), float("inf"))
