@@ -11,26 +11,29 @@ from pyspark.sql import functions as F
 
 
 def floor_div(a: Column, b: Column) -> Column:
-    """Exact integer floor division of longs, for ``b > 0``."""
-    whole = (a - F.pmod(a, b)).cast("decimal(38,0)") / b.cast("decimal(38,0)")
-    return whole.cast("long")
+    """Exact integer floor division, for ``b > 0``, in ``decimal(38,0)`` (no 64-bit overflow)."""
+    a, b = a.cast("decimal(38,0)"), b.cast("decimal(38,0)")
+    return ((a - F.pmod(a, b)) / b).cast("decimal(38,0)")
 
 
 def rounded_ratio(num: Column, den: Column, scale: int = 2, precision: int = 18) -> Column:
     """``num / den`` rounded half away from zero to ``scale`` places, as ``decimal(precision, scale)``.
 
+    The quotient is formed in 38-digit integers, so sums of any realistic size stay exact.
     NULL when either side is NULL or ``den`` is not positive.
     """
-    n = num.cast("long") * F.lit(10 ** scale)
-    d = den.cast("long")
-    q = F.signum(n).cast("long") * floor_div(F.abs(n) * 2 + d, d * 2)
-    value = (q.cast("decimal(38,0)") / F.lit(10 ** scale).cast("decimal(38,0)"))
+    n = num.cast("decimal(38,0)") * F.lit(10 ** scale).cast("decimal(38,0)")
+    d = den.cast("decimal(38,0)")
+    q = floor_div(F.abs(n) * F.lit(2).cast("decimal(38,0)") + d, d * F.lit(2).cast("decimal(38,0)"))
+    signed = F.when(n < 0, -q).otherwise(q)
+    value = signed / F.lit(10 ** scale).cast("decimal(38,0)")
     return F.when(d > 0, value.cast(f"decimal({precision},{scale})"))
 
 
 def percent(part: Column, whole: Column, precision: int = 7) -> Column:
     """``100 * part / whole`` rounded to two places, half away from zero, as a decimal."""
-    return rounded_ratio(part.cast("long") * 100, whole, 2, precision)
+    return rounded_ratio(part.cast("decimal(38,0)") * F.lit(100).cast("decimal(38,0)"), whole, 2,
+                         precision)
 
 
 def dollars(cents: Column, precision: int = 12) -> Column:

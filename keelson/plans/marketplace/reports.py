@@ -250,12 +250,12 @@ def bid_stats_with_mean(bids: DataFrame) -> DataFrame:
     """
     per = bids.groupBy("job_id").agg(
         F.count("job_id").cast("long").alias("num_bids"),
-        F.sum(F.col("price_cents").cast("long")).alias("_cents"),
+        F.sum(F.col("price_cents").cast("decimal(20,0)")).alias("_cents"),
         F.count("price_cents").alias("_priced"))
     return per.select(
         "job_id", "num_bids",
         mean_dollars(F.col("_cents"), F.col("_priced"), 14).alias("avg_payment"),
-        (F.col("_cents") / F.col("_priced") / 100.0).alias("mean_price"))
+        (F.col("_cents").cast("double") / F.col("_priced") / 100.0).alias("mean_price"))
 
 
 def bid_stats(bids: DataFrame) -> DataFrame:

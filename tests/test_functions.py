@@ -67,3 +67,10 @@ def test_names(spark):
     assert one(spark, month_name_of_number(F.col("m")), "m int", (9,)) == "September"
     assert one(spark, month_name_of_number(F.col("m")), "m int", (13,)) is None
     assert one(spark, weekday_name(F.col("d")), "d date", (dt.date(2014, 3, 2),)) == "Sunday"
+
+
+def test_rounding_does_not_overflow_on_huge_sums(spark):
+    big = 9_000_000_000_000_000_000
+    got = one(spark, mean_dollars(F.col("a").cast("decimal(38,0)"), F.col("b")),
+              "a string, b long", (str(big), 3_000_000_000_000_000))
+    assert got == Decimal("30.00")
