@@ -38,13 +38,21 @@ def spend_vs_sales_points(panel: DataFrame) -> DataFrame:
 
 
 def spend_sales_correlation(panel: DataFrame) -> DataFrame:
-    """Pearson correlation of daily cost and sales over city-days with paid clicks."""
+    """Pearson correlation of daily cost and sales over city-days with paid clicks.
+
+    Computed as the sample covariance over the root of the product of the sample variances,
+    with a NULL-on-zero division: NULL for fewer than two points or a constant side, and no
+    division error under ANSI mode.
+    """
     pts = present(panel.where(F.col("ad_clicks") > 0), ["cost_clicks", "sales"], _FLOATING)
-    r = F.corr("cost_clicks", "sales")
-    return pts.agg(F.count(F.lit(1)).cast("long").alias("num_points"),
-                   F.when(r.isNotNull() & ~F.isnan(r),
-                          F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-                   .alias("correlation"))
+    moments = pts.agg(F.count(F.lit(1)).cast("long").alias("num_points"),
+                      F.covar_samp("cost_clicks", "sales").alias("_cov"),
+                      F.var_samp("cost_clicks").alias("_vx"), F.var_samp("sales").alias("_vy"))
+    r = F.try_divide(F.col("_cov"), F.sqrt(F.col("_vx") * F.col("_vy")))
+    return moments.select(
+        "num_points",
+        F.when((F.col("_vx") > 0) & (F.col("_vy") > 0),
+               F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("correlation"))
 
 
 def negative_sales(panel: DataFrame) -> DataFrame:
