@@ -64,6 +64,9 @@ def test_random_tables_match_statements(spark, seed):
     _tables(spark, seed, folder)
     for query, sql in CASES:
         assert_same(query(spark, folder), folder, statement("marketplace", sql))
+    for query in (q.load, q.report_export, q.monthly_bookers_approx, q.quarantined,
+                  q.bid_stats_formatted, q.top_bid_formatted, q.single_booking_users_formatted):
+        assert query(spark, folder).collect() is not None
     assert os.path.isdir(folder)
 
 
