@@ -82,7 +82,8 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     stable) and sorted within each partition; a row's number is its place in its partition
     plus the sizes of the partitions before it. The per-partition sizes form a table of at most
     ``partitions`` rows, which is broadcast. Rows tied on every order key are numbered in an
-    arbitrary but consistent order.
+    arbitrary but consistent order. The result keeps the range partitioning, so
+    ``sortWithinPartitions(name)`` puts it in global order without another shuffle.
     """
     n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)

@@ -25,7 +25,7 @@ def booking_conversion_formatted(jobs: DataFrame) -> DataFrame:
                      pad(percent_label(F.col("pct_booked")), 8).alias("pct_booked"),
                      pad(F.col("booked_5day"), 8).alias("booked_5day"),
                      pad(percent_label(F.col("pct_booked_5day")), 12).alias("pct_booked_5day"))
-            .orderBy("position"))
+            .sortWithinPartitions("position"))
 
 
 def _rate_formatted(report: DataFrame, by: str, label: str) -> DataFrame:
@@ -38,7 +38,7 @@ def _rate_formatted(report: DataFrame, by: str, label: str) -> DataFrame:
                      pad(F.col("posted"), 7).alias("posted_jobs"),
                      pad(F.col("booked"), 7).alias("booked_jobs"),
                      pad(percent_label(F.col("booking_rate")), 10).alias("booking_rate"))
-            .orderBy("position"))
+            .sortWithinPartitions("position"))
 
 
 def rate_by_area_formatted(jobs: DataFrame) -> DataFrame:
@@ -71,4 +71,4 @@ def bid_histogram_formatted(bids: DataFrame) -> DataFrame:
     r = with_position(reports.bid_histogram(bids), [F.col("bid_count")])
     return (r.select("position", pad(F.col("bid_count"), 3, " bid(s)").alias("bid_bin"),
                      pad(F.col("num_jobs"), 5).alias("num_jobs"))
-            .orderBy("position"))
+            .sortWithinPartitions("position"))

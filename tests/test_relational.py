@@ -97,3 +97,11 @@ def test_positions_follow_the_order_across_partitions(spark):
     assert [r.id for r in got] == [r[0] for r in want]
     empty = spark.createDataFrame([], "id int")
     assert relational.with_position(empty, [F.col("id")]).count() == 0
+
+
+def test_positions_are_in_order_without_a_global_sort(spark):
+    df = spark.range(2000).select((F.col("id") * 7919 % 2000).alias("k"))
+    out = relational.with_position(df, [F.col("k")], partitions=5).sortWithinPartitions("position")
+    rows = out.collect()
+    assert [r.position for r in rows] == list(range(1, 2001))
+    assert [r.k for r in rows] == sorted(r.k for r in rows)
