@@ -77,6 +77,12 @@ def rate_by_channel(spark: SparkSession, folder: str) -> DataFrame:
                                            accepted_categories(spark, folder))
 
 
+def rate_by_channel_matched_null(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.booking_rate_by_channel(accepted_jobs(spark, folder),
+                                           accepted_categories(spark, folder),
+                                           match_null_group=True)
+
+
 def rate_by_channel_formatted(spark: SparkSession, folder: str) -> DataFrame:
     return formatted.rate_by_channel_formatted(accepted_jobs(spark, folder),
                                                accepted_categories(spark, folder))

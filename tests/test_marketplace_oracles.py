@@ -21,6 +21,7 @@ CASES = [
     (q.rate_by_area_formatted, "rate_by_area_formatted"),
     (q.rate_by_channel, "rate_by_channel"),
     (q.rate_by_channel_formatted, "rate_by_channel_formatted"),
+    (q.rate_by_channel_matched_null, "rate_by_channel_matched_null"),
     (q.single_booking_users, "single_booking_users"),
     (q.single_booking_users_formatted, "single_booking_users_formatted"),
     (q.exact_single_booking_users, "exact_single_booking_users"),
