@@ -75,7 +75,7 @@ def append_total(detail: DataFrame, sums: list[str], fill: dict[str, Column]) ->
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, at_most: int | None = None) -> DataFrame:
     """Number the rows of an ordered result from 1, without gathering it in one task.
 
     Rows are range-partitioned on the order (a fixed partition count, so the partition ids are
@@ -84,7 +84,12 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     ``partitions`` rows, which is broadcast. Rows tied on every order key are numbered in an
     arbitrary but consistent order. The result keeps the range partitioning, so
     ``sortWithinPartitions(name)`` puts it in global order without another shuffle.
+
+    ``at_most`` is a proven bound on the row count (twelve months, say). Up to a few thousand
+    rows a single ordered window numbers them directly.
     """
+    if at_most is not None and at_most <= 5000:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
     n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())

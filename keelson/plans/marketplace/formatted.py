@@ -17,7 +17,7 @@ from keelson.plans.marketplace import reports
 
 
 def booking_conversion_formatted(jobs: DataFrame) -> DataFrame:
-    r = with_position(reports.booking_conversion(jobs), [F.col("month_num")])
+    r = with_position(reports.booking_conversion(jobs), [F.col("month_num")], at_most=12)
     return (r.select("position",
                      pad(F.col("month"), 9).alias("month"),
                      pad(F.col("posted"), 4).alias("posted"),
@@ -25,7 +25,7 @@ def booking_conversion_formatted(jobs: DataFrame) -> DataFrame:
                      pad(percent_label(F.col("pct_booked")), 8).alias("pct_booked"),
                      pad(F.col("booked_5day"), 8).alias("booked_5day"),
                      pad(percent_label(F.col("pct_booked_5day")), 12).alias("pct_booked_5day"))
-            .sortWithinPartitions("position"))
+            .orderBy("position"))
 
 
 def _rate_formatted(report: DataFrame, by: str, label: str) -> DataFrame:

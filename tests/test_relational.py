@@ -105,3 +105,10 @@ def test_positions_are_in_order_without_a_global_sort(spark):
     rows = out.collect()
     assert [r.position for r in rows] == list(range(1, 2001))
     assert [r.k for r in rows] == sorted(r.k for r in rows)
+
+
+def test_bounded_numbering_matches_distributed(spark):
+    df = spark.createDataFrame([(m, 13 - m) for m in range(1, 13)], "m int, v int")
+    a = {r.m: r.position for r in relational.with_position(df, [F.col("v")], at_most=12).collect()}
+    b = {r.m: r.position for r in relational.with_position(df, [F.col("v")]).collect()}
+    assert a == b == {m: 13 - m for m in range(1, 13)}
