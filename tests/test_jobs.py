@@ -58,3 +58,20 @@ def test_command_line_runs_a_job(spark, data_root, scratch, capsys):
                  "--output", scratch]) == 0
     written = capsys.readouterr().out.strip().splitlines()[-1]
     assert spark.read.parquet(written).count() == 1
+
+
+def test_each_store_goes_to_a_fresh_folder(spark, scratch):
+    from keelson.sources import replace_table
+    df = spark.createDataFrame([(1,)], "x int")
+    a = replace_table(df, "things", scratch)
+    b = replace_table(df, "things", scratch)
+    assert a.inputFiles() != b.inputFiles()
+    assert len(os.listdir(scratch)) == 2 and spark.table("things").count() == 1
+
+
+def test_command_line_rejects_unknown_jobs(capsys):
+    import pytest
+    from keelson.__main__ import main
+    with pytest.raises(SystemExit):
+        main(["marketplace", "no_such_job", "/nowhere"])
+    assert "rate_by_channel" in capsys.readouterr().err

@@ -167,3 +167,13 @@ def test_free_intercept_option(spark, folder):
     fit = fit_logistic(m.interaction_rows(p.load_train(spark, folder), True), "survived",
                        m.INTERACTION_FEATURES, l2=1.0, penalize_intercept=False)
     assert fit.coefficients == pytest.approx(list(beta), abs=1e-7)
+
+
+def test_distributed_path_for_the_logit(spark, folder):
+    design = m.full_features(p.load_train(spark, folder))
+    a = fit_logistic(design, "survived", m.FULL_FEATURES, intercept=False)
+    b = fit_logistic(design, "survived", m.FULL_FEATURES, intercept=False, max_patterns=1)
+    assert a.converged and b.converged
+    assert a.coefficients == pytest.approx(b.coefficients, abs=1e-8)
+    assert a.std_errors == pytest.approx(b.std_errors, rel=1e-6)
+    assert a.log_likelihood == pytest.approx(b.log_likelihood, rel=1e-10)
