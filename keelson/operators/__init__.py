@@ -2,7 +2,7 @@
 
 constraints -- NOT NULL / primary-key checks and quarantine
 relational  -- merges, splits, totals, grouped means, histograms, report positions
-features    -- indicator, bin, one-hot and interaction columns, design vectors
+features    -- indicator, bin, one-hot and interaction columns for design rows
 profile     -- column profiles, exact and approximate quantiles, value counts
 linear      -- least squares from distributed normal equations, with inference
 logistic    -- penalised and unpenalised logistic fits by distributed Newton steps
