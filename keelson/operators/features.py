@@ -72,3 +72,14 @@ def interaction(a: Column, b: Column) -> Column:
 def cabin_type(cabin: Column) -> Column:
     """The deck letter: the first character of a cabin code."""
     return initial(cabin)
+
+
+def design_vector(df: DataFrame, features: list[str], output: str = "features") -> DataFrame:
+    """Assemble design columns into one MLlib vector column, for use with ``pyspark.ml`` models.
+
+    Rows with a missing (NULL or NaN) feature are skipped, as the fits in this library do.
+    """
+    from pyspark.ml.feature import VectorAssembler
+
+    return VectorAssembler(inputCols=list(features), outputCol=output,
+                           handleInvalid="skip").transform(df)

@@ -112,3 +112,10 @@ def test_bounded_numbering_matches_distributed(spark):
     a = {r.m: r.position for r in relational.with_position(df, [F.col("v")], at_most=12).collect()}
     b = {r.m: r.position for r in relational.with_position(df, [F.col("v")]).collect()}
     assert a == b == {m: 13 - m for m in range(1, 13)}
+
+
+def test_design_vector_for_mllib(spark):
+    from keelson.operators.features import design_vector
+    df = spark.createDataFrame([(1, 0, 1.0), (0, 1, None), (1, 1, 2.0)], "y int, a int, b double")
+    rows = design_vector(df, ["a", "b"]).select("features").collect()
+    assert [list(r.features) for r in rows] == [[0.0, 1.0], [1.0, 2.0]]
