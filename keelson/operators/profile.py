@@ -4,7 +4,7 @@ Exact quantiles never gather a column in one task. Each wanted order statistic i
 narrowing a value range: an approximate quantile sketch proposes grid points inside the range,
 one exact counting pass places the wanted rank between two grid points (or on one), and the
 range shrinks about a hundredfold per round. Once a range holds at most ``collect_limit``
-values (50,000 by default, a few hundred kilobytes) they are collected and sorted.
+values (2,000 by default) they are collected and sorted.
 Each round is a couple of distributed aggregates; only grid points and counts reach the driver.
 """
 
@@ -65,7 +65,7 @@ def _moments(values: DataFrame) -> DataFrame:
 
 
 def exact_order_statistics(values: DataFrame, wanted: dict[str, set[int]],
-                           sizes: dict[str, int], collect_limit: int = 50000,
+                           sizes: dict[str, int], collect_limit: int = 2000,
                            grid: int = 100) -> dict:
     """The ``k``-th smallest value (0-based) per ``(column_name, k)`` of ``wanted``.
 
