@@ -29,102 +29,126 @@ def load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantined(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows a load would set aside, with the broken rule and the row as JSON."""
     return quarantine(spark, folder)
 
 
 def violations(spark: SparkSession, folder: str) -> DataFrame:
+    """The load gate: NOT NULL and key violations of raw jobs and categories."""
     return constraint_violations(raw_jobs(spark, folder), raw_categories(spark, folder))
 
 
 def monthly_posted_booked(spark: SparkSession, folder: str) -> DataFrame:
+    """Jobs posted and booked per calendar month (year ignored), with a total."""
     return reports.monthly_posted_booked(accepted_jobs(spark, folder))
 
 
 def monthly_posted_booked_year_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Jobs posted and booked per calendar year and month, with a total."""
     return reports.monthly_posted_booked_year_month(accepted_jobs(spark, folder))
 
 
 def new_vs_repeat(spark: SparkSession, folder: str) -> DataFrame:
+    """New and repeat booking customers per calendar month (year ignored)."""
     return reports.new_vs_repeat(accepted_jobs(spark, folder))
 
 
 def new_vs_repeat_year_month(spark: SparkSession, folder: str) -> DataFrame:
+    """New and repeat booking customers per calendar year and month."""
     return reports.new_vs_repeat_year_month(accepted_jobs(spark, folder))
 
 
 def booking_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Posted, booked and booked-within-five-days jobs and rates per posting month."""
     return reports.booking_conversion(accepted_jobs(spark, folder))
 
 
 def booking_conversion_formatted(spark: SparkSession, folder: str) -> DataFrame:
+    """The conversion report as right-aligned display text."""
     return formatted.booking_conversion_formatted(accepted_jobs(spark, folder))
 
 
 def rate_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Booking rate per job area; the NULL area keeps postings but loses bookings."""
     return reports.booking_rate(accepted_jobs(spark, folder), "area")
 
 
 def rate_by_area_matched_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Booking rate per job area, the NULL area keeping its bookings."""
     return reports.booking_rate(accepted_jobs(spark, folder), "area", match_null_group=True)
 
 
 def rate_by_area_formatted(spark: SparkSession, folder: str) -> DataFrame:
+    """The area report as right-aligned display text."""
     return formatted.rate_by_area_formatted(accepted_jobs(spark, folder))
 
 
 def rate_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Booking rate per acquisition channel of users with a channel row."""
     return reports.booking_rate_by_channel(accepted_jobs(spark, folder),
                                            accepted_categories(spark, folder))
 
 
 def rate_by_channel_matched_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Booking rate per channel, the NULL channel keeping its bookings."""
     return reports.booking_rate_by_channel(accepted_jobs(spark, folder),
                                            accepted_categories(spark, folder),
                                            match_null_group=True)
 
 
 def rate_by_channel_formatted(spark: SparkSession, folder: str) -> DataFrame:
+    """The channel report as right-aligned display text."""
     return formatted.rate_by_channel_formatted(accepted_jobs(spark, folder),
                                                accepted_categories(spark, folder))
 
 
 def single_booking_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Booked jobs of users who booked on one distinct date only."""
     return reports.single_booking_jobs(accepted_jobs(spark, folder))
 
 
 def single_booking_users_formatted(spark: SparkSession, folder: str) -> DataFrame:
+    """The single-booking figure as its display text."""
     return formatted.single_booking_formatted(accepted_jobs(spark, folder))
 
 
 def exact_single_booking_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Users with exactly one booked job."""
     return reports.exact_single_booking_users(accepted_jobs(spark, folder))
 
 
 def bid_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Bid count and exact average price in dollars per job."""
     return reports.bid_stats(raw_bids(spark, folder))
 
 
 def bid_stats_formatted(spark: SparkSession, folder: str) -> DataFrame:
+    """Bid statistics with dollar labels, highest average first."""
     return formatted.bid_stats_formatted(raw_bids(spark, folder))
 
 
 def top_bid(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest bid per job with its provider, every tied row kept."""
     return reports.top_bids(raw_bids(spark, folder))
 
 
 def top_bid_formatted(spark: SparkSession, folder: str) -> DataFrame:
+    """Top bids with dollar labels."""
     return formatted.top_bid_formatted(raw_bids(spark, folder))
 
 
 def bid_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of jobs with 1, 2, 3 ... bids."""
     return reports.bid_histogram(raw_bids(spark, folder))
 
 
 def bid_histogram_formatted(spark: SparkSession, folder: str) -> DataFrame:
+    """The bid histogram as display labels."""
     return formatted.bid_histogram_formatted(raw_bids(spark, folder))
 
 
 def monthly_bookers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings and sketch-estimated distinct bookers per calendar month."""
     return reports.monthly_bookers_approx(accepted_jobs(spark, folder))
 
 

@@ -23,65 +23,80 @@ def load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Id and label checks of the labelled and unlabelled passengers."""
     return p.passenger_checks(p.load_train(spark, folder), p.load_test(spark, folder))
 
 
 def head(spark: SparkSession, folder: str) -> DataFrame:
+    """The five labelled passengers with the smallest ids."""
     return p.head(p.raw_train(spark, folder))
 
 
 def info(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column: position, type and non-missing count, with the row count."""
     return p.info(p.raw_train(spark, folder))
 
 
 def describe(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact interpolated quartiles per column."""
     return p.describe(p.raw_train(spark, folder))
 
 
 def describe_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """The numeric summary with sketch quartiles, for very large tables."""
     return p.describe_approx(p.raw_train(spark, folder))
 
 
 def missing_cabin_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled passengers without a cabin per ticket class."""
     return p.missing_cabin_by_class(p.raw_train(spark, folder))
 
 
 def cabin_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Passengers per cabin type, most frequent first."""
     return p.cabin_type_counts(p.raw_train(spark, folder))
 
 
 def level_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Passengers per level of each attribute and outcome."""
     return p.level_counts(p.raw_train(spark, folder))
 
 
 def survival_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Survival share per level of each attribute with a Wilson interval."""
     return p.survival_rates(p.raw_train(spark, folder))
 
 
 def full_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16-feature design rows of the full model."""
     return m.full_features(p.load_train(spark, folder))
 
 
 def full_l2_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients of the L2 classifier on the full design."""
     fit = m.fit_l2(m.full_features(p.load_train(spark, folder)), m.FULL_FEATURES)
     return m.l2_table(spark, fit)
 
 
 def full_logit(spark: SparkSession, folder: str) -> DataFrame:
+    """The no-intercept logit on the full design, with z tests and intervals."""
     fit = m.fit_logit(m.full_features(p.load_train(spark, folder)), m.FULL_FEATURES)
     return m.logit_table(spark, fit)
 
 
 def full_logit_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit statistics of the full logit."""
     fit = m.fit_logit(m.full_features(p.load_train(spark, folder)), m.FULL_FEATURES)
     return m.logit_summary(spark, fit)
 
 
 def significance_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Full-logit terms significant at 5% and 1%."""
     return m.significance_screen(full_logit(spark, folder))
 
 
 def interaction_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Sex-by-port indicators of labelled and unlabelled passengers."""
     return m.interaction_features(p.load_train(spark, folder), p.load_test(spark, folder))
 
 
@@ -90,20 +105,24 @@ def _interaction_train(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def interaction_l2_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients of the L2 classifier on the sex-by-port design."""
     return m.l2_table(spark, m.fit_l2(_interaction_train(spark, folder), m.INTERACTION_FEATURES))
 
 
 def interaction_logit(spark: SparkSession, folder: str) -> DataFrame:
+    """The no-intercept logit on the sex-by-port design."""
     fit = m.fit_logit(_interaction_train(spark, folder), m.INTERACTION_FEATURES)
     return m.logit_table(spark, fit)
 
 
 def interaction_logit_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit statistics of the sex-by-port logit."""
     fit = m.fit_logit(_interaction_train(spark, folder), m.INTERACTION_FEATURES)
     return m.logit_summary(spark, fit)
 
 
 def model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Training accuracy of both L2 classifiers against a constant guess."""
     full = m.full_features(p.load_train(spark, folder))
     inter = _interaction_train(spark, folder)
     full_fit = m.fit_l2(full, m.FULL_FEATURES)
@@ -129,4 +148,5 @@ def model_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predicted_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of scored passengers predicted to survive under each final model."""
     return m.predicted_rate(_scored(spark, folder))
