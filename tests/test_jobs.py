@@ -75,3 +75,14 @@ def test_command_line_rejects_unknown_jobs(capsys):
     with pytest.raises(SystemExit):
         main(["marketplace", "no_such_job", "/nowhere"])
     assert "rate_by_channel" in capsys.readouterr().err
+
+
+def test_run_together_returns_by_name_and_raises():
+    import pytest
+    from keelson.session import run_together
+    assert run_together({"a": lambda: 1, "b": lambda: 2}) == {"a": 1, "b": 2}
+
+    def fail():
+        raise RuntimeError("boom")
+    with pytest.raises(RuntimeError, match="boom"):
+        run_together({"ok": lambda: 1, "bad": fail})

@@ -172,3 +172,26 @@ def test_period_and_exact_user_options(spark):
         reports.new_vs_repeat_year_month(df).columns
     assert reports.monthly_posted_booked(df, period="year_month").count() == 3
     assert reports.single_booking_jobs(df, exact_users=True).first()[0] == 0
+
+
+def test_acceptance_with_a_hot_key(spark):
+    # Made-up skewed table: one key holds most rows as copies, another has many versions.
+    from pyspark.sql import functions as F
+    copies = spark.range(30000).select(F.lit("u").alias("user_id"), F.lit("hot").alias("job_id"),
+                                       F.lit(None).cast("date").alias("posted_date"),
+                                       F.lit(None).cast("date").alias("booked_date"),
+                                       F.lit("A").alias("area"))
+    versions = spark.range(20000).select(F.lit("u").alias("user_id"), F.lit("busy").alias("job_id"),
+                                         F.lit(None).cast("date").alias("posted_date"),
+                                         F.lit(None).cast("date").alias("booked_date"),
+                                         F.col("id").cast("string").alias("area"))
+    others = spark.range(500).select(F.lit("v").alias("user_id"),
+                                     F.concat(F.lit("j"), F.col("id").cast("string")).alias("job_id"),
+                                     F.lit(None).cast("date").alias("posted_date"),
+                                     F.lit(None).cast("date").alias("booked_date"),
+                                     F.lit("B").alias("area"))
+    raw = copies.unionByName(versions).unionByName(others).repartition(8)
+    ok, bad = accept_unique(raw, "job_id", ["user_id"])
+    got = {r.job_id for r in ok.collect()}
+    assert "hot" in got and "busy" not in got and len(got) == 501
+    assert bad.where("job_id = 'busy'").count() == 20000
