@@ -60,3 +60,27 @@ def test_rows_missing_cost_stay_out_of_city_means(spark):
     contrast = {r.month_num: r for r in checks.arm_contrast(panel).collect()}
     assert contrast[1].control_mean is None and contrast[1].test_mean == 300.0
     assert contrast[1].difference is None
+
+
+def test_csv_inputs_with_dotted_headers(spark, scratch):
+    import os
+
+    from keelson.sources import conform, read_csv, schemas
+    # Made-up CSV exports with dotted column names and one malformed date.
+    spend_csv = os.path.join(scratch, "adSpend.csv")
+    with open(spend_csv, "w") as f:
+        f.write("gma,date,ad.clicks,cost.clicks\n1,2014-03-01,0,0\n1,2014-03-02,4,2.5\n2,03/05/2014,1,1\n")
+    sales_csv = os.path.join(scratch, "salesData.csv")
+    with open(sales_csv, "w") as f:
+        f.write("gma,date,sales\n1,2014-03-01,100.5\n1,2014-03-02,130\n")
+    arms_csv = os.path.join(scratch, "gmaAssignment.csv")
+    with open(arms_csv, "w") as f:
+        f.write("gma,gma.group\n1,1\n2,0\n")
+    inputs = ExperimentInputs(conform(read_csv(spark, spend_csv), schemas.AD_SPEND),
+                              conform(read_csv(spark, arms_csv), schemas.GEO_ASSIGNMENT),
+                              conform(read_csv(spark, sales_csv), schemas.GMA_SALES))
+    rows = sorted((tuple(r) for r in build_panel(inputs).collect()), key=str)
+    assert rows == sorted([(1, dt.date(2014, 3, 1), 1, 0, 0.0, 100.5),
+                           (1, dt.date(2014, 3, 2), 1, 4, 2.5, 130.0),
+                           (2, None, 0, None, None, None)], key=str)
+    assert [tuple(r) for r in date_rejects(inputs).collect()] == [("ad_spend", "03/05/2014", 1)]
