@@ -177,3 +177,22 @@ def test_distributed_path_for_the_logit(spark, folder):
     assert a.coefficients == pytest.approx(b.coefficients, abs=1e-8)
     assert a.std_errors == pytest.approx(b.std_errors, rel=1e-6)
     assert a.log_likelihood == pytest.approx(b.log_likelihood, rel=1e-10)
+
+
+def test_scoring_csv_with_crlf_and_doubled_quotes(spark, scratch, folder):
+    from keelson.sources import read_csv, schemas
+    # Made-up scoring file: CRLF line ends, a name with a comma and doubled quotes, an empty age.
+    path = os.path.join(scratch, "score.csv")
+    with open(path, "w", newline="") as f:
+        f.write("passenger_id,pclass,name,sex,age,sibsp,parch,ticket,fare,cabin,embarked\r\n")
+        f.write('900,3,"Doe, Mr. John ""Jack""",male,,0,0,A/5 1,7.25,,Q\r\n')
+        f.write('901,1,"Roe, Mrs. Ann",female,38,1,0,PC 17599,71.28,C85,C\r\n')
+    df = read_csv(spark, path, schemas.PASSENGER_TEST)
+    rows = {r.passenger_id: r for r in df.collect()}
+    assert rows[900].name == 'Doe, Mr. John "Jack"' and rows[900].age is None
+    assert rows[901].cabin == "C85" and rows[901].embarked == "C"
+    train = m.interaction_rows(p.load_train(spark, folder), True)
+    scored = {r.passenger_id: r for r in m.score(
+        df, m.fit_l2(train, m.INTERACTION_FEATURES), m.fit_logit(train, m.INTERACTION_FEATURES))
+        .collect()}
+    assert scored[900].probability_logit == 0.5 and scored[900].class_logit == 0
