@@ -51,6 +51,8 @@ def run_study(spark: SparkSession, folder: str, root: str, level: float = 0.99)
         ("weekday_terms_significant_05",
          float(sum(1 for r in weekday if r.p_value is not None and r.p_value <= 0.05))),
         ("roas", cost.estimate),
+        ("roas_std_error", cost.std_error),
+        ("roas_r_squared", cost.r_squared),
         ("roas_ci_low", cost.ci_low),
         ("roas_ci_high", cost.ci_high),
         ("roas_p_value", cost.p_value),

@@ -86,3 +86,9 @@ def test_run_together_returns_by_name_and_raises():
         raise RuntimeError("boom")
     with pytest.raises(RuntimeError, match="boom"):
         run_together({"ok": lambda: 1, "bad": fail})
+
+
+def test_study_reports_fit_quality(spark, data_root, scratch):
+    figures = {r.figure: r.value for r in
+               run_study(spark, os.path.join(data_root, "sf0.001"), scratch).collect()}
+    assert figures["roas_std_error"] > 0 and 0 <= figures["roas_r_squared"] <= 1
