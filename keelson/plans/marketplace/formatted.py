@@ -17,6 +17,7 @@ from keelson.plans.marketplace import reports
 
 
 def booking_conversion_formatted(jobs: DataFrame) -> DataFrame:
+    """Month in 9, counts in 4 and 8, rates as 'x.xx %' in 8 and 12 characters, numbered by month."""
     r = with_position(reports.booking_conversion(jobs), [F.col("month_num")], at_most=12)
     return (r.select("position",
                      pad(F.col("month"), 9).alias("month"),
@@ -29,6 +30,7 @@ def booking_conversion_formatted(jobs: DataFrame) -> DataFrame:
 
 
 def _rate_formatted(report: DataFrame, by: str, label: str) -> DataFrame:
+    """Rate-report display: label (or right-aligned 'Total'), counts in 7, rate label in 10."""
     order = [F.col("is_total").asc(), F.col("booking_rate").desc_nulls_last(),
              F.col("posted").asc_nulls_last(), F.col("booked").asc_nulls_last(),
              F.col(by).asc_nulls_last()]
@@ -42,20 +44,24 @@ def _rate_formatted(report: DataFrame, by: str, label: str) -> DataFrame:
 
 
 def rate_by_area_formatted(jobs: DataFrame) -> DataFrame:
+    """The area report as display text, numbered in report order."""
     return _rate_formatted(reports.booking_rate(jobs, "area"), "area", "job_area")
 
 
 def rate_by_channel_formatted(jobs: DataFrame, categories: DataFrame) -> DataFrame:
+    """The channel report as display text, numbered in report order."""
     return _rate_formatted(reports.booking_rate_by_channel(jobs, categories), "channel",
                            "user_category")
 
 
 def single_booking_formatted(jobs: DataFrame) -> DataFrame:
+    """The single-booking figure right-aligned in 13 characters."""
     return reports.single_booking_jobs(jobs).select(
         pad(F.col("single_booking_jobs"), 13).alias("users_booking_only_1_job"))
 
 
 def bid_stats_formatted(bids: DataFrame) -> DataFrame:
+    """Bid count and '$' average in 10 characters per job, highest unrounded mean first."""
     return (reports.bid_stats_with_mean(bids)
             .orderBy(F.col("mean_price").desc_nulls_first())
             .select("job_id", "num_bids",
@@ -63,11 +69,13 @@ def bid_stats_formatted(bids: DataFrame) -> DataFrame:
 
 
 def top_bid_formatted(bids: DataFrame) -> DataFrame:
+    """Top bids with the price as a '$' label in 10 characters, by job ID."""
     return reports.top_bids(bids).select(
         "job_id", pad(money_label(F.col("max_bid")), 10).alias("max_bid"), "provider_id")
 
 
 def bid_histogram_formatted(bids: DataFrame) -> DataFrame:
+    """Histogram bins as '  3 bid(s)' and counts in 5 characters, numbered by bid count."""
     r = with_position(reports.bid_histogram(bids), [F.col("bid_count")])
     return (r.select("position", pad(F.col("bid_count"), 3, " bid(s)").alias("bid_bin"),
                      pad(F.col("num_jobs"), 5).alias("num_jobs"))
