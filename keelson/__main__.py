@@ -23,6 +23,7 @@ WORKLOADS = ("marketplace", "experiment", "outcome")
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and print or write its result; returns the exit code."""
     parser = argparse.ArgumentParser(prog="python -m keelson", description=__doc__.split("\n")[0])
     parser.add_argument("workload", choices=WORKLOADS)
     parser.add_argument("job")

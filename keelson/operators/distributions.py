@@ -94,6 +94,7 @@ def normal_two_sided_p(z: float) -> float | None:
 
 
 def normal_quantile(q: float) -> float:
+    """The ``q`` quantile of the standard normal."""
     return NormalDist().inv_cdf(q)
 
 

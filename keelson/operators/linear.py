@@ -22,6 +22,7 @@ from keelson.operators.distributions import t_quantile, t_two_sided_p
 
 @dataclass
 class OlsFit:
+    """One least-squares fit: per-term statistics (NULL where not estimable) and fit statistics."""
     group: tuple
     terms: list[str]
     n_obs: int

@@ -45,6 +45,7 @@ def info(df: DataFrame) -> DataFrame:
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the numeric columns of ``df``, in order."""
     return [f.name for f in df.schema if isinstance(f.dataType, _NUMERIC)]
 
 

@@ -25,6 +25,7 @@ CUTOFF = "2014-03-02"
 
 @dataclass
 class ExperimentInputs:
+    """The three daily experiment inputs under their declared schemas."""
     ad_spend: DataFrame
     assignment: DataFrame
     sales: DataFrame
@@ -88,4 +89,5 @@ def build_panel(inputs: ExperimentInputs) -> DataFrame:
 
 
 def panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The city-day panel built from the three input tables in ``folder``."""
     return build_panel(read_inputs(spark, folder))

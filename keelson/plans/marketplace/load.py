@@ -13,14 +13,17 @@ from keelson.sources import schemas
 
 
 def raw_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw job postings under the declared schema, constraints not yet applied."""
     return read_table(spark, folder, "jobs", schemas.JOBS)
 
 
 def raw_bids(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw bids under the declared schema (no key: every row counts)."""
     return read_table(spark, folder, "bids", schemas.BIDS)
 
 
 def raw_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw acquisition-channel rows under the declared schema."""
     return read_table(spark, folder, "categories", schemas.CATEGORIES)
 
 
@@ -66,6 +69,7 @@ def quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 @dataclass
 class MarketplaceTables:
+    """The stored tables of one load."""
     jobs: DataFrame
     bids: DataFrame
     categories: DataFrame

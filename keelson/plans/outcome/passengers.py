@@ -32,10 +32,12 @@ def nan_to_null(df: DataFrame, cols=("age", "fare")) -> DataFrame:
 
 
 def load_train(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled passengers with NaN ages and fares as NULL."""
     return nan_to_null(raw_train(spark, folder))
 
 
 def load_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Unlabelled passengers with NaN ages and fares as NULL."""
     return nan_to_null(raw_test(spark, folder))
 
 
@@ -77,18 +79,22 @@ def head(train: DataFrame, n: int = 5) -> DataFrame:
 
 
 def info(train: DataFrame) -> DataFrame:
+    """Position, type and non-missing count per column, with the row count."""
     return profile.info(train)
 
 
 def describe(train: DataFrame) -> DataFrame:
+    """Numeric summary of the passenger columns with exact interpolated quartiles."""
     return profile.describe(train, NUMERIC_COLUMNS)
 
 
 def describe_approx(train: DataFrame) -> DataFrame:
+    """Numeric summary of the passenger columns with sketch quartiles."""
     return profile.describe_approx(train, NUMERIC_COLUMNS)
 
 
 def missing_cabin_by_class(train: DataFrame) -> DataFrame:
+    """Passengers without a cabin per ticket class."""
     return profile.missing_by(train, "cabin", "pclass")
 
 
