@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import exact_dedup, mixing, packing, shingle_join, warc
+from keelson.llm import exact_dedup, language, mixing, packing, quality, shingle_join, warc
 from keelson.session import table_path
 
 
@@ -41,3 +41,17 @@ def page_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shingle_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, its group of documents whose 4-word shingles overlap by 85%."""
     return shingle_join.similar_groups(read(spark, sf_dir, "documents"), width=4, percent=85)
+
+
+def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of those not held out."""
+    docs = read(spark, sf_dir, "documents")
+    model = language.learn(docs.where(~language.held_out("doc_id")))
+    return language.identify(docs, model).select(
+        "doc_id", language.held_out("doc_id").alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether the quality rules keep it."""
+    docs = read(spark, sf_dir, "documents")
+    return quality.apply_rules(docs, quality.learn(docs, read(spark, sf_dir, "labels")))
