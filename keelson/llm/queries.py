@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import exact_dedup, language, mixing, packing, quality, shingle_join, warc
+from keelson.llm import exact_dedup, language, mixing, packing, quality, shingle_join, warc, wrappers
 from keelson.session import table_path
 
 
@@ -55,3 +55,8 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Text statistics of every document, and whether the quality rules keep it."""
     docs = read(spark, sf_dir, "documents")
     return quality.apply_rules(docs, quality.learn(docs, read(spark, sf_dir, "labels")))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return wrappers.extract(read(spark, sf_dir, "pages"))
