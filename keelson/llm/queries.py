@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import exact_dedup, language, mixing, packing, quality, shingle_join, warc, wrappers
+from keelson.llm import exact_dedup, language, licenses, mixing, packing, quality, shingle_join, warc, wrappers
 from keelson.session import table_path
 
 
@@ -60,3 +60,8 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page."""
     return wrappers.extract(read(spark, sf_dir, "pages"))
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The license notices in every document."""
+    return licenses.scan_licenses(read(spark, sf_dir, "documents"))
