@@ -58,7 +58,8 @@ def mark_duplicates(rows: DataFrame, id_col: str, text_col: str, bits: int = 22)
 
     maybe, single = base.where(repeated), base.where(~repeated)
     groups = (maybe.groupBy(F.col("text_sha256").alias("group_digest"))
-              .agg(F.max(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
+              .agg(F.max(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+              .repartition("group_digest"))  # lets Spark split a text with very many copies
     joined = (maybe.join(groups, F.col("text_sha256") == F.col("group_digest"))
               .drop("group_digest")
               .withColumn("kept", F.col(id_col).eqNullSafe(F.col("keep_id"))))
