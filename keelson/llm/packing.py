@@ -208,7 +208,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 0,
     place = F.row_number().over(Window.partitionBy("length", "lane").orderBy(
         "doc_id", "piece", "ids_crc32")) - 1
     ranked = (pieces.withColumn("place", place)
-              .join(F.broadcast(ranks), ["length", "lane"])
+              .join(ranks, ["length", "lane"])  # by the keys that the ranking has already dealt by
               .withColumn("rank", F.col("earlier") + F.col("place")))
     fits = ((F.col("p.length") == F.col("s.length")) & (F.col("rank") >= F.col("s.first"))
             & (F.col("rank") < F.col("s.last")))
