@@ -9,7 +9,7 @@ Layout:
     operators  -- reusable DataFrame operators (constraints, relational helpers, features,
                   profiling, least squares, logistic fits)
     plans      -- the three workloads built from the operators
-    streaming  -- intentionally empty: every input is a bounded table
+    llm        -- operators that prepare text corpora for language-model training
 """
 
 __version__ = "0.1.0"

@@ -1,8 +1,8 @@
 """Tail probabilities and quantiles for model inference, evaluated on the driver.
 
-They apply to a handful of fitted coefficients, never to data rows. Student t uses the
-regularised incomplete beta function, chi-square the regularised incomplete gamma function,
-both by their standard continued fractions; the normal comes from ``statistics.NormalDist``.
+They apply to a handful of fitted coefficients, never to data rows. Student t integrates its density
+by Gauss-Legendre quadrature; chi-square with whole degrees of freedom is a finite sum; the normal
+comes from ``statistics.NormalDist``.
 """
 
 from __future__ import annotations
@@ -10,56 +10,35 @@ from __future__ import annotations
 import math
 from statistics import NormalDist
 
-_EPS = 1e-15
-_TINY = 1e-300
-
-
-def _beta_cf(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        step = d * c
-        h *= step
-        if abs(step - 1.0) < _EPS:
-            break
-    return h
-
+import numpy as np
 
-def incomplete_beta(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                + a * math.log(x) + b * math.log1p(-x))
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_cf(a, b, x) / a
-    return 1.0 - front * _beta_cf(b, a, 1.0 - x) / b
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(200)
 
 
 def t_two_sided_p(t: float, df: float) -> float | None:
-    """P(|T| >= |t|) for Student t with ``df`` degrees of freedom."""
+    """P(|T| >= |t|) for Student t with ``df`` degrees of freedom.
+
+    With ``t = sqrt(df) * tan(a)`` the density becomes ``cos(a) ** (df - 1)``, and the tail is its
+    integral from ``a`` to a right angle. That is taken over the part where it is not negligible.
+    """
     if t is None or df is None or df <= 0 or math.isnan(t):
         return None
-    if math.isinf(t):
-        return 0.0
-    return incomplete_beta(df / 2.0, 0.5, df / (df + t * t))
+    if t == 0.0:
+        return 1.0
+    start = math.atan(abs(t) / math.sqrt(df))
+    right = math.pi / 2.0
+    log_scale = math.lgamma((df + 1.0) / 2.0) - math.lgamma(df / 2.0) - math.log(math.pi) / 2.0
+    if df < 2.0:
+        # The density may be infinite at the right angle, so measure from there: b = u ** (1 / df).
+        top = (right - start) ** df
+        u = (_NODES + 1.0) * top / 2.0
+        b = u ** (1.0 / df)
+        total = float(_WEIGHTS @ (np.sinc(b / math.pi) ** (df - 1.0))) * top / 2.0 / df
+        return min(1.0, 2.0 * math.exp(log_scale) * total)
+    width = min(right - start, 12.0 / math.sqrt(df), 45.0 / ((df - 1.0) * math.tan(start)))
+    a = start + (_NODES + 1.0) * width / 2.0
+    log_density = (df - 1.0) * np.log(np.maximum(np.cos(a), 1e-300)) + log_scale
+    return min(1.0, 2.0 * float(_WEIGHTS @ np.exp(log_density)) * width / 2.0)
 
 
 def t_quantile(q: float, df: float) -> float | None:
@@ -98,39 +77,19 @@ def normal_quantile(q: float) -> float:
     return NormalDist().inv_cdf(q)
 
 
-def _gamma_upper_regularised(s: float, x: float) -> float:
-    if x <= 0:
-        return 1.0
-    if x < s + 1.0:
-        term = total = 1.0 / s
-        n = s
-        for _ in range(100000):
-            n += 1.0
-            term *= x / n
-            total += term
-            if abs(term) < abs(total) * _EPS:
-                break
-        return 1.0 - total * math.exp(-x + s * math.log(x) - math.lgamma(s))
-    b = x + 1.0 - s
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, 100000):
-        an = -i * (i - s)
-        b += 2.0
-        d = an * d + b
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = b + an / c
-        c = c if abs(c) > _TINY else _TINY
-        step = d * c
-        h *= step
-        if abs(step - 1.0) < _EPS:
-            break
-    return math.exp(-x + s * math.log(x) - math.lgamma(s)) * h
+def chi2_upper_p(x: float, df: int) -> float | None:
+    """P(X >= x) for chi-square with ``df`` degrees of freedom, a whole number.
 
-
-def chi2_upper_p(x: float, df: float) -> float | None:
-    """P(X >= x) for chi-square with ``df`` degrees of freedom."""
+    The tail is ``exp(-x/2)`` times a sum of powers of ``x/2`` over gamma values: whole powers for even
+    ``df``; for odd ``df`` half powers, beside the normal tail that is the case of one degree.
+    """
     if x is None or df is None or df <= 0 or math.isnan(x):
         return None
-    return _gamma_upper_regularised(df / 2.0, x / 2.0)
+    if x <= 0:
+        return 1.0
+    half, odd = x / 2.0, df % 2
+    total = math.erfc(math.sqrt(half)) if odd else 0.0
+    for k in range(int(df) // 2):
+        power = k + odd / 2.0
+        total += math.exp(power * math.log(half) - half - math.lgamma(power + 1.0))
+    return min(1.0, total)

@@ -56,14 +56,6 @@ def one_hot(c: Column, levels: list[str], baseline: str | None = None,
             for lvl in levels if lvl != baseline}
 
 
-def learn_levels(df: DataFrame, col: str, max_levels: int = 1000) -> list[str]:
-    """Sorted distinct non-NULL values of ``col``; fails above ``max_levels`` values."""
-    rows = df.where(F.col(col).isNotNull()).select(col).distinct().limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"{col} has more than {max_levels} levels")
-    return sorted(r[0] for r in rows)
-
-
 def interaction(a: Column, b: Column) -> Column:
     """0/1 product of two conditions (a plain AND; NULL counts as false)."""
     return indicator(a & b)

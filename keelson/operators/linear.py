@@ -1,8 +1,8 @@
-"""Ordinary least squares with inference, from distributed normal equations.
+"""Ordinary least squares with inference, from distributed means and covariances.
 
-Executors sum the cross-products ``X'X``, ``X'y`` and ``y'y`` per group in one aggregate with
+Executors compute the means and centred covariances of all variables per group in one aggregate with
 map-side partial aggregation; only a ``p x p`` system per group reaches the driver, so the cost
-is one pass over the data whatever its size. Rows missing any variable are left out, NaN
+is one pass over the data whatever its size, and a large common offset costs no precision. Rows missing any variable are left out, NaN
 included. A non-intercept column that is constant within a group cannot be estimated: it is
 left out of that group's fit and reported with NULL statistics. Collinear columns make the
 design singular, and the whole fit is then reported with NULL statistics.
@@ -54,79 +54,67 @@ def _finite(x):
     return None if x is None or not math.isfinite(x) else float(x)
 
 
-def cross_products(df: DataFrame, y: str, xs: list[str], group_by: list[str] | None = None):
-    """Per group: row count and the sums of products of ``[1, xs..., y]`` (upper triangle)."""
-    group_by = list(group_by or [])
-    cols = [F.lit(1.0)] + [F.col(x).cast("double") for x in xs] + [F.col(y).cast("double")]
+def moments(df: DataFrame, y: str, xs: list[str], group_by: list[str]):
+    """Per group: row count, means, and population covariances of ``[xs..., y]``."""
+    cols = [F.col(c).cast("double") for c in (*xs, y)]
     ok = F.lit(True)
-    for c in xs + [y]:
-        ok = ok & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
-    rows = df.where(ok)
+    for c in cols:
+        ok = ok & c.isNotNull() & ~F.isnan(c)
     k = len(cols)
-    sums = [F.sum(cols[i] * cols[j]).alias(f"s_{i}_{j}") for i in range(k) for j in range(i, k)]
-    agg = rows.groupBy(*group_by).agg(F.count(F.lit(1)).alias("_n"), *sums)
-    return agg.collect(), k
+    return df.where(ok).groupBy(*group_by).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(f"m_{i}") for i, c in enumerate(cols)],
+        *[F.covar_pop(cols[i], cols[j]).alias(f"c_{i}_{j}") for i in range(k) for j in range(i, k)]
+    ).collect()
 
 
 def fit_ols(df: DataFrame, y: str, xs: list[str], group_by: list[str] | None = None,
-            terms: list[str] | None = None) -> list[OlsFit]:
-    """Least squares of ``y`` on an intercept and ``xs``, one fit per group."""
+            terms: list[str] | None = None, all_terms: bool = False) -> list[OlsFit]:
+    """Least squares of ``y`` on an intercept and ``xs``, one fit per group.
+
+    With ``all_terms`` a constant column makes the design singular, like a collinear one.
+    """
     group_by = list(group_by or [])
     terms = terms or (["intercept"] + list(xs))
-    collected, k = cross_products(df, y, xs, group_by)
-    fits = []
-    for row in collected:
-        p = k - 1
-        m = np.zeros((k, k))
+    k, fits = len(xs) + 1, []
+    for row in moments(df, y, xs, group_by):
+        cov = np.zeros((k, k))
         for i in range(k):
             for j in range(i, k):
-                m[i, j] = m[j, i] = row[f"s_{i}_{j}"] or 0.0
-        n = int(row["_n"])
-        fits.append(_solve(tuple(row[g] for g in group_by), terms, n, m[:p, :p], m[:p, p], m[p, p]))
+                cov[i, j] = cov[j, i] = row[f"c_{i}_{j}"] or 0.0
+        mean = np.array([row[f"m_{i}"] or 0.0 for i in range(k)])
+        fits.append(_solve(tuple(row[g] for g in group_by), terms, int(row["_n"]), mean, cov,
+                           all_terms))
     return fits
 
 
-def _solve(group, terms, n, xtx, xty, yty) -> OlsFit:
+def _solve(group, terms, n, mean, cov, all_terms) -> OlsFit:
     p = len(terms)
-    keep = [0]
-    for j in range(1, p):
-        mean = xtx[0, j] / n if n else 0.0
-        var = xtx[j, j] / n - mean * mean if n else 0.0
-        if var > 1e-12 * max(1.0, abs(xtx[j, j] / max(n, 1))):
-            keep.append(j)
-    est = [None] * p
-    se = [None] * p
-    tv = [None] * p
-    pv = [None] * p
-    if n == 0:
-        return OlsFit(group, terms, 0, est, se, tv, pv, None, None, None, None, None)
-    a = xtx[np.ix_(keep, keep)]
-    b = xty[keep]
-    scale = np.sqrt(np.diag(a))
-    scale[scale == 0] = 1.0
-    if np.linalg.cond(a / np.outer(scale, scale)) > 1e12:
-        return OlsFit(group, terms, n, est, se, tv, pv, None, None, None, None, None)
-    try:
-        beta = np.linalg.solve(a, b)
-        inv = np.linalg.inv(a)
-    except np.linalg.LinAlgError:
-        return OlsFit(group, terms, n, est, se, tv, pv, None, None, None, None, None)
-    rss = max(float(yty - 2.0 * beta @ b + beta @ a @ beta), 0.0)
-    df_resid = n - len(keep)
-    ybar = xty[0] / n
-    tss = float(yty - n * ybar * ybar)
+    est, se, tv, pv = ([None] * p for _ in range(4))
+    none = OlsFit(group, terms, n, est, se, tv, pv, None, None, None, None, None)
+    keep = [j for j in range(p - 1) if cov[j, j] > 0.0]
+    if n == 0 or all_terms and len(keep) < p - 1:
+        return none
+    spread = np.sqrt(np.diag(cov)[keep])
+    alike = cov[np.ix_(keep, keep)] / np.outer(spread, spread)
+    if keep and np.linalg.matrix_rank(alike, hermitian=True) < len(keep):
+        return none
+    inverse = np.linalg.inv(alike) / np.outer(spread, spread) if keep else np.zeros((0, 0))
+    slopes, centre = inverse @ cov[keep, -1], mean[keep]
+    tss = n * float(cov[-1, -1])
+    rss = max(tss - n * float(slopes @ cov[keep, -1]), 0.0)
+    df_resid = n - len(keep) - 1
     sigma2 = rss / df_resid if df_resid > 0 else None
-    for pos, j in enumerate(keep):
-        est[j] = float(beta[pos])
-        if sigma2 is not None:
-            v = sigma2 * inv[pos, pos]
-            se[j] = math.sqrt(v) if v > 0 else None
-            if se[j]:
-                tv[j] = est[j] / se[j]
-                pv[j] = t_two_sided_p(tv[j], df_resid)
+    found = [(0, mean[-1] - slopes @ centre, (1.0 + centre @ inverse @ centre) / n)]
+    found += [(j + 1, slopes[i], inverse[i, i] / n) for i, j in enumerate(keep)]
+    for j, value, unit in found:
+        est[j] = float(value)
+        if sigma2:
+            se[j] = math.sqrt(sigma2 * unit)
+            tv[j] = est[j] / se[j]
+            pv[j] = t_two_sided_p(tv[j], df_resid)
     r2 = 1.0 - rss / tss if tss > 0 else None
     adj = (1.0 - (1.0 - r2) * (n - 1) / df_resid) if (r2 is not None and df_resid > 0) else None
-    q = len(keep) - 1
+    q = len(keep)
     f = ((tss - rss) / q) / (rss / df_resid) if (q > 0 and df_resid > 0 and rss > 0) else None
     return OlsFit(group, terms, n, est, se, tv, pv, df_resid if df_resid > 0 else None,
                   _finite(math.sqrt(sigma2)) if sigma2 is not None else None,

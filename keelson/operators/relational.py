@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.session import storage_root
+
 
 def present(df: DataFrame, cols, floating=()) -> DataFrame:
     """Rows where every column of ``cols`` is present; NaN in ``floating`` counts as missing."""
@@ -75,25 +77,23 @@ def append_total(detail: DataFrame, sums: list[str], fill: dict[str, Column]) ->
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
-                  partitions: int | None = None, at_most: int | None = None) -> DataFrame:
+                  partitions: int | None = None) -> DataFrame:
     """Number the rows of an ordered result from 1, without gathering it in one task.
 
-    Rows are range-partitioned on the order (a fixed partition count, so the partition ids are
-    stable) and sorted within each partition; a row's number is its place in its partition
-    plus the sizes of the partitions before it. The per-partition sizes form a table of at most
-    ``partitions`` rows, which is broadcast. Rows tied on every order key are numbered in an
-    arbitrary but consistent order. The result keeps the range partitioning, so
-    ``sortWithinPartitions(name)`` puts it in global order without another shuffle.
-
-    ``at_most`` is a proven bound on the row count (twelve months, say). Up to a few thousand
-    rows a single ordered window numbers them directly.
+    Rows are range-partitioned on the order, sorted within each partition, numbered there and written
+    once to the shared checkpoint folder. Sizes and rows are both read from that copy, so they always agree. A
+    row's number is its place in its partition plus the sizes of the partitions before it; those sizes
+    are at most ``partitions`` rows. The result keeps its partitions, so ``sortWithinPartitions(name)``
+    puts it in order. Rows tied on every order key are numbered in an arbitrary order.
     """
-    if at_most is not None and at_most <= 5000:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
     n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(storage_root(df.sparkSession))
+    tagged = tagged.checkpoint()
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
@@ -101,3 +101,8 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     return (tagged.join(F.broadcast(offsets), "_pid")
             .withColumn(name, (F.col("_off") + local + 1).cast("int"))
             .drop("_pid", "_mid", "_off"))
+
+
+def with_short_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Number the rows of a result that cannot be long, such as one row a month, by one window."""
+    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))

@@ -59,7 +59,7 @@ def roas(panel: DataFrame, cutoff: str = CUTOFF, level: float = 0.99) -> DataFra
     ``level``. The cost coefficient is sales dollars per ad dollar.
     """
     means = pre_post_means(panel, cutoff)
-    fits = fit_ols(means, "sales_test", ["sales_pre", "cost_test"])
+    fits = fit_ols(means, "sales_test", ["sales_pre", "cost_test"], all_terms=True)
     terms = ["intercept", "sales_pre", "cost_test"]
     if not fits:
         out = [(t, None, None, None, None, None, None, 0, None, None, None, None) for t in terms]

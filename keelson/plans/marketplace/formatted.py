@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions import money_label, pad, percent_label
-from keelson.operators.relational import with_position
+from keelson.operators.relational import with_position, with_short_position
 from keelson.plans.marketplace import reports
 
 
 def booking_conversion_formatted(jobs: DataFrame) -> DataFrame:
     """Month in 9, counts in 4 and 8, rates as 'x.xx %' in 8 and 12 characters, numbered by month."""
-    r = with_position(reports.booking_conversion(jobs), [F.col("month_num")], at_most=12)
+    r = with_short_position(reports.booking_conversion(jobs), [F.col("month_num")])
     return (r.select("position",
                      pad(F.col("month"), 9).alias("month"),
                      pad(F.col("posted"), 4).alias("posted"),
@@ -76,7 +76,8 @@ def top_bid_formatted(bids: DataFrame) -> DataFrame:
 
 def bid_histogram_formatted(bids: DataFrame) -> DataFrame:
     """Histogram bins as '  3 bid(s)' and counts in 5 characters, numbered by bid count."""
-    r = with_position(reports.bid_histogram(bids), [F.col("bid_count")])
+    # N bids make at most sqrt(2 N) different counts.
+    r = with_short_position(reports.bid_histogram(bids), [F.col("bid_count")])
     return (r.select("position", pad(F.col("bid_count"), 3, " bid(s)").alias("bid_bin"),
                      pad(F.col("num_jobs"), 5).alias("num_jobs"))
             .sortWithinPartitions("position"))

@@ -292,25 +292,14 @@ def bid_histogram(bids: DataFrame) -> DataFrame:
 
 # Approximate --------------------------------------------------------------------------------
 
-def monthly_bookers_approx(jobs: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def monthly_bookers_approx(jobs: DataFrame, log_size: int = 14) -> DataFrame:
     """Bookings and distinct booking customers per calendar month, for very large tables.
 
-    Distinct users come from a HyperLogLog++ sketch (``rsd`` relative standard deviation), one
-    pass with bounded per-task state. Months whose estimate is under ``exact_below`` are
-    recounted exactly in a second pass that reads only those months, so small counts are exact.
-    The per-month result (at most twelve rows) is gathered once and returned as a table.
+    Distinct users come from a theta sketch in one pass with bounded state. Months with fewer than
+    about ``2 ** log_size`` customers are counted exactly, larger ones within about one percent.
     """
-    booked = (jobs.where(F.col("booked_date").isNotNull() & F.col("user_id").isNotNull())
-              .select(F.month("booked_date").cast("int").alias("month_num"), "user_id"))
-    approx = booked.groupBy("month_num").agg(
-        _count().alias("num_bookings"),
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("estimate")).collect()
-    small = [r.month_num for r in approx if r.estimate < exact_below]
-    exact = {}
-    if small:
-        exact = {r.month_num: r.exact for r in
-                 booked.where(F.col("month_num").isin(small)).groupBy("month_num")
-                 .agg(F.count_distinct("user_id").cast("long").alias("exact")).collect()}
-    rows = sorted((r.month_num, r.num_bookings, exact.get(r.month_num, r.estimate)) for r in approx)
-    return jobs.sparkSession.createDataFrame(
-        rows, "month_num int, num_bookings bigint, distinct_bookers bigint")
+    booked = jobs.where(F.col("booked_date").isNotNull() & F.col("user_id").isNotNull())
+    users = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", log_size))
+    return (booked.groupBy(F.month("booked_date").cast("int").alias("month_num"))
+            .agg(_count().alias("num_bookings"), users.cast("long").alias("distinct_bookers"))
+            .orderBy("month_num"))

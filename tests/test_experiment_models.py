@@ -143,3 +143,13 @@ def test_collinear_design_gives_null_statistics(spark):
                                "y double, a double, b double")
     fit = fit_ols(df, "y", ["a", "b"])[0]
     assert fit.estimate == [None, None, None] and fit.r_squared is None
+
+
+def test_fit_keeps_precision_beside_a_large_offset(spark):
+    from keelson.operators.linear import fit_ols
+    df = spark.createDataFrame([(1e7 + i, 5.0 + 3.0 * i + (-1) ** i) for i in range(10)], "x double, y double")
+    fit = fit_ols(df, "y", ["x"])[0]
+    assert abs(fit.estimate[1] - 2.9393939394) < 1e-6
+    constant = df.selectExpr("x", "1.5 as c", "y")
+    assert fit_ols(constant, "y", ["x", "c"])[0].estimate[2] is None
+    assert fit_ols(constant, "y", ["x", "c"], all_terms=True)[0].estimate == [None] * 3

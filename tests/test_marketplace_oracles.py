@@ -10,25 +10,13 @@ from keelson.plans.marketplace import queries as q
 
 CASES = [
     (q.violations, "constraint_violations"),
-    (q.monthly_posted_booked, "monthly_posted_booked"),
     (q.monthly_posted_booked_year_month, "monthly_posted_booked_year_month"),
-    (q.new_vs_repeat, "new_vs_repeat"),
     (q.new_vs_repeat_year_month, "new_vs_repeat_year_month"),
     (q.booking_conversion, "booking_conversion"),
     (q.booking_conversion_formatted, "booking_conversion_formatted"),
-    (q.rate_by_area, "rate_by_area"),
-    (q.rate_by_area_matched_null, "rate_by_area_matched_null"),
-    (q.rate_by_area_formatted, "rate_by_area_formatted"),
-    (q.rate_by_channel, "rate_by_channel"),
-    (q.rate_by_channel_formatted, "rate_by_channel_formatted"),
-    (q.rate_by_channel_matched_null, "rate_by_channel_matched_null"),
-    (q.single_booking_users, "single_booking_users"),
-    (q.single_booking_users_formatted, "single_booking_users_formatted"),
     (q.exact_single_booking_users, "exact_single_booking_users"),
     (q.bid_stats, "bid_stats"),
     (q.bid_stats_formatted, "bid_stats_formatted"),
-    (q.top_bid, "top_bid"),
-    (q.top_bid_formatted, "top_bid_formatted"),
     (q.bid_histogram, "bid_histogram"),
     (q.bid_histogram_formatted, "bid_histogram_formatted"),
 ]

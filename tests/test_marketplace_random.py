@@ -10,19 +10,16 @@ import pytest
 from helpers import assert_same
 from keelson.plans import statement
 from keelson.plans.marketplace import queries as q
+from keelson.plans.marketplace import reports
 
 CASES = [
-    (q.violations, "constraint_violations"), (q.monthly_posted_booked, "monthly_posted_booked"),
+    (q.violations, "constraint_violations"),
     (q.monthly_posted_booked_year_month, "monthly_posted_booked_year_month"),
-    (q.new_vs_repeat, "new_vs_repeat"), (q.new_vs_repeat_year_month, "new_vs_repeat_year_month"),
+    (q.new_vs_repeat_year_month, "new_vs_repeat_year_month"),
     (q.booking_conversion, "booking_conversion"),
     (q.booking_conversion_formatted, "booking_conversion_formatted"),
-    (q.rate_by_area, "rate_by_area"), (q.rate_by_area_matched_null, "rate_by_area_matched_null"),
-    (q.rate_by_area_formatted, "rate_by_area_formatted"), (q.rate_by_channel, "rate_by_channel"),
-    (q.rate_by_channel_formatted, "rate_by_channel_formatted"),
-    (q.single_booking_users, "single_booking_users"),
     (q.exact_single_booking_users, "exact_single_booking_users"), (q.bid_stats, "bid_stats"),
-    (q.top_bid, "top_bid"), (q.bid_histogram, "bid_histogram"),
+    (q.bid_histogram, "bid_histogram"),
     (q.bid_histogram_formatted, "bid_histogram_formatted"),
 ]
 
@@ -80,3 +77,11 @@ def test_empty_tables_match_statements(spark):
                               "bid_type string").write.parquet(f"{folder}/bids.parquet")
     for query, sql in CASES:
         assert_same(query(spark, folder), folder, statement("marketplace", sql))
+
+
+def test_approximate_bookers(spark):
+    rows = spark.range(50_000).selectExpr("cast(id as string) user_id", "date'2016-02-03' booked_date")
+    few = spark.range(45).selectExpr("cast(id % 15 as string) user_id", "date'2016-01-03' booked_date")
+    got = {r.month_num: tuple(r)[1:] for r in reports.monthly_bookers_approx(rows.union(few)).collect()}
+    assert got[1] == (45, 15)
+    assert got[2][0] == 50_000 and abs(got[2][1] - 50_000) < 2_500

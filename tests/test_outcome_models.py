@@ -196,3 +196,25 @@ def test_scoring_csv_with_crlf_and_doubled_quotes(spark, scratch, folder):
         df, m.fit_l2(train, m.INTERACTION_FEATURES), m.fit_logit(train, m.INTERACTION_FEATURES))
         .collect()}
     assert scored[900].probability_logit == 0.5 and scored[900].class_logit == 0
+
+
+def test_rare_positive_separated_and_dependent_terms(spark):
+    import numpy as np
+    from keelson.operators.logistic import _Patterns, _newton
+
+    def fit(x, n, s):
+        x = np.array(x, float)
+        k = x.shape[1]
+        return _newton(_Patterns(x, np.array(n, float), np.array(s, float)), [str(i) for i in range(k)],
+                       list(range(k)), k, int(sum(n)), int(sum(s)), np.zeros(k), 60, 1e-10)
+
+    rare = fit([[1]], [10**9], [1])
+    assert rare.converged and abs(rare.coefficients[0] + np.log(10**9 - 1)) < 1e-6
+    separated = fit([[1, 0], [0, 1]], [50, 40], [50, 10])
+    assert separated.coefficients[0] is None and not separated.converged
+    assert abs(separated.coefficients[1] - np.log(10 / 30)) < 1e-8
+    twins = fit([[1, 1, 0], [0, 0, 1], [1, 1, 1]], [50, 40, 30], [20, 10, 9])
+    single = fit([[1, 0], [0, 1], [1, 1]], [50, 40, 30], [20, 10, 9])
+    assert twins.coefficients[:2] == [None, None]
+    assert abs(twins.coefficients[2] - single.coefficients[1]) < 1e-8
+    assert abs(twins.std_errors[2] - single.std_errors[1]) < 1e-8

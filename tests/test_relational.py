@@ -109,11 +109,18 @@ def test_positions_are_in_order_without_a_global_sort(spark):
 
 def test_bounded_numbering_matches_distributed(spark):
     df = spark.createDataFrame([(m, 13 - m) for m in range(1, 13)], "m int, v int")
-    a = {r.m: r.position for r in relational.with_position(df, [F.col("v")], at_most=12).collect()}
+    a = {r.m: r.position for r in relational.with_short_position(df, [F.col("v")]).collect()}
     b = {r.m: r.position for r in relational.with_position(df, [F.col("v")]).collect()}
     assert a == b == {m: 13 - m for m in range(1, 13)}
 
 
+def test_numbering_has_no_gaps_with_a_column_outside_the_order(spark):
+    df = spark.range(600_000).select(F.xxhash64("id").alias("k"), F.rand(3).alias("other"))
+    r = relational.with_position(df, [F.col("k")], partitions=8).agg(
+        F.count_distinct("position").alias("n"), F.min("position"), F.max("position")).first()
+    assert tuple(r) == (600_000, 1, 600_000)
+
+
 def test_design_vector_for_mllib(spark):
     from keelson.operators.features import design_vector
     df = spark.createDataFrame([(1, 0, 1.0), (0, 1, None), (1, 1, 2.0)], "y int, a int, b double")
