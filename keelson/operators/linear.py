@@ -87,6 +87,19 @@ def fit_ols(df: DataFrame, y: str, xs: list[str], group_by: list[str] | None = N
     return fits
 
 
+def fit_ols_cells(terms: list[str], cells: list[tuple], group: tuple = ()) -> OlsFit:
+    """Least squares on indicators from the rows, mean and variance of ``y`` per indicator row.
+
+    ``cells`` has ``(rows, x, mean, population variance)`` entries, which hold all that the fit needs.
+    """
+    n = np.array([c[0] for c in cells], dtype=float)
+    values = np.array([[*c[1], c[2]] for c in cells], dtype=float)
+    mean = n @ values / n.sum()
+    cov = (values - mean).T @ ((values - mean) * (n / n.sum())[:, None])
+    cov[-1, -1] += n @ np.array([c[3] for c in cells], dtype=float) / n.sum()
+    return _solve(group, terms, int(n.sum()), mean, cov, False)
+
+
 def _solve(group, terms, n, mean, cov, all_terms) -> OlsFit:
     p = len(terms)
     est, se, tv, pv = ([None] * p for _ in range(4))

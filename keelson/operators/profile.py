@@ -1,11 +1,7 @@
 """Column profiles, exact and approximate quantiles, value counts and count tables.
 
-Exact quantiles never gather a column in one task. Each wanted order statistic is found by
-narrowing a value range: an approximate quantile sketch proposes grid points inside the range,
-one exact counting pass places the wanted rank between two grid points (or on one), and the
-range shrinks about a hundredfold per round. Once a range holds at most ``collect_limit``
-values (2,000 by default) they are collected and sorted.
-Each round is a couple of distributed aggregates; only grid points and counts reach the driver.
+Exact quantiles never gather a column in one task: each distinct value is counted once, and the wanted
+ranks are found from running counts over ranges of values.
 """
 
 from __future__ import annotations
@@ -13,10 +9,12 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keelson.session import saved
+
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
             T.DecimalType)
 _FLOATING = (T.FloatType, T.DoubleType)
@@ -65,78 +63,32 @@ def _moments(values: DataFrame) -> DataFrame:
         F.max("value").alias("max"))
 
 
-def exact_order_statistics(values: DataFrame, wanted: dict[str, set[int]],
-                           sizes: dict[str, int], collect_limit: int = 2000,
-                           grid: int = 100) -> dict:
+def exact_order_statistics(values: DataFrame, wanted: dict[str, set[int]]) -> dict:
     """The ``k``-th smallest value (0-based) per ``(column_name, k)`` of ``wanted``.
 
-    ``sizes`` gives the number of values per column. Each open target keeps an open value
-    range known to hold it (``None`` for an unbounded end, so infinite values are counted), the
-    count of values at or below the range, and the count inside.
+    Values are counted once, in order of column and value over many tasks. The sizes of these value ranges tell
+    which of them hold the wanted ranks, and running counts are made in those alone.
     """
     spark = values.sparkSession
-    state = {(c, k): [None, None, 0, sizes[c]] for c, ks in wanted.items() for k in ks}
-    found: dict = {}
-    schema = "rid int, column_name string, lo double, hi double"
-    while len(found) < len(state):
-        open_t = [t for t in state if t not in found]
-        ranges = sorted({(t[0], state[t][0], state[t][1]) for t in open_t},
-                        key=lambda r: (r[0], -math.inf if r[1] is None else r[1],
-                                       math.inf if r[2] is None else r[2]))
-        rid = {r: i for i, r in enumerate(ranges)}
-        of = {t: rid[(t[0], state[t][0], state[t][1])] for t in open_t}
-        bounds = spark.createDataFrame([(i, c, lo, hi) for (c, lo, hi), i in rid.items()], schema)
-        above = F.col("lo").isNull() | (F.col("value") > F.col("lo"))
-        below = F.col("hi").isNull() | (F.col("value") < F.col("hi"))
-        inside = values.join(F.broadcast(bounds), "column_name").where(above & below)
-        small = [t for t in open_t if state[t][3] <= collect_limit]
-        if small:
-            got: dict = {}
-            small_ids = sorted({of[t] for t in small})
-            for r in inside.where(F.col("rid").isin(small_ids)).select("rid", "value").collect():
-                got.setdefault(r.rid, []).append(r.value)
-            sorted_vals = {i: sorted(v) for i, v in got.items()}
-            for t in small:
-                vals = sorted_vals.get(of[t], [])
-                r = t[1] - state[t][2]
-                found[t] = vals[r] if 0 <= r < len(vals) else None
-        large = [t for t in open_t if t not in found]
-        if not large:
-            break
-        large_ids = sorted({of[t] for t in large})
-        probs = [i / grid for i in range(1, grid)]
-        focus = inside.where(F.col("rid").isin(large_ids))
-        sketch = {r.rid: sorted(set(r.g)) for r in focus.groupBy("rid").agg(
-            F.percentile_approx("value", probs, 10 * grid).alias("g")).collect()}
-        grids = spark.createDataFrame([(i, sketch.get(i, [])) for i in large_ids],
-                                      "rid int, grid array<double>")
-        placed = focus.select("rid", "value").join(F.broadcast(grids), "rid").select(
-            "rid",
-            F.size(F.filter("grid", lambda g: g < F.col("value"))).alias("below"),
-            F.exists("grid", lambda g: g == F.col("value")).alias("on"))
-        cells: dict = {}
-        for r in placed.groupBy("rid", "below", "on").count().collect():
-            cells[(r.rid, r.below, r.on)] = r["count"]
-        for t in large:
-            i = of[t]
-            r = t[1] - state[t][2]
-            lo_val, lo_cnt = state[t][0], 0
-            hi_val, hi_cnt = state[t][1], state[t][3]
-            strictly_below = 0
-            for j, gp in enumerate(sketch.get(i, [])):
-                lt = strictly_below + cells.get((i, j, False), 0)
-                le = lt + cells.get((i, j, True), 0)
-                if lt <= r < le:
-                    found[t] = gp
-                    break
-                if r < lt:
-                    hi_val, hi_cnt = gp, lt
-                    break
-                lo_val, lo_cnt = gp, le
-                strictly_below = le
-            if t not in found:
-                state[t] = [lo_val, hi_val, state[t][2] + lo_cnt, hi_cnt - lo_cnt]
-    return found
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = saved(values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+                   .repartitionByRange(n, "column_name", "value")
+                   .withColumn("range", F.spark_partition_id()))
+    before = Window.partitionBy("column_name").orderBy("range")
+    ranks = spark.createDataFrame([(c, sorted(ks)) for c, ks in wanted.items()],
+                                  "column_name string, ranks array<bigint>")
+
+    def within(end: str, size: str):
+        return F.filter("ranks", lambda r: (r < F.col(end)) & (r >= F.col(end) - F.col(size)))
+
+    ranges = (counts.groupBy("column_name", "range").agg(F.sum("n").alias("size"))
+              .withColumn("end", F.sum("size").over(before)).join(F.broadcast(ranks), "column_name")
+              .withColumn("ranks", within("end", "size")).where(F.size("ranks") > 0))
+    inside = Window.partitionBy("column_name", "range").orderBy("value")
+    found = (counts.join(F.broadcast(ranges), ["column_name", "range"])
+             .withColumn("upto", F.col("end") - F.col("size") + F.sum("n").over(inside))
+             .select("column_name", "value", F.explode(within("upto", "n")).alias("rank")))
+    return {(r.column_name, r["rank"]): r.value for r in found.collect()}
 
 
 def _interpolated(stats: dict, column: str, n: int, p: float):
@@ -162,8 +114,7 @@ def describe(df: DataFrame, cols: list[str] | None = None,
         n = moments[c]["count"] if c in moments else 0
         if n:
             wanted[c] = {f(((n - 1) * p)) for p in probs for f in (math.floor, math.ceil)}
-    sizes = {c: moments[c]["count"] for c in wanted}
-    stats = exact_order_statistics(values, wanted, sizes)
+    stats = exact_order_statistics(values, wanted) if wanted else {}
     rows = []
     for c in cols:
         m = moments.get(c)

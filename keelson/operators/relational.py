@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.session import storage_root
+from keelson.session import saved
 
 
 def present(df: DataFrame, cols, floating=()) -> DataFrame:
@@ -46,6 +46,22 @@ def merge_all(dfs: list[DataFrame], on: list[list[str]] | list[str]) -> DataFram
     return out
 
 
+def merge_natural(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Full outer merge on all columns that two tables share; a NULL key matches a NULL key.
+
+    The shared columns come first, then those of ``left`` and of ``right``, NULL where a row has no match.
+    """
+    keys = [c for c in left.columns if c in right.columns]
+    if not keys:
+        raise ValueError(f"no common column in {left.columns} and {right.columns}")
+    l, r = left.alias("l"), right.alias("r")
+    same = reduce(lambda a, b: a & b, [F.col(f"l.`{k}`").eqNullSafe(F.col(f"r.`{k}`")) for k in keys])
+    return l.join(r, same, "full").select(
+        *[F.coalesce(F.col(f"l.`{k}`"), F.col(f"r.`{k}`")).alias(k) for k in keys],
+        *[F.col(f"l.`{c}`") for c in left.columns if c not in keys],
+        *[F.col(f"r.`{c}`") for c in right.columns if c not in keys])
+
+
 def attach(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """Place the columns of ``other`` beside ``df`` by the row key ``key``, never by position."""
     return df.join(other, key, "left")
@@ -90,10 +106,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(storage_root(df.sparkSession))
-    tagged = tagged.checkpoint()
+    tagged = saved(tagged)
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

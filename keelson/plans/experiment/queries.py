@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.plans.experiment import checks, models
-from keelson.plans.experiment.panel import date_rejects, panel, read_inputs
+from keelson.plans.experiment.panel import build_panel, date_rejects, panel, read_inputs
 from keelson.plans.experiment.study import run_study
 from keelson.session import storage_root
+from keelson.sources import replace_table
 
 
 def geo_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """The city-day panel of spend, arm and sales."""
-    return panel(spark, folder)
+    """The city-day panel; rows with unparseable dates are counted in the table ``geo_date_rejects``."""
+    inputs = read_inputs(spark, folder)
+    replace_table(date_rejects(inputs), "geo_date_rejects", storage_root(spark))
+    return build_panel(inputs)
 
 
 def rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,6 +78,16 @@ def roas(spark: SparkSession, folder: str) -> DataFrame:
     return models.roas(panel(spark, folder))
 
 
+def placebo_roas(spark: SparkSession, folder: str) -> DataFrame:
+    """The ROAS fit moved before the test, where it should find nothing."""
+    return models.placebo_roas(panel(spark, folder))
+
+
+def incremental_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales added by the ads over their cost, with a 99% interval."""
+    return models.incremental_sales(panel(spark, folder))
+
+
 def significant_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Terms of the month, weekday and ROAS fits significant at 5% and 1%."""
     return models.experiment_significance(panel(spark, folder))

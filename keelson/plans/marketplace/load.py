@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keelson.operators.constraints import accept_unique, require_clean, violations
 from keelson.session import run_together
@@ -80,7 +82,7 @@ def load_marketplace(spark: SparkSession, folder: str, root: str,
                      strict: bool = False) -> MarketplaceTables:
     """Load jobs, bids and categories, quarantine violators and replace the stored tables.
 
-    Each table is written to a fresh folder under ``root`` and the session views ``jobs``,
+    Each table is written to a fresh folder under ``root`` and the catalog names ``jobs``,
     ``bids``, ``categories`` and ``quarantine`` are pointed at the new files, so a rerun on the
     same input gives the same tables. Bids have no key: every row is accepted. With
     ``strict=True`` the constraint gate runs first and any violation fails the load before
@@ -95,3 +97,17 @@ def load_marketplace(spark: SparkSession, folder: str, root: str,
     stored = run_together({name: (lambda df=df, name=name: replace_table(df, name, root))
                            for name, df in frames.items()})
     return MarketplaceTables(**stored)
+
+
+def stored_columns(spark: SparkSession, names=("jobs", "bids", "categories")) -> DataFrame:
+    """Columns of the stored tables, found by name alone: position, type, rows and values that are not NULL."""
+    def listed(name: str) -> DataFrame:
+        table = spark.table(f"{spark.catalog.currentDatabase()}.{name}")
+        counts = table.agg(F.count(F.lit(1)).alias("num_rows"),
+                           *[F.count(c).alias(f"c{i}") for i, c in enumerate(table.columns)])
+        entries = [F.struct(F.lit(name).alias("table_name"), F.lit(i + 1).alias("position"),
+                            F.lit(field.name).alias("column_name"),
+                            F.lit(field.dataType.simpleString()).alias("data_type"), "num_rows",
+                            F.col(f"c{i}").alias("non_null")) for i, field in enumerate(table.schema)]
+        return counts.select(F.inline(F.array(*entries)))
+    return reduce(DataFrame.unionByName, [listed(name) for name in names])

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelson.plans.marketplace import formatted, reports
+from keelson.plans.marketplace import customers, formatted, reports
 from keelson.plans.marketplace.export import export_reports
 from keelson.plans.marketplace.load import (
     accepted_categories,
@@ -19,6 +19,7 @@ from keelson.plans.marketplace.load import (
     raw_bids,
     raw_categories,
     raw_jobs,
+    stored_columns,
 )
 from keelson.session import storage_root
 
@@ -155,3 +156,35 @@ def monthly_bookers_approx(spark: SparkSession, folder: str) -> DataFrame:
 def report_export(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole reporting job, writing under the session's shared storage folder."""
     return export_reports(spark, folder, storage_root(spark))
+
+
+def table_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the tables, then list their columns as a session that loaded nothing itself finds them."""
+    load_marketplace(spark, folder, storage_root(spark))
+    return stored_columns(spark)
+
+
+def channel_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Users per channel from sign-up to repeat booking."""
+    return customers.channel_funnel(accepted_categories(spark, folder), accepted_jobs(spark, folder),
+                                    raw_bids(spark, folder))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cohorts of first-time bookers and how many book in each later month."""
+    return customers.customer_retention(accepted_jobs(spark, folder))
+
+
+def provider_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Each provider's bids, bookings of the jobs bid on, and place among rival prices."""
+    return customers.provider_scorecard(raw_bids(spark, folder), accepted_jobs(spark, folder))
+
+
+def time_to_booking(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of jobs booked within any number of days, per area."""
+    return customers.time_to_booking(accepted_jobs(spark, folder))
+
+
+def area_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Users, posted and booked jobs per area and calendar month."""
+    return customers.area_activity(accepted_jobs(spark, folder))

@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelson.plans.outcome import models as m
 from keelson.plans.outcome import passengers as p
-from keelson.session import storage_root
+from keelson.plans.outcome.validation import cross_validate
+from keelson.session import run_together, storage_root
 from keelson.sources import replace_table
 
 
 def load(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled passengers as loaded (NaN as NULL).
 
-    The id and label checks are published as the session view ``passenger_checks`` and the
+    The id and label checks are run and stored as the table ``passenger_checks``, and the
     unlabelled passengers, kept for scoring, as ``passenger_test``.
     """
     train, test = p.load_train(spark, folder), p.load_test(spark, folder)
-    p.passenger_checks(train, test).createOrReplaceTempView("passenger_checks")
-    test.createOrReplaceTempView("passenger_test")
+    root = storage_root(spark)
+    run_together({
+        "checks": lambda: replace_table(p.passenger_checks(train, test), "passenger_checks", root),
+        "test": lambda: replace_table(test, "passenger_test", root)})
     return train
 
 
@@ -131,6 +134,13 @@ def model_accuracy(spark: SparkSession, folder: str) -> DataFrame:
             .unionByName(m.accuracy_row(inter, inter_fit, m.INTERACTION_FEATURES, "interaction")))
 
 
+def cross_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten-fold cross-validation of both L2 classifiers."""
+    full = m.full_features(p.load_train(spark, folder))
+    return (cross_validate(full, m.FULL_FEATURES, "full").unionByName(
+        cross_validate(_interaction_train(spark, folder), m.INTERACTION_FEATURES, "interaction")))
+
+
 def _scored(spark: SparkSession, folder: str) -> DataFrame:
     train = _interaction_train(spark, folder)
     l2 = m.fit_l2(train, m.INTERACTION_FEATURES)

@@ -4,31 +4,39 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def storage_root(spark: SparkSession) -> str:
     """Shared folder for tables this library writes.
 
-    The cluster names it in ``spark.checkpoint.dir``; without that setting the session's
-    warehouse folder is used, which is where ``saveAsTable`` would put managed tables.
+    The cluster names it in ``spark.checkpoint.dir``. Without that setting nothing is written, since
+    a folder of one machine would be missing on the others.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     return root.rstrip("/")
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read from there, whoever reads it."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(storage_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def fresh_folder(root: str, label: str) -> str:
     """A new, unused folder path under ``root`` for one run of a job."""
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def table_path(folder: str, name: str) -> str:
-    """Path of the parquet file of table ``name`` in an input folder."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+def table_path(folder: str, name: str, kind: str = "parquet") -> str:
+    """Path of the file of table ``name`` in an input folder."""
+    return f"{folder.rstrip('/')}/{name}.{kind}"
 
 
 def run_together(tasks: dict, workers: int = 4) -> dict:

@@ -2,6 +2,8 @@
 
 from keelson.sources.tables import (
     conform,
+    export_csv,
+    infer_types,
     read_csv,
     read_table,
     replace_table,
@@ -9,4 +11,4 @@ from keelson.sources.tables import (
     write_csv,
 )
 
-__all__ = ["conform", "read_csv", "read_table", "replace_table", "snake_case", "write_csv"]
+__all__ = ["conform", "export_csv", "infer_types", "read_csv", "read_table", "replace_table", "snake_case", "write_csv"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +13,11 @@ from keelson.session import fresh_folder, table_path
 from keelson.sources import schemas
 
 _DOTTED = re.compile(r"[.\s]+")
+#: Whole numbers, and numbers that only a floating column can hold.
+_WHOLE = r"^[+-]?[0-9]+$"
+_FRACTION = r"^([+-]?([0-9]+\.[0-9]*|\.[0-9]+|[0-9]+(?=[eE]))([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$"
+#: What an absent CSV field reads as; a control character, so that no text equals it.
+_ABSENT = "\u0001"
 
 
 def snake_case(name: str) -> str:
@@ -36,26 +42,63 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def read_table(spark: SparkSession, folder: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
-    """Read table ``name`` (``<folder>/<name>.parquet``) under its declared schema."""
+    """Read table ``name`` of an input folder under its declared schema.
+
+    The table is ``<folder>/<name>.parquet`` or, where that is absent, the headed CSV export
+    ``<folder>/<name>.csv`` (a file or a folder of files), whose quoted text may hold line breaks.
+    """
     schema = schema or schemas.BY_NAME.get(name)
-    df = spark.read.parquet(table_path(folder, name))
+    try:
+        df = spark.read.parquet(table_path(folder, name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return read_csv(spark, table_path(folder, name, "csv"), schema, multi_line=True)
     return conform(df, schema) if schema is not None else df
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             multi_line: bool = False) -> DataFrame:
     """Read a headed CSV file or folder.
 
-    With a schema, values are parsed into it and a malformed record fails the read; an empty
-    field is NULL. Without one, types are inferred (one extra pass over the data). Doubled
-    quotes inside quoted fields are unescaped.
+    With a schema, values are parsed into it and a malformed record fails the read. Without one,
+    the types follow from all values (``infer_types``). An empty field is NULL, a quoted empty one is
+    empty text. Doubled quotes inside quoted fields are unescaped. Large files are split among
+    tasks; ``multi_line`` reads quoted line breaks, at the price of one task for each file.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    reader = (spark.read.option("header", True).option("escape", '"').option("nullValue", _ABSENT)
+              .option("multiLine", multi_line))
     if schema is not None:
-        df = reader.schema(schema).option("mode", "FAILFAST").csv(path)
-    else:
-        df = reader.option("inferSchema", True).csv(path)
-        df = df.toDF(*[snake_case(c) for c in df.columns])
-    return df
+        return reader.schema(schema).option("mode", "FAILFAST").csv(path)
+    df = reader.csv(path)
+    return infer_types(df.toDF(*[snake_case(c) for c in df.columns]))
+
+
+def infer_types(df: DataFrame) -> DataFrame:
+    """Cast text columns to the narrowest type that keeps every value, found in one pass.
+
+    Whole numbers throughout give ``bigint``; numbers of which any has a decimal point or an exponent, or is
+    NaN or infinite, give ``double``; all else stays text, dates and whole numbers beyond 64 bits included.
+    Missing values have no say, and a column without values stays text.
+    """
+    checks = []
+    for i, c in enumerate(df.columns):
+        value = F.col(f"`{c}`")
+        whole = value.rlike(_WHOLE) & value.try_cast("bigint").isNotNull()
+        checks += [F.count(value).alias(f"n{i}"), F.count_if(whole).alias(f"whole{i}"),
+                   F.count_if(whole | value.rlike(_FRACTION)).alias(f"number{i}")]
+    seen = df.agg(*checks).first()
+    types = ["string" if not seen[f"n{i}"] or seen[f"number{i}"] < seen[f"n{i}"]
+             else "bigint" if seen[f"whole{i}"] == seen[f"n{i}"] else "double"
+             for i in range(len(df.columns))]
+    return df.select(*[F.col(f"`{c}`").cast(t).alias(c) for c, t in zip(df.columns, types)])
+
+
+def export_csv(df: DataFrame, path: str) -> str:
+    """Write ``df`` as headed CSV that ``read_csv`` reads back without loss, empty text and NULL apart."""
+    (df.write.mode("errorifexists").option("header", True).option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return path
 
 
 def write_csv(df: DataFrame, path: str, order_by=None, single_file: bool = False) -> str:
@@ -78,13 +121,17 @@ def write_csv(df: DataFrame, path: str, order_by=None, single_file: bool = False
 
 
 def replace_table(df: DataFrame, name: str, root: str) -> DataFrame:
-    """Store ``df`` as a fresh parquet table under ``root`` and point the view ``name`` at it.
+    """Store ``df`` as a fresh parquet table under ``root`` and name it ``name`` in the catalog.
 
-    Each call writes a new folder, so a rerun never reads files that it is overwriting, and
-    the session view ``name`` always refers to the latest load. Returns the stored table.
+    Each call writes a new folder, so a rerun never reads files that it is overwriting, and the name
+    always refers to the latest load, in later sessions too where the catalog is a lasting one. Files of
+    earlier loads stay. A table of that name whose files belong to the catalog is left alone, with an error,
+    since replacing it would delete them. Returns the stored table.
     """
+    spark = df.sparkSession
+    target = f"{spark.catalog.currentDatabase()}.{name}"
+    if spark.catalog.tableExists(target) and spark.catalog.getTable(target).tableType == "MANAGED":
+        raise ValueError(f"{target} is a managed table; drop or rename it first")
     path = fresh_folder(root, name)
-    df.write.mode("errorifexists").parquet(path)
-    stored = df.sparkSession.read.parquet(path)
-    stored.createOrReplaceTempView(name)
-    return stored
+    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(target)
+    return spark.read.parquet(path)

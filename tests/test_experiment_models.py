@@ -153,3 +153,33 @@ def test_fit_keeps_precision_beside_a_large_offset(spark):
     constant = df.selectExpr("x", "1.5 as c", "y")
     assert fit_ols(constant, "y", ["x", "c"])[0].estimate[2] is None
     assert fit_ols(constant, "y", ["x", "c"], all_terms=True)[0].estimate == [None] * 3
+
+
+def test_placebo_fit_against_numpy(spark, data_root):
+    import os
+
+    import numpy as np
+    from keelson.plans.experiment import queries as q
+    folder = os.path.join(data_root, "sf0.01")
+    got = {(r["sample"], r.term): r for r in q.placebo_roas(spark, folder).collect()}
+    assert len(got) == 9
+    rows = q.geo_panel(spark, folder).dropna(subset=["date", "sales", "cost_clicks"]).toPandas()
+    rows["date"] = rows["date"].astype(str)
+    for sample, part in (("all", rows), ("test", rows[rows.gma_group == 1])):
+        early = part[part.date <= "2014-01-30"].groupby("gma").sales.mean()
+        late = part[(part.date > "2014-01-30") & (part.date < "2014-03-02")].groupby("gma").sales.mean()
+        cost = part[part.date >= "2014-03-02"].groupby("gma").cost_clicks.mean()
+        both = early.to_frame("x").join(late.rename("y"), how="inner").join(cost.rename("c"), how="inner")
+        x = np.column_stack([np.ones(len(both)), both.x, both.c])
+        beta = np.linalg.lstsq(x, both.y, rcond=None)[0]
+        fitted = [got[sample, t] for t in ("intercept", "sales_before", "cost_placebo")]
+        assert np.allclose([r.estimate for r in fitted], beta, rtol=1e-6, atol=1e-6)
+        assert fitted[0].n_cities == len(both)
+
+
+def test_terms_on_either_side_of_both_levels(spark):
+    from keelson.plans.experiment.models import significant_terms
+    values = [("m", "a", 0.05), ("m", "b", 0.0501), ("m", "c", 0.01), ("m", "d", 0.0101), ("m", "e", None)]
+    got = significant_terms(spark.createDataFrame(values, "model string, term string, p_value double")).collect()
+    assert [(r.keep_05, r.keep_01) for r in got] == [
+        (True, False), (False, False), (True, True), (True, False), (None, None)]

@@ -19,6 +19,11 @@ CASES = [
     (q.bid_stats_formatted, "bid_stats_formatted"),
     (q.bid_histogram, "bid_histogram"),
     (q.bid_histogram_formatted, "bid_histogram_formatted"),
+    (q.channel_funnel, "channel_funnel"),
+    (q.customer_retention, "customer_retention"),
+    (q.provider_scorecard, "provider_scorecard"),
+    (q.time_to_booking, "time_to_booking"),
+    (q.area_activity, "area_activity"),
 ]
 
 

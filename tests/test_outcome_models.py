@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from helpers import duck
-from keelson.operators.logistic import fit_logistic
+from keelson.operators.logistic import fit_logistic, fit_logistic_counts
 from keelson.plans import statement
 from keelson.plans.outcome import models as m
 from keelson.plans.outcome import passengers as p
@@ -100,8 +100,8 @@ def test_all_zero_feature_is_not_estimable(spark):
 
 def test_distributed_and_pattern_paths_agree(spark, folder):
     design = m.full_features(p.load_train(spark, folder))
-    a = fit_logistic(design, "survived", m.FULL_FEATURES, intercept=True, l2=1.0)
-    b = fit_logistic(design, "survived", m.FULL_FEATURES, intercept=True, l2=1.0, max_patterns=1)
+    a = fit_logistic_counts(design, "survived", m.FULL_FEATURES, intercept=True, l2=1.0)
+    b = fit_logistic(design, "survived", m.FULL_FEATURES, intercept=True, l2=1.0)
     assert a.coefficients == pytest.approx(b.coefficients, abs=1e-9)
 
 
@@ -171,8 +171,8 @@ def test_free_intercept_option(spark, folder):
 
 def test_distributed_path_for_the_logit(spark, folder):
     design = m.full_features(p.load_train(spark, folder))
-    a = fit_logistic(design, "survived", m.FULL_FEATURES, intercept=False)
-    b = fit_logistic(design, "survived", m.FULL_FEATURES, intercept=False, max_patterns=1)
+    a = fit_logistic_counts(design, "survived", m.FULL_FEATURES, intercept=False)
+    b = fit_logistic(design, "survived", m.FULL_FEATURES, intercept=False)
     assert a.converged and b.converged
     assert a.coefficients == pytest.approx(b.coefficients, abs=1e-8)
     assert a.std_errors == pytest.approx(b.std_errors, rel=1e-6)
@@ -218,3 +218,38 @@ def test_rare_positive_separated_and_dependent_terms(spark):
     assert twins.coefficients[:2] == [None, None]
     assert abs(twins.coefficients[2] - single.coefficients[1]) < 1e-8
     assert abs(twins.std_errors[2] - single.std_errors[1]) < 1e-8
+
+
+def test_cross_validation_against_single_fits(spark, folder):
+    from keelson.plans.outcome.validation import cross_validate
+    design = m.interaction_rows(p.load_train(spark, folder), True)
+    got = {r.fold: r for r in cross_validate(design, m.INTERACTION_FEATURES, "x").collect()}
+    assert sorted(got) == list(range(10))
+    for fold in (0, 7):
+        fit = m.fit_l2(design.where(f"passenger_id % 10 != {fold}"), m.INTERACTION_FEATURES)
+        rows = design.where(f"passenger_id % 10 = {fold}").collect()
+        score = [fit.coefficients[0] + sum(b * r[f] for b, f in zip(fit.coefficients[1:], m.INTERACTION_FEATURES))
+                 for r in rows]
+        y, r = [row.survived for row in rows], got[fold]
+        assert (r.n_train, r.n_test) == (fit.n_obs, len(rows))
+        assert r.accuracy == pytest.approx(np.mean([(s > 0) == v for s, v in zip(score, y)]))
+        assert r.log_loss == pytest.approx(np.mean([math.log1p(math.exp(-(2 * v - 1) * s))
+                                                    for s, v in zip(score, y)]))
+        pairs = [(a > b) + 0.5 * (round(a, 6) == round(b, 6)) for a, u in zip(score, y) if u == 1
+                 for b, v in zip(score, y) if v == 0]
+        assert r.auc == pytest.approx(np.mean(pairs))
+        assert r.constant_accuracy == pytest.approx(
+            np.mean([v == (2 * fit.positives > fit.n_obs) for v in y]))
+
+
+def test_cross_validation_of_one_fold_only(spark):
+    from keelson.plans.outcome.validation import cross_validate
+    df = spark.createDataFrame([(10, 1, 1), (20, 0, 0), (None, 1, 1)], "passenger_id bigint, survived int, a int")
+    assert [tuple(r) for r in cross_validate(df, ["a"], "x").collect()] == [("x", 0, 0, 2, None, None, None, None)]
+
+
+def test_screen_on_either_side_of_both_levels(spark):
+    values = [("a", 0.05), ("b", 0.0501), ("c", 0.01), ("d", 0.0101), ("e", None)]
+    got = m.significance_screen(spark.createDataFrame(values, "term string, p_value double")).collect()
+    assert [(r.keep_05, r.keep_01) for r in got] == [
+        (True, False), (False, False), (True, True), (True, False), (None, None)]

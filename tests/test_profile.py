@@ -23,7 +23,7 @@ def test_refinement_path_matches_numpy(spark):
     values = profile.long_values(df, ["v"])
     n = len(vals)
     ranks = {0, 1, n // 3, n // 2, n - 2, n - 1}
-    got = profile.exact_order_statistics(values, {"v": ranks}, {"v": n}, collect_limit=50, grid=10)
+    got = profile.exact_order_statistics(values, {"v": ranks})
     srt = np.sort(vals)
     for k in ranks:
         assert got[("v", k)] == srt[k]
@@ -68,7 +68,7 @@ def test_infinite_values_are_ranked(spark):
     vals = [float("-inf"), 1.0, 2.0, float("inf"), float("inf")]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
     values = profile.long_values(df, ["v"])
-    got = profile.exact_order_statistics(values, {"v": {0, 2, 4}}, {"v": 5}, collect_limit=2, grid=3)
+    got = profile.exact_order_statistics(values, {"v": {0, 2, 4}})
     assert (got[("v", 0)], got[("v", 2)], got[("v", 4)]) == (float("-inf"), 2.0, float("inf"))
-    small = profile.exact_order_statistics(values, {"v": {0, 4}}, {"v": 5})
+    small = profile.exact_order_statistics(values, {"v": {0, 4}})
     assert (small[("v", 0)], small[("v", 4)]) == (float("-inf"), float("inf"))
