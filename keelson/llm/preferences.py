@@ -15,13 +15,11 @@ SPANS = "array<struct<start:int,end:int>>"
 
 
 def _turns(side: str) -> Column:
-    """The turns of one side in order; of several with one number, the first by role and text."""
+    """The distinct turns of one side, ordered by number, role and text."""
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"),
                     F.coalesce("text", F.lit("")).alias("text"))
     rows = F.sort_array(F.collect_set(F.when(F.col("side") == side, turn)))
-    return F.transform(F.filter(rows, lambda x, i: (i == 0) | x["turn"].isNull() | (
-        ~x["turn"].eqNullSafe(F.get(rows, i - 1)["turn"]))),
-        lambda x: F.struct(x["role"].alias("role"), x["text"].alias("text")))
+    return F.transform(rows, lambda x: F.struct(x["role"].alias("role"), x["text"].alias("text")))
 
 
 def _head(turn: Column) -> Column:
@@ -54,10 +52,11 @@ def format_pairs(chosen: DataFrame, rejected: DataFrame, role: str = "assistant"
     (``chosen``, ``chosen_spans``, ``rejected``, ``rejected_spans``), counted in characters from the
     start of the completion. Prompt and completion together are the whole conversation.
 
-    Repeated rows count once. Null roles and texts are empty; turns without a number come first. A
-    conversation on one side only has an empty prompt and an empty completion on the other side. If
-    both sides are equal all of it is prompt. A null conv_id is one conversation. Extra columns are
-    ignored; empty tables give an empty result.
+    Turns are ordered by number, those with the same number by role and then by text. Repeated rows
+    count once. Null roles and texts are empty; turns without a number come first. A conversation on
+    one side only has an empty prompt and an empty completion on the other side. If both sides are
+    equal all of it is prompt. A null conv_id is one conversation. Extra columns are ignored; empty
+    tables give an empty result.
     """
     columns = ["conv_id", "turn", "role", "text"]
     rows = chosen.select(*columns, F.lit("chosen").alias("side")).unionByName(

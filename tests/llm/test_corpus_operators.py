@@ -201,6 +201,17 @@ def test_preferences(spark):
     assert got[2].prompt == "" and got[2].rejected == "" and got[3].chosen == ""
 
 
+def test_turns_with_one_number_all_stay(spark):
+    # Made-up turns.
+    rows = [(1, 1, "user", "b"), (1, 0, "user", "long"), (1, 0, "user", ""), (1, 1, "user", "a"),
+            (1, 1, "assistant", "c"), (1, 1, "user", "a")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = preferences.format_pairs(turns, turns.where("role = 'user'")).first()
+    want = [("user", ""), ("user", "long"), ("assistant", "c"), ("user", "a"), ("user", "b")]
+    assert got.prompt + got.chosen == "".join(f"<|im_start|>{r}\n{t}<|im_end|>\n" for r, t in want)
+    assert got.prompt_turns == 2
+
+
 def test_empty_tables(spark):
     none = docs_of(spark, [(0, "x")]).limit(0)
     assert exact_dedup.mark_duplicates(none, "doc_id", "text").count() == 0
