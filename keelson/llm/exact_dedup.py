@@ -34,18 +34,8 @@ def shared_cells(digests: DataFrame, column: str, bits: int) -> DataFrame:
     return filled.agg(F.transform(ordered, lambda w: w["bits"]).alias("words"))
 
 
-def mark_duplicates(rows: DataFrame, id_col: str, text_col: str, bits: int = 22) -> DataFrame:
-    """All rows and columns of ``rows`` with their group of equal texts.
-
-    Adds ``text_sha256`` (lower-case hex of the UTF-8 text), ``keep_id`` (largest id of the
-    group), ``group_size`` (its rows) and ``kept`` (this row has that id). ``bits`` sets the
-    bitmap to 2**bits cells.
-
-    A null text counts as empty. Texts are compared unchanged. Null ids are never kept while the
-    group has another id; in a group of null ids only, ``keep_id`` is null and all rows are kept,
-    since nothing tells them apart. Rows that repeat both id and text share one verdict. Columns of
-    the input with one of the added names are replaced. An empty table gives an empty result.
-    """
+def _marked(rows: DataFrame, id_col: str, text_col: str, bits: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``mark_duplicates`` that may repeat a text, and those that certainly do not."""
     added = ("text_sha256", "keep_id", "group_size", "kept")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
     base = rows.select(*[F.col(f"`{c}`") for c in rows.columns if c not in added],
@@ -63,11 +53,32 @@ def mark_duplicates(rows: DataFrame, id_col: str, text_col: str, bits: int = 22)
     joined = (maybe.join(groups, F.col("text_sha256") == F.col("group_digest"))
               .drop("group_digest")
               .withColumn("kept", F.col(id_col).eqNullSafe(F.col("keep_id"))))
-    return joined.unionByName(single.withColumns({
-        "keep_id": F.col(id_col), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}))
+    return joined, single.withColumns({
+        "keep_id": F.col(id_col), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)})
+
+
+def mark_duplicates(rows: DataFrame, id_col: str, text_col: str, bits: int = 22) -> DataFrame:
+    """All rows and columns of ``rows`` with their group of equal texts.
+
+    Adds ``text_sha256`` (lower-case hex of the UTF-8 text), ``keep_id`` (largest id of the
+    group), ``group_size`` (its rows) and ``kept`` (this row has that id). ``bits`` sets the
+    bitmap to 2**bits cells.
+
+    A null text counts as empty. Texts are compared unchanged. Null ids are never kept while the
+    group has another id; in a group of null ids only, ``keep_id`` is null and all rows are kept,
+    since nothing tells them apart. Rows that repeat both id and text share one verdict. Columns of
+    the input with one of the added names are replaced. An empty table gives an empty result.
+    """
+    maybe, single = _marked(rows, id_col, text_col, bits)
+    return maybe.unionByName(single)
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows that stay: one for each distinct text, with the columns of ``docs``."""
-    return mark_duplicates(docs, id_col, text_col).where("kept").select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+    """One row for each distinct text, with the columns of ``docs``.
+
+    It has the largest id of its text. Of several such rows, also of those with null ids only, any one
+    stays.
+    """
+    maybe, single = _marked(docs, id_col, text_col, 22)
+    one = maybe.where("kept").dropDuplicates(["text_sha256"])
+    return one.unionByName(single).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -45,6 +45,16 @@ def test_exact_duplicates(spark, texts):
     assert kept.columns == [c.split()[0] for c in DOCS.split(", ")] and kept.count() == len(groups)
 
 
+def test_one_row_stays_for_each_text(spark):
+    rows = [(1, "twice"), (1, "twice"), (None, "no id"), (None, "no id"), (2, "x"), (3, "x"), (3, "x"),
+            (None, None), (4, ""), (5, "single")]
+    kept = exact_dedup.drop_duplicates(
+        spark.createDataFrame(rows * 2, "doc_id long, text string")).collect()
+    assert sorted((r.text or "", r.doc_id) for r in kept if r.text != "no id") == [
+        ("", 4), ("single", 5), ("twice", 1), ("x", 3)]
+    assert [r.doc_id for r in kept if r.text == "no id"] == [None]
+
+
 @pytest.mark.parametrize("width,percent", [(4, 85), (2, 70)])
 def test_shingle_groups(spark, texts, width, percent):
     def shingles(text):
