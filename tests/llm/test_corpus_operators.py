@@ -188,6 +188,20 @@ def test_page_texts(spark):
     assert got[90] == "" and got[91] == "only text here"
 
 
+def texts_of(spark, rows):
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return {r.page_id: r.text for r in wrappers.extract(pages).collect()}
+
+
+def test_matched_slots_tell_content_from_repeated_text(spark):
+    # The slogan and the texts stand in the same region; only their places in the wrapper differ.
+    rows = [(i, "http://h.example/x", "<body><div>Our slogan</div>" + "<hr>" * (i % 2) + "<div>"
+             + "".join(f"<p>Long text {i} of part {k}</p>" for k in range(i % 3 + 1)) + "</div></body>")
+            for i in range(12)]
+    assert texts_of(spark, rows) == {
+        i: " ".join(f"Long text {i} of part {k}" for k in range(i % 3 + 1)) for i in range(12)}
+
+
 def test_license_notices(spark):
     filler = " ".join(WORDS * 20)
     rows = [(i, f"{filler} {text} {filler}") for i, (_, text) in enumerate(licenses.NOTICES)]
