@@ -202,6 +202,17 @@ def test_matched_slots_tell_content_from_repeated_text(spark):
         i: " ".join(f"Long text {i} of part {k}" for k in range(i % 3 + 1)) for i in range(12)}
 
 
+def test_no_page_loses_its_only_content(spark):
+    mixed = [(i, url, f"<body><{tag}>Text {i}</{tag}></body>") for i, (url, tag) in enumerate(
+        (url, tag) for url in ("http://a.example/", None) for tag in ("article", "div", "section") * 3)]
+    copies = [(100 + i, "http://b.example/", "<body><div>One text</div></body>") for i in range(5)]
+    near = [(200 + i, "http://c.example/", f"<body><h1>No {i}</h1><p>The same long body</p></body>")
+            for i in range(5)]
+    got = texts_of(spark, mixed + copies + near)
+    assert got == ({i: f"Text {i}" for i in range(18)} | {100 + i: "One text" for i in range(5)}
+                   | {200 + i: f"No {i} The same long body" for i in range(5)})
+
+
 def test_license_notices(spark):
     filler = " ".join(WORDS * 20)
     rows = [(i, f"{filler} {text} {filler}") for i, (_, text) in enumerate(licenses.NOTICES)]
