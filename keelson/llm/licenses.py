@@ -4,7 +4,7 @@ A notice may stand anywhere in a text and may differ from its template in some w
 template, windows a little longer than it slide over the text. MinHash bands of a window look up the
 template; there are as many bands as it takes to find a notice that is just similar enough with the
 probability ``guarantee``. The share of the template's shingles that the window really contains
-then decides.
+then decides, also between related licenses at one place.
 """
 
 from __future__ import annotations
@@ -20,9 +20,33 @@ from xxhash import xxh3_64_intdigest
 
 from keelson.llm.shingles import ODD, SHIFT
 
+
+def _gnu(work: str, name: str, version: str) -> str:
+    return (f"This {work} is free software: you can redistribute it and/or modify it under the terms of "
+            f"the GNU {name} as published by the Free Software Foundation, either version {version} of "
+            "the License, or (at your option) any later version.")
+
+
+GNU = (("GPL-2.0", "program", "General Public License", "2"),
+       ("GPL-3.0", "program", "General Public License", "3"),
+       ("LGPL-2.0", "library", "Library General Public License", "2"),
+       ("LGPL-2.1", "library", "Lesser General Public License", "2.1"),
+       ("LGPL-3.0", "program", "Lesser General Public License", "3"),
+       ("AGPL-3.0", "program", "Affero General Public License", "3"))
+CREATIVE_COMMONS = (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
+                    ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+                    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are "
+       "permitted provided that the following conditions are met")
+BSD_2 = (f"{BSD}: 1. Redistributions of source code must retain the above copyright notice, this list of "
+         "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
+         "above copyright notice, this list of conditions and the following disclaimer in the "
+         "documentation and/or other materials provided with the distribution.")
 #: License notices as they are written into files and pages, by SPDX identifier or plain name.
 NOTICES = (
     ("MIT", "Released under the MIT License."),
+    ("MIT", "Licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files (the \"Software\"), to deal in the Software "
             "without restriction, including without limitation the rights to use, copy, modify, "
@@ -32,16 +56,35 @@ NOTICES = (
     ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed "
                    "under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR "
                    "CONDITIONS OF ANY KIND, either express or implied."),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the "
-                "terms of the GNU General Public License as published by the Free Software "
-                "Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are "
-            "permitted provided that the following conditions are met"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    *((spdx, f"licensed under the GNU {name}, version {version}.") for spdx, _, name, version in GNU),
+    *((spdx, _gnu(work, name, version)) for spdx, work, name, version in GNU),
+    ("GPL-2.0", "you can redistribute it and/or modify it under the terms of the GNU General Public "
+                "License version 2 as published by the Free Software Foundation."),
+    ("BSD", BSD),
+    ("BSD-2-Clause", BSD_2),
+    ("BSD-3-Clause", f"{BSD_2} 3. Neither the name of the copyright holder nor the names of its "
+                     "contributors may be used to endorse or promote products derived from this "
+                     "software without specific prior written permission."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+            "without fee is hereby granted, provided that the above copyright notice and this "
+            "permission notice appear in all copies."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the "
+                "\"License\"); you may not use this file except in compliance with the License."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial "
+             "applications, and to alter it and redistribute it freely, subject to the following "
+             "restrictions"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "To the extent possible under law, the author(s) have dedicated all copyright and related "
+                "and neighboring rights to this software to the public domain worldwide."),
+    *((f"CC-{short}-{version}", text) for short, name in CREATIVE_COMMONS
+      for version, area in (("3.0", "Unported"), ("4.0", "International"))
+      for text in (f"Licensed under CC {short} {version}.",
+                   f"This work is licensed under a Creative Commons {name} {version} {area} License.")),
     ("all rights reserved", "All rights reserved."),
 )
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if chr(c).isalnum() and c < 128 or c > 127 else 32
@@ -113,20 +156,47 @@ def prepare(notices: tuple[tuple[str, str], ...], width: int, contained: float,
     return out
 
 
-def find_notices(text: str | None, templates: list[Template], contained: float) -> dict[str, float]:
-    """The names of the notices in ``text``, with the largest share of shingles found."""
-    words, found, by_width = word_hashes(text or ""), {}, {}
+@lru_cache(maxsize=4)
+def vocabulary(notices: tuple[tuple[str, str], ...], width: int) -> dict[int, np.ndarray]:
+    """All shingles of the notices, sorted, by their width."""
+    found: dict[int, list] = {}
+    for words in (word_hashes(text) for _, text in notices):
+        own = min(width, len(words))
+        found.setdefault(own, []).append(shingled(words, own))
+    return {own: np.unique(np.concatenate(parts)) for own, parts in found.items()}
+
+
+def find_notices(text: str | None, templates: list[Template], contained: float,
+                 known: dict[int, np.ndarray]) -> dict[str, float]:
+    """The names of the notices in ``text``, with the largest share of shingles found.
+
+    Of different licenses at one place, the one with most shingles there counts. ``known`` has the
+    shingles of all templates: those with too few in the whole text are not looked for.
+    """
+    words, by_width, places = word_hashes(text or ""), {}, []
+    for width, ours in known.items():
+        shingles = shingled(words, width)
+        at = np.minimum(np.searchsorted(ours, shingles), len(ours) - 1)
+        by_width[width] = shingles, np.unique(shingles[ours[at] == shingles])
     for t in templates:
-        if t.width not in by_width:
-            by_width[t.width] = shingled(words, t.width)
-        shingles = by_width[t.width]
-        if not len(shingles):
+        shingles, present = by_width[t.width]
+        if not len(present) or np.isin(t.shingles, present).mean() < contained:
             continue
         hit = (banded(shingles, t.factors, t.step, t.window) == t.bands[:, None]).any(axis=0)
         for at in np.flatnonzero(hit) * t.step:
-            share = float(np.isin(t.shingles, shingles[at:at + t.window]).mean())
-            if share >= contained and share > found.get(t.name, 0):
-                found[t.name] = share
+            there = np.isin(t.shingles, shingles[at:at + t.window])
+            if there.mean() >= contained:
+                inside = at + np.flatnonzero(np.isin(shingles[at:at + t.window], t.shingles))
+                places.append((-int(there.sum()), -float(there.mean()), t.name, int(inside[0]),
+                               int(inside[-1]) + t.width))
+    found: dict[str, float] = {}
+    names = {name: k for k, name in enumerate(sorted({p[2] for p in places}), 1)}
+    taken = np.zeros(len(words), np.int32)
+    for _, share, name, start, end in sorted(places):
+        part = taken[start:end]
+        if 2 * np.count_nonzero((part > 0) & (part != names[name])) <= end - start:
+            part[part == 0] = names[name]
+            found[name] = max(found.get(name, 0), -share)
     return found
 
 
@@ -142,10 +212,11 @@ def scan_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
-        templates = prepare(notices, width, contained, guarantee)
+        templates, known = prepare(notices, width, contained, guarantee), vocabulary(notices, width)
         for batch in batches:
             rows = [(at, name, share) for at, text in enumerate(batch.column(1))
-                    for name, share in sorted(find_notices(text.as_py(), templates, contained).items())]
+                    for name, share in sorted(find_notices(
+                        text.as_py(), templates, contained, known).items())]
             at, names, shares = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(at, pa.int64())), pa.array(names, pa.string()),

@@ -222,6 +222,20 @@ def test_license_notices(spark):
     assert not {i for i, _ in found} & {98, 99}
 
 
+def test_related_licenses_keep_their_names(spark):
+    header = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU "
+              "{} Public License as published by the Free Software Foundation; either version {} of the "
+              "License, or (at your option) any later version.")
+    cases = {"GPL-2.0": header.format("program", "General", "2"), "GPL-3.0": header.format("program", "General", "3"),
+             "LGPL-2.1": header.format("library", "Lesser General", "2.1"),
+             "LGPL-3.0": header.format("library", "Lesser General", "3"),
+             "AGPL-3.0": header.format("program", "Affero General", "3"),
+             **{name: text for name, text in licenses.NOTICES if name[:3] in ("BSD", "MPL", "ISC", "CC0", "EPL")}}
+    rows = [(i, f"{' '.join(WORDS)} {text} {' '.join(WORDS)}") for i, text in enumerate(cases.values())]
+    found = licenses.scan_licenses(docs_of(spark, rows)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(cases))
+
+
 def test_preferences(spark):
     # Made-up turns.
     kind = "conv_id long, turn long, role string, text string"
