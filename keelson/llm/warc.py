@@ -35,7 +35,8 @@ SCHEMA = ("record_id string, record_type string, target_uri string, date string,
 HEADERS = {"record_id": "warc-record-id", "record_type": "warc-type",
            "target_uri": "warc-target-uri", "date": "warc-date",
            "payload_digest": "warc-payload-digest", "refers_to": "warc-refers-to"}
-MANIFEST = "_manifest.json"
+#: How the names of manifests begin; each write adds one, and the reader takes all of them.
+MANIFEST = "_manifest"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Bytes read from a file at once, and given to a decompressor at once.
 BLOCK, STEP = 1 << 16, 1 << 12
@@ -85,6 +86,18 @@ def encode_record(row) -> bytes:
             + packed + struct.pack("<II", zlib.crc32(plain), len(plain) & 0xFFFFFFFF))
 
 
+def _manifests(files, folder: str) -> dict[str, dict]:
+    """The manifests in ``folder``: sizes by archive, and None by replaced manifest."""
+    from pyarrow import fs
+
+    found = {}
+    for x in files.get_file_info(fs.FileSelector(folder)):
+        if x.base_name.startswith(MANIFEST):
+            with files.open_input_stream(x.path) as f:
+                found[x.base_name] = json.loads(f.read())
+    return found
+
+
 @dataclass
 class Written(WriterCommitMessage):
     """The archive that one task wrote, if it had rows."""
@@ -94,8 +107,8 @@ class Written(WriterCommitMessage):
 
 
 class WarcWriter(DataSourceWriter):
-    def __init__(self, path: str):
-        self.path = path
+    def __init__(self, path: str, overwrite: bool):
+        self.path, self.overwrite = path, overwrite
 
     def write(self, rows) -> Written:
         """Write the rows of one task to a file of its own."""
@@ -114,10 +127,14 @@ class WarcWriter(DataSourceWriter):
         return Written(name, size)
 
     def commit(self, messages) -> None:
+        """List the new archives in a manifest of their own; an overwrite names those it replaces."""
         files, folder = _files(self.path)
         files.create_dir(folder, recursive=True)
         listed = {m.name: m.size for m in messages if m is not None and m.name}
-        with files.open_output_stream(posixpath.join(folder, MANIFEST), compression=None) as out:
+        if self.overwrite:
+            listed |= dict.fromkeys(_manifests(files, folder))
+        name = f"{MANIFEST}-{uuid.uuid4().hex}.json"
+        with files.open_output_stream(posixpath.join(folder, name), compression=None) as out:
             out.write(json.dumps(listed).encode())
 
 
@@ -277,10 +294,10 @@ class WarcReader(DataSourceReader):
         files, path = _files(self.path)
         if files.get_file_info(path).type == fs.FileType.File:
             return [Archives((path,))]
-        manifest = posixpath.join(path, MANIFEST)
-        if files.get_file_info(manifest).type == fs.FileType.File:
-            with files.open_input_stream(manifest) as f:
-                found = [(posixpath.join(path, k), v) for k, v in json.loads(f.read()).items()]
+        if manifests := _manifests(files, path):
+            replaced = {k for listed in manifests.values() for k, size in listed.items() if size is None}
+            found = [(posixpath.join(path, k), size) for name, listed in manifests.items()
+                     if name not in replaced for k, size in listed.items() if size is not None]
         else:
             found = [(x.path, x.size) for x in files.get_file_info(fs.FileSelector(path))
                      if x.path.endswith((".warc", ".warc.gz"))]
@@ -317,7 +334,7 @@ class WarcSource(DataSource):
                           int(self.options.get("splitBytes", 128 << 20)))
 
     def writer(self, schema, overwrite: bool) -> WarcWriter:
-        return WarcWriter(self.options["path"])
+        return WarcWriter(self.options["path"], overwrite)
 
 
 def register(spark: SparkSession) -> None:

@@ -173,6 +173,21 @@ def test_archives(spark, scratch):
     assert warc.page_records(spark, path).count() == 5
 
 
+def test_archives_keep_earlier_batches(spark, scratch):
+    path = os.path.join(scratch, "archive")
+    page = lambda i: spark.createDataFrame([(i, "u", f"page {i}")], "page_id long, url string, html string")
+    ids = lambda: sorted(r.page_id for r in warc.page_records(spark, path).collect())
+    for i in (1, 2, 3):
+        warc.archive_pages(page(i), path)
+        assert ids() == list(range(1, i + 1))
+    one = spark.read.format("warc").load(path).where("record_id = 'urn:page:2'").withColumn(
+        "payload_digest", F.lit(None).cast("string"))
+    one.write.format("warc").mode("overwrite").save(path)
+    assert ids() == [2]
+    warc.archive_pages(page(4), path)
+    assert ids() == [2, 4]
+
+
 def test_page_texts(spark):
     def page(i, paragraphs, extra=""):
         return (f"<html><head><title>t</title></head><body><nav><li>menu {i}<li>home</nav>{extra}"
