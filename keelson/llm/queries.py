@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import exact_dedup, language, licenses, mixing, packing, quality, shingle_join, warc, wrappers
+from keelson.llm import (bit_slices, exact_dedup, language, licenses, mixing, packing, quality, shingle_join,
+                         vector_codes, warc, wrappers)
+from keelson.llm.store import stored
+from keelson.llm.vectors import whole_numbers
 from keelson.session import table_path
 
 
@@ -65,3 +68,20 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The license notices in every document."""
     return licenses.scan_licenses(read(spark, sf_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector as a code of 16 bytes, with its error and that of all vectors of its label."""
+    vectors = whole_numbers(read(spark, sf_dir, "embeddings"), scale=256)
+    books = vector_codes.learn(vectors, parts=16, entries=64, rounds=2)
+    coded = stored(vector_codes.encode(vectors, books), "codes")
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.fingerprint(books)).alias("codebooks_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth vector the 20 others with the highest inner product."""
+    vectors = whole_numbers(read(spark, sf_dir, "embeddings"), scale=64)
+    return bit_slices.search(bit_slices.build_index(vectors), vectors.where("vec_id % 20 = 0"), count=20)
