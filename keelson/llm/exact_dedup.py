@@ -50,8 +50,8 @@ def _marked(rows: DataFrame, id_col: str, text_col: str, bits: int) -> tuple[Dat
     groups = (maybe.groupBy(F.col("text_sha256").alias("group_digest"))
               .agg(F.max(id_col).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
               .repartition("group_digest"))  # lets Spark split a text with very many copies
-    joined = (maybe.join(groups, F.col("text_sha256") == F.col("group_digest"))
-              .drop("group_digest")
+    joined = (maybe.alias("m").join(groups.alias("g"), F.col("m.text_sha256") == F.col("g.group_digest"))
+              .select("m.*", "g.keep_id", "g.group_size")
               .withColumn("kept", F.col(id_col).eqNullSafe(F.col("keep_id"))))
     return joined, single.withColumns({
         "keep_id": F.col(id_col), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)})
@@ -77,8 +77,8 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """One row for each distinct text, with the columns of ``docs``.
 
     It has the largest id of its text. Of several such rows, also of those with null ids only, any one
-    stays.
+    stays. Columns of any name keep their values.
     """
-    maybe, single = _marked(docs, id_col, text_col, 22)
-    one = maybe.where("kept").dropDuplicates(["text_sha256"])
-    return one.unionByName(single).select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(F.struct("*").alias("row"))
+    maybe, single = _marked(rows, f"row.`{id_col}`", f"row.`{text_col}`", 22)
+    return maybe.where("kept").dropDuplicates(["text_sha256"]).unionByName(single).select("row.*")

@@ -135,11 +135,11 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: flo
 
 
 def mix(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with every row repeated as often as :func:`plan_mix` says; its columns stay."""
+    """``docs`` with every row repeated as often as :func:`plan_mix` says; columns of any name stay."""
     plan = plan_mix(docs, **options).where("copies > 0").select(
         F.col("doc_id").alias("mix_doc_id"), F.col("source").alias("mix_source"), "copies")
-    same = (F.col("d.doc_id").eqNullSafe(F.col("mix_doc_id"))
-            & F.col("d.source").eqNullSafe(F.col("mix_source")))
-    repeated = docs.alias("d").join(plan.alias("p"), same).withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), F.col("p.copies"))))
-    return repeated.select(*[F.col(f"d.`{c}`") for c in docs.columns])
+    same = (F.col("row.doc_id").eqNullSafe(F.col("mix_doc_id"))
+            & F.col("row.source").eqNullSafe(F.col("mix_source")))
+    repeated = docs.select(F.struct("*").alias("row")).join(plan, same).withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select("row.*")

@@ -5,8 +5,9 @@ fill sequences depends on their lengths alone, and there are no more lengths tha
 sequence. So the packing is solved on the number of pieces of each length, by bin completion: the
 longest remaining piece opens a sequence, a branch-and-bound search enumerates the fillings that no
 other filling dominates, and the best-fit filling is the first incumbent. Each solved pattern is
-used for as many sequences as the remaining counts allow. Spark then hands every piece its place
-from its rank among the pieces of equal length.
+used for as many sequences as the remaining counts allow. The packing of all pieces by best fit is the
+incumbent of the whole: it stays unless the search needs fewer sequences. Spark then hands every piece its
+place from its rank among the pieces of equal length.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ import re
 import zlib
 from array import array
 from bisect import bisect_right
+from collections import defaultdict
 from functools import lru_cache
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -126,11 +129,12 @@ def complete(room: int, counts: dict[int, int], effort: int = 2000) -> list[int]
     """Lengths that fill ``room`` with the least waste, from ``counts`` pieces of each length.
 
     Depth-first over fillings in order of falling length. The first filling reached is best fit,
-    the incumbent. A branch is cut when even all pieces it may still use cannot beat the incumbent,
+    the incumbent. A branch is cut when even all pieces it may still use leave as much waste as the incumbent,
     and a filling is dominated, and left out, when a longer unused piece would still fit in place of
     its next one with nothing left over for others. Stops at no waste or after ``effort`` steps.
     """
     lengths = sorted((n for n, c in counts.items() if c > 0 and n <= room))
+    usable = list(accumulate(n * counts[n] for n in lengths))
     best, best_waste, steps = [], room, 0
     if not lengths:
         return best
@@ -143,7 +147,7 @@ def complete(room: int, counts: dict[int, int], effort: int = 2000) -> list[int]
         top = min(top, bisect_right(lengths, left) - 1)
         while top >= 0 and chosen.count(lengths[top]) >= counts[lengths[top]]:
             top -= 1
-        if top < 0:
+        if top < 0 or left - usable[top] + lengths[top] * chosen.count(lengths[top]) >= best_waste:
             continue
         n = lengths[top]
         # Without n, what is left can only be filled with shorter pieces; one piece shorter than n
@@ -154,12 +158,40 @@ def complete(room: int, counts: dict[int, int], effort: int = 2000) -> list[int]
     return best
 
 
+def best_fit(counts: dict[int, int], size: int) -> tuple[int, list[tuple[int, int, int, int, int, int]]]:
+    """Number of sequences and places, as of ``solve``, when each piece goes where it leaves least room.
+
+    Pieces come in order of falling length. Sequences with equal room are handled together.
+    """
+    slots, sequences = [], 0
+    with_room = defaultdict(list)  # room left: first sequence and number of sequences
+    for n in sorted((n for n, c in counts.items() if c > 0), reverse=True):
+        left, used = counts[n], 0
+        while left:
+            room = min((r for r, found in with_room.items() if r >= n and found), default=size)
+            if with_room[room]:
+                first, number = with_room[room].pop()
+            else:
+                first, number = sequences, -(-left // (size // n))
+                sequences += number
+            for copies, times in ((room // n, min(number, left // (room // n))), (left % (room // n), 1)):
+                if copies and min(times, number, left // copies):
+                    slots.append((n, used, used + copies * times, copies, first, size - room))
+                    with_room[room - copies * n].append((first, times))
+                    used, left = used + copies * times, left - copies * times
+                    first, number = first + times, number - times
+            if number:
+                with_room[room].append((first, number))
+    return sequences, slots
+
+
 def solve(counts: dict[int, int], size: int) -> list[tuple[int, int, int, int, int, int]]:
     """Places (rows of ``SLOTS``) for ``counts`` pieces of each length in sequences of ``size``.
 
     Pieces of ``length`` ranked from ``first`` up to ``last`` (excluded) lie ``copies`` to a
     sequence, from sequence number ``sequence`` on, at offset ``base`` in each.
     """
+    most, incumbent = best_fit(counts, size)
     left = {n: c for n, c in counts.items() if c > 0}
     used, slots, sequence = dict.fromkeys(left, 0), [], 0
     while left:
@@ -177,7 +209,7 @@ def solve(counts: dict[int, int], size: int) -> list[tuple[int, int, int, int, i
             if not left[n]:
                 del left[n]
         sequence += times
-    return slots
+    return slots if sequence < most else incumbent
 
 
 def pack(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 0,

@@ -140,7 +140,7 @@ def learn(docs: DataFrame, labels: DataFrame, most_docs: int = 600, most_chars:
     turn = F.row_number().over(Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = (labels.where("quality in (0, 1)").select("doc_id", "quality")
               .withColumn("turn", turn).where(F.col("turn") <= most_docs))
-    texts = (docs.where("text is not null").join(F.broadcast(chosen), "doc_id")
+    texts = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
              .select("turn", "quality", F.substring("text", 1, most_chars)).distinct().collect())
     return fit([(text, int(quality)) for _, quality, text in sorted(texts)])
 

@@ -55,8 +55,8 @@ def test_one_row_stays_for_each_text(spark):
     assert [r.doc_id for r in kept if r.text == "no id"] == [None]
 
 
-@pytest.mark.parametrize("width,percent", [(4, 85), (2, 70)])
-def test_shingle_groups(spark, texts, width, percent):
+@pytest.mark.parametrize("width,percent,frequent", [(4, 85, 1 << 16), (2, 70, 1 << 16), (2, 70, 3), (1, 60, 10)])
+def test_shingle_groups(spark, texts, width, percent, frequent):
     def shingles(text):
         w = (text or "").lower().split()
         return {tuple(w[k:k + width]) for k in range(max(1, len(w) - width + 1))} if w else set()
@@ -68,11 +68,50 @@ def test_shingle_groups(spark, texts, width, percent):
             for b, y in sets.items():
                 if x and 100 * len(x & y) >= percent * len(x | y):
                     group[a] = group[b] = min(group[a], group[b])
-    got = shingle_join.similar_groups(docs_of(spark, texts), width, percent).collect()
+    got = shingle_join.similar_groups(docs_of(spark, texts), width, percent, frequent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {
         i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_each_text_of_a_doc_id_is_judged_by_itself(spark):
+    other, text = " ".join(WORDS), " ".join(WORDS[::-1])
+    rows = [(1, text), (2, text + " end"), (2, other), (None, text), (3, None), (3, "")]
+    kept = shingle_join.keep_one_of_each(spark.createDataFrame(
+        [(i, t, "a", "b") for i, t in rows], "doc_id long, text string, dropped string, text_key string"))
+    assert sorted((r.doc_id or 0, r.text or "", r.dropped, r.text_key) for r in kept.collect()) == sorted(
+        (i or 0, t or "", "a", "b") for i, t in rows if t != text + " end")
+
+
+def test_columns_of_any_name_keep_their_values(spark):
+    names = ("keep_id", "kept", "group_size", "text_sha256", "group_digest", "copy", "copies", "mix_doc_id", "row", "quality")
+    docs = spark.createDataFrame(
+        [(i, f"text {i % 3}", "s", *[f"{n} {i}" for n in names]) for i in range(9)],
+        "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    for result in (exact_dedup.drop_duplicates(docs), mixing.mix(docs), shingle_join.keep_one_of_each(docs)):
+        assert result.columns == docs.columns and result.count() > 0
+        assert all(r[n] == f"{n} {r.doc_id}" for r in result.collect() for n in names)
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int")
+    assert quality.learn(docs, labels)
+
+
+def test_near_copies_are_looked_for_in_proportion(spark, monkeypatch):
+    compared = []
+    verified = shingle_join._verified
+    monkeypatch.setattr(shingle_join, "_verified", lambda docs, nodes, pairs, *how: (
+        compared.append(pairs.count()), verified(docs, nodes, pairs, *how))[1])
+    rng = random.Random(4)
+    passages = [[f"p{k}w{i}" for i in range(30)] for k in range(5)]
+    texts = [(i, " ".join([f"d{i // 2}w{rng.randrange(10 ** 6) if k == i % 2 else k}" for k in range(170)]
+                          + passages[i // 2 % 5])) for i in range(1000)]
+    found = []
+    for n in (200, 1000):
+        groups = shingle_join.similar_groups(docs_of(spark, texts[:n])).select("component_id").distinct().count()
+        assert groups == n // 2
+        found.append(sum(compared))
+        compared.clear()
+    assert 0 < found[1] <= 6 * found[0]
+
+
 def test_language(spark):
     samples = {"en": "the house stands by the river and the water is cold",
                "de": "das haus steht am fluss und das wasser ist sehr kalt"}
@@ -104,6 +143,33 @@ def test_quality(spark, texts):
     assert got[0].base_failed and quality.duplicate_lines([b"a b", b" ", b" ", b"a b"]) == 1
 
 
+def test_packing_needs_no_more_sequences_than_best_fit():
+    rng = random.Random(6)
+    for _ in range(300):
+        size = rng.choice([10, 50, 200])
+        pieces = sorted((rng.randint(1, size) for _ in range(rng.randint(1, 80))), reverse=True)
+        rooms = []
+        for n in pieces:
+            fits = [r for r in rooms if r >= n]
+            if fits:
+                rooms.remove(min(fits))
+            rooms.append(min(fits, default=size) - n)
+        counts = {n: pieces.count(n) for n in pieces}
+        assert packing.best_fit(counts, size)[0] == len(rooms)
+        for slots in (packing.solve(counts, size), packing.best_fit(counts, size)[1]):
+            filled, placed = {}, {n: [] for n in counts}
+            for n, first, last, copies, sequence, base in slots:
+                placed[n] += range(first, last)
+                for rank in range(last - first):
+                    filled.setdefault(sequence + rank // copies, []).append((base + rank % copies * n, n))
+            assert all(sorted(placed[n]) == list(range(c)) for n, c in counts.items())
+            assert len(filled) <= len(rooms)
+            for parts in filled.values():
+                parts.sort()
+                assert [at for at, _ in parts] == [sum(n for _, n in parts[:k]) for k in range(len(parts))]
+                assert sum(n for _, n in parts) <= size
+
+
 def test_packing(spark, texts):
     path = packing.tokenizer_file()
     got = packing.pack(docs_of(spark, texts), path, size=64).collect()
