@@ -35,6 +35,8 @@ CELLS = 1 << 18
 FREQUENT = 1 << 16
 #: Shingles that are counted exactly in one task.
 COUNTED = 1 << 21
+#: Texts whose shingles a task sorts by range at a time.
+TEXTS = 1000
 #: Sets above this size are never enumerated.
 MOST_SMALL = 40
 
@@ -128,7 +130,7 @@ def _occurrences(width: int, percent: int, small: int, counts, frequent: int, ra
     """
     def run(batches):
         seen = set()
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
             nodes, sizes, common, keys = [], [], [], []
             for node, found in _distinct(batch, width, seen):
                 if 100 * len(found) > percent * small:
@@ -140,9 +142,9 @@ def _occurrences(width: int, percent: int, small: int, counts, frequent: int, ra
                     common.append(len(found) - len(rare))
             if not nodes:
                 continue
-            owners = np.repeat(np.arange(len(nodes)), [len(k) for k in keys])
+            owners = np.repeat(np.arange(len(nodes), dtype=np.int32), [len(k) for k in keys])
             keys = np.concatenate(keys)
-            parts = (keys >> np.uint64(32)).astype(np.int64)
+            parts = (keys >> np.uint64(32)).astype(np.int32)
             order = np.argsort(parts, kind="stable")
             nodes, sizes, common = _signed(nodes), np.array(sizes, np.int32), np.array(common, np.int32)
             rows = []
@@ -165,7 +167,7 @@ def _shared(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         return np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in table.column(name)])
 
     hashes, nodes = column("hashes", np.uint32), column("nodes", np.int64)
-    owners = np.repeat(np.arange(len(nodes)), column("numbers", np.int32))
+    owners = np.repeat(np.arange(len(nodes), dtype=np.int32), column("numbers", np.int32))
     order = np.argsort(hashes)
     again = np.diff(hashes[order]) == 0
     order = order[np.append(False, again) | np.append(again, False)]
