@@ -3,9 +3,8 @@
 Executors compute the means and centred covariances of all variables per group in one aggregate with
 map-side partial aggregation; only a ``p x p`` system per group reaches the driver, so the cost
 is one pass over the data whatever its size, and a large common offset costs no precision. Rows missing any variable are left out, NaN
-included. A non-intercept column that is constant within a group cannot be estimated: it is
-left out of that group's fit and reported with NULL statistics. Collinear columns make the
-design singular, and the whole fit is then reported with NULL statistics.
+included. Within a group, a column that is constant or a linear combination of the terms before it cannot be
+estimated: it is left out of that group's fit and reported with NULL statistics.
 """
 
 from __future__ import annotations
@@ -71,7 +70,7 @@ def fit_ols(df: DataFrame, y: str, xs: list[str], group_by: list[str] | None = N
             terms: list[str] | None = None, all_terms: bool = False) -> list[OlsFit]:
     """Least squares of ``y`` on an intercept and ``xs``, one fit per group.
 
-    With ``all_terms`` a constant column makes the design singular, like a collinear one.
+    With ``all_terms`` a column that cannot be estimated leaves the whole fit without statistics.
     """
     group_by = list(group_by or [])
     terms = terms or (["intercept"] + list(xs))
@@ -100,17 +99,27 @@ def fit_ols_cells(terms: list[str], cells: list[tuple], group: tuple = ()) -> Ol
     return _solve(group, terms, int(n.sum()), mean, cov, False)
 
 
+def _independent(cov: np.ndarray) -> list[int]:
+    """Columns, in order, that are no linear combination of a constant and the columns before them."""
+    keep = []
+    for j in range(len(cov)):
+        if cov[j, j] > 0.0:
+            some = [*keep, j]
+            spread = np.sqrt(np.diag(cov)[some])
+            if np.linalg.matrix_rank(cov[np.ix_(some, some)] / np.outer(spread, spread), hermitian=True) == len(some):
+                keep = some
+    return keep
+
+
 def _solve(group, terms, n, mean, cov, all_terms) -> OlsFit:
     p = len(terms)
     est, se, tv, pv = ([None] * p for _ in range(4))
     none = OlsFit(group, terms, n, est, se, tv, pv, None, None, None, None, None)
-    keep = [j for j in range(p - 1) if cov[j, j] > 0.0]
+    keep = _independent(cov[:-1, :-1])
     if n == 0 or all_terms and len(keep) < p - 1:
         return none
     spread = np.sqrt(np.diag(cov)[keep])
     alike = cov[np.ix_(keep, keep)] / np.outer(spread, spread)
-    if keep and np.linalg.matrix_rank(alike, hermitian=True) < len(keep):
-        return none
     inverse = np.linalg.inv(alike) / np.outer(spread, spread) if keep else np.zeros((0, 0))
     slopes, centre = inverse @ cov[keep, -1], mean[keep]
     tss = n * float(cov[-1, -1])

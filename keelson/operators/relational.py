@@ -49,17 +49,76 @@ def merge_all(dfs: list[DataFrame], on: list[list[str]] | list[str]) -> DataFram
 def merge_natural(left: DataFrame, right: DataFrame) -> DataFrame:
     """Full outer merge on all columns that two tables share; a NULL key matches a NULL key.
 
-    The shared columns come first, then those of ``left`` and of ``right``, NULL where a row has no match.
+    The shared columns come first, then those of ``left`` and of ``right``, NULL where a row has no match. Keys
+    with very many rows, such as NULL, are spread over several tasks.
     """
     keys = [c for c in left.columns if c in right.columns]
     if not keys:
         raise ValueError(f"no common column in {left.columns} and {right.columns}")
-    l, r = left.alias("l"), right.alias("r")
-    same = reduce(lambda a, b: a & b, [F.col(f"l.`{k}`").eqNullSafe(F.col(f"r.`{k}`")) for k in keys])
-    return l.join(r, same, "full").select(
-        *[F.coalesce(F.col(f"l.`{k}`"), F.col(f"r.`{k}`")).alias(k) for k in keys],
-        *[F.col(f"l.`{c}`") for c in left.columns if c not in keys],
-        *[F.col(f"r.`{c}`") for c in right.columns if c not in keys])
+    return merge_outer(left, right, keys)
+
+
+#: Groups into which keys are hashed to find those with very many rows.
+_KEY_GROUPS = 1 << 16
+
+
+def _heavy_keys(left: DataFrame, right: DataFrame, keys: list[str], most: int | None) -> tuple[DataFrame | None, int]:
+    """Keys with more than ``most`` rows in a table, with their rows in each (``_n0``, ``_n1``), and ``most``.
+
+    A first pass counts rows in a fixed number of groups of keys; only keys of large groups are counted by themselves.
+    Without ``most`` it is a quarter of what each shuffle task gets on average, so there are few such keys.
+    """
+    spark = left.sparkSession
+    group = F.pmod(F.xxhash64(*[f"`{k}`" for k in keys]), F.lit(_KEY_GROUPS))
+    sides = [df.select(*[f"`{k}`" for k in keys], group.alias("_group"), F.lit(i).alias("_side"))
+             for i, df in enumerate((left, right))]
+    rows = sides[0].unionByName(sides[1])
+    counts = rows.groupBy("_group", "_side").count().collect()
+    if most is None:
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        most = max(100_000, sum(r["count"] for r in counts) // (4 * tasks))
+    large = sorted({r["_group"] for r in counts if r["count"] > most})
+    if not large:
+        return None, most
+    per_key = rows.where(F.col("_group").isin(large)).groupBy(*keys).agg(
+        *[F.count_if(F.col("_side") == i).alias(f"_n{i}") for i in (0, 1)])
+    return saved(per_key.where(F.greatest("_n0", "_n1") > most)), most
+
+
+def merge_outer(left: DataFrame, right: DataFrame, keys: list[str], most: int | None = None) -> DataFrame:
+    """Full outer merge on ``keys``, a NULL key matching a NULL key, that no single key can slow down.
+
+    Keys with very many rows (``_heavy_keys``) are joined apart from the others: the rows of each side are dealt
+    into slices of about ``most`` rows, and every pair of slices meets in a task of its own. The keys come first,
+    then the other columns of ``left`` and of ``right``.
+    """
+    others = [[c for c in df.columns if c not in keys] for df in (left, right)]
+
+    def same(a: str, b: str, names) -> Column:
+        return reduce(lambda x, y: x & y, [F.col(f"{a}.`{k}`").eqNullSafe(F.col(f"{b}.`{k}`")) for k in names])
+
+    def joined(l: DataFrame, r: DataFrame, how: str, more: tuple = ()) -> DataFrame:
+        return l.alias("l").join(r.alias("r"), same("l", "r", [*keys, *more]), how).select(
+            *[F.coalesce(F.col(f"l.`{k}`"), F.col(f"r.`{k}`")).alias(k) for k in keys],
+            *[F.col(f"l.`{c}`") for c in others[0]], *[F.col(f"r.`{c}`") for c in others[1]])
+
+    heavy, most = _heavy_keys(left, right, keys, most)
+    if heavy is None:
+        return joined(left, right, "full")
+    out = joined(*[df.alias("t").join(heavy.alias("h"), same("t", "h", keys), "left_anti") for df in (left, right)],
+                 "full")
+    parts = []
+    for side, df in enumerate((left, right)):
+        rows = df.alias("t").join(heavy.alias("h"), same("t", "h", keys)).select(
+            "t.*", *[F.ceil(F.col(f"h._n{i}") / most).alias(f"_slices{i}") for i in (0, 1)])
+        own, other = f"_slices{side}", f"_slices{1 - side}"
+        alone = rows.where(F.col(other) == 0).select(*df.columns)
+        out = out.unionByName(joined(alone, right.limit(0), "left") if side == 0 else
+                              joined(left.limit(0), alone, "right"))
+        parts.append(rows.where(F.col(other) > 0).withColumn(
+            f"_slice{side}", F.pmod(F.monotonically_increasing_id(), F.col(own))).withColumn(
+            f"_slice{1 - side}", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))))
+    return out.unionByName(joined(*parts, "inner", ("_slice0", "_slice1")))
 
 
 def attach(df: DataFrame, other: DataFrame, key: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """The city-day panel of a geo ad experiment: spend, arm assignment and sales merged.
 
-Inputs are reduced to distinct rows, their ``YYYY-MM-DD`` date text is parsed once, and rows
-whose date does not parse are set aside as rejects. The two daily tables are full-outer matched
-on (city, day). The arm table is matched on city with a left join, which the optimizer may turn
+The ``YYYY-MM-DD`` date text of the daily tables is parsed, rows whose date does not parse are set aside as
+rejects, and the others are reduced to distinct rows. Jobs that store the panel parse each table once and write both
+parts. The two daily tables are full-outer matched on (city, day). The arm table is matched on city with a left join, which the optimizer may turn
 into a broadcast when the table is small, plus the assigned cities with no daily row at all;
 together these equal a full outer match without shuffling the daily panel a second time.
 """
@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions import parse_iso_date
-from keelson.operators.relational import merge_all
-from keelson.sources import read_table
+from keelson.operators.relational import merge_all, merge_outer
+from keelson.session import fresh_folder
+from keelson.sources import read_table, store_divided
 from keelson.sources import schemas
 
 PANEL_COLUMNS = ["gma", "date", "gma_group", "ad_clicks", "cost_clicks", "sales"]
@@ -40,46 +41,69 @@ def read_inputs(spark: SparkSession, folder: str) -> ExperimentInputs:
     )
 
 
-def valid_dates(df: DataFrame) -> DataFrame:
-    """Rows whose date text parses, with ``date`` as a date."""
-    return (df.withColumn("date", parse_iso_date(F.col("date")))
-            .where(F.col("date").isNotNull()))
+@dataclass
+class DailyRows:
+    """A daily table with ``date`` as a date, and its rows without a valid one, whose text is ``date_text``."""
+    valid: DataFrame
+    rejected: DataFrame
+
+
+@dataclass
+class ParsedInputs:
+    """The experiment inputs after the dates of both daily tables were parsed."""
+    ad_spend: DailyRows
+    assignment: DataFrame
+    sales: DailyRows
 
 
-def parse_daily(df: DataFrame) -> DataFrame:
-    """Distinct rows with ``date`` parsed; rows whose text does not parse are dropped.
+def parse_dates(inputs: ExperimentInputs, root: str | None = None) -> ParsedInputs:
+    """Parse the date text of both daily tables.
 
-    Valid text maps one to one onto dates, so parsing before the distinct changes nothing. The
-    distinct combines copies in each map task before its shuffle, so a row copied many times
-    never reaches one task; the (city, day) join then shuffles the deduplicated rows.
+    With ``root`` each table is read and parsed once and written below it, valid and rejected rows apart; all that
+    follows reads that copy. Otherwise both parts are plans over the raw input.
     """
-    return valid_dates(df).distinct()
+    def parsed(df: DataFrame, name: str) -> DailyRows:
+        day = parse_iso_date(F.col("date"))
+        rows = df.withColumn("date_text", F.when(day.isNull(), F.col("date"))).withColumn("date", day)
+        bad = F.col("date").isNull()
+        if root is None:
+            valid, rejected = rows.where(~bad), rows.where(bad)
+        else:
+            valid, rejected = store_divided(rows, bad, "rejected", fresh_folder(root, name))
+        return DailyRows(valid.drop("date_text"), rejected)
+    return ParsedInputs(parsed(inputs.ad_spend, "ad-spend"), inputs.assignment, parsed(inputs.sales, "gma-sales"))
+
 
+def _parsed(inputs: ExperimentInputs | ParsedInputs) -> ParsedInputs:
+    return inputs if isinstance(inputs, ParsedInputs) else parse_dates(inputs)
 
-def date_rejects(inputs: ExperimentInputs) -> DataFrame:
+
+def date_rejects(inputs: ExperimentInputs | ParsedInputs) -> DataFrame:
     """Raw rows per unparseable date text, per daily input (repeated rows counted each time)."""
-    def rejects(df: DataFrame, name: str) -> DataFrame:
-        bad = df.where(parse_iso_date(F.col("date")).isNull())
-        return (bad.groupBy(F.col("date").alias("date_text"))
-                .agg(F.count(F.lit(1)).cast("long").alias("num_rows"))
+    def rejects(rows: DailyRows, name: str) -> DataFrame:
+        return (rows.rejected.groupBy("date_text").agg(F.count(F.lit(1)).cast("long").alias("num_rows"))
                 .select(F.lit(name).alias("table_name"), "date_text", "num_rows"))
+    inputs = _parsed(inputs)
     return rejects(inputs.ad_spend, "ad_spend").unionByName(rejects(inputs.sales, "gma_sales"))
 
 
-def build_panel(inputs: ExperimentInputs) -> DataFrame:
+def build_panel(inputs: ExperimentInputs | ParsedInputs) -> DataFrame:
     """One row per matched (city, day) combination of spend and sales, with the city's arm.
 
     A (city, day) present in one daily table only has NULLs for the other's columns; a city
     without an arm has a NULL ``gma_group``; an assigned city without daily rows gives one row
     with a NULL date. Two different rows for one (city, day) in a daily table pair up.
+
+    The distinct combines copies in each map task, so a row copied many times never reaches one task. From stored
+    inputs, a (city, day) with very many different rows is also spread over several tasks.
     """
-    spend = parse_daily(inputs.ad_spend)
-    sales = parse_daily(inputs.sales)
+    merge = merge_outer if isinstance(inputs, ParsedInputs) else lambda a, b, on: merge_all([a, b], on)
+    inputs = _parsed(inputs)
+    spend, sales = inputs.ad_spend.valid, inputs.sales.valid
     arms = inputs.assignment.distinct()
-    daily = merge_all([spend, sales], ["gma", "date"])
+    daily = merge(spend.distinct(), sales.distinct(), ["gma", "date"])
     matched = daily.join(arms, "gma", "left")
-    cities = (valid_dates(inputs.ad_spend).select("gma")
-              .unionByName(valid_dates(inputs.sales).select("gma")).distinct())
+    cities = spend.select("gma").unionByName(sales.select("gma")).distinct()
     unmatched = (arms.join(cities, "gma", "left_anti")
                  .select("gma", F.lit(None).cast("date").alias("date"), "gma_group",
                          F.lit(None).cast("long").alias("ad_clicks"),

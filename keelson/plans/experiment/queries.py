@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keelson.plans.experiment import checks, models
-from keelson.plans.experiment.panel import build_panel, date_rejects, panel, read_inputs
+from keelson.plans.experiment.panel import build_panel, date_rejects, panel, parse_dates, read_inputs
 from keelson.plans.experiment.study import run_study
 from keelson.session import storage_root
 from keelson.sources import replace_table
@@ -13,8 +13,9 @@ from keelson.sources import replace_table
 
 def geo_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The city-day panel; rows with unparseable dates are counted in the table ``geo_date_rejects``."""
-    inputs = read_inputs(spark, folder)
-    replace_table(date_rejects(inputs), "geo_date_rejects", storage_root(spark))
+    root = storage_root(spark)
+    inputs = parse_dates(read_inputs(spark, folder), root)
+    replace_table(date_rejects(inputs), "geo_date_rejects", root)
     return build_panel(inputs)
 
 

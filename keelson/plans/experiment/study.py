@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.plans.experiment import checks, models
-from keelson.plans.experiment.panel import build_panel, date_rejects, read_inputs
+from keelson.plans.experiment.panel import build_panel, date_rejects, parse_dates, read_inputs
 from keelson.session import run_together
 from keelson.sources import replace_table
 
@@ -18,7 +18,7 @@ def run_study(spark: SparkSession, folder: str, root: str, level: float = 0.99)
     three joins); every check and fit reads that table, and they are submitted together so
     their Spark jobs overlap.
     """
-    inputs = read_inputs(spark, folder)
+    inputs = parse_dates(read_inputs(spark, folder), root)
     panel = replace_table(build_panel(inputs), "geo_panel", root)
     got = run_together({
         "rejects": lambda: date_rejects(inputs).agg(

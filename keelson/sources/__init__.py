@@ -4,11 +4,15 @@ from keelson.sources.tables import (
     conform,
     export_csv,
     infer_types,
+    load_csv,
+    load_exports,
     read_csv,
     read_table,
     replace_table,
     snake_case,
+    store_divided,
     write_csv,
 )
 
-__all__ = ["conform", "export_csv", "infer_types", "read_csv", "read_table", "replace_table", "snake_case", "write_csv"]
+__all__ = ["conform", "export_csv", "infer_types", "load_csv", "load_exports", "read_csv", "read_table",
+           "replace_table", "snake_case", "store_divided", "write_csv"]

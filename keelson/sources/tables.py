@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keelson.session import fresh_folder, table_path
+from keelson.functions import parse_iso_date
+from keelson.session import fresh_folder, run_together, storage_root, table_path
 from keelson.sources import schemas
 
 _DOTTED = re.compile(r"[.\s]+")
@@ -18,6 +19,8 @@ _WHOLE = r"^[+-]?[0-9]+$"
 _FRACTION = r"^([+-]?([0-9]+\.[0-9]*|\.[0-9]+|[0-9]+(?=[eE]))([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$"
 #: What an absent CSV field reads as; a control character, so that no text equals it.
 _ABSENT = "\u0001"
+#: The whole text of a record with too few or too many fields.
+_RECORD = "csv_record"
 
 
 def snake_case(name: str) -> str:
@@ -61,19 +64,122 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              multi_line: bool = False) -> DataFrame:
     """Read a headed CSV file or folder.
 
-    With a schema, values are parsed into it and a malformed record fails the read. Without one,
+    With a schema, every value of every record is checked against it first, whichever columns are used later,
+    and any malformed record stops the load (``load_csv`` sets such records aside instead). Without one,
     the types follow from all values (``infer_types``). An empty field is NULL, a quoted empty one is
     empty text. Doubled quotes inside quoted fields are unescaped. Large files are split among
     tasks; ``multi_line`` reads quoted line breaks, at the price of one task for each file.
     """
-    reader = (spark.read.option("header", True).option("escape", '"').option("nullValue", _ABSENT)
-              .option("multiLine", multi_line))
     if schema is not None:
-        return reader.schema(schema).option("mode", "FAILFAST").csv(path)
-    df = reader.csv(path)
+        return _strict_load(spark, path, schema, fresh_folder(storage_root(spark), "csv-load"), multi_line)
+    df = _csv_reader(spark, multi_line).csv(path)
     return infer_types(df.toDF(*[snake_case(c) for c in df.columns]))
 
 
+def _csv_reader(spark: SparkSession, multi_line: bool):
+    return (spark.read.option("header", True).option("escape", '"').option("nullValue", _ABSENT)
+            .option("multiLine", multi_line))
+
+
+def _parsed(field: T.StructField) -> Column:
+    """A text column as the declared type, NULL where the text is no value of it."""
+    text = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, T.StringType):
+        return text
+    if isinstance(field.dataType, T.DateType):
+        return parse_iso_date(text)
+    value = text.try_cast(field.dataType)
+    if isinstance(field.dataType, T.IntegralType):
+        return F.when(text.rlike(_WHOLE), value)
+    if isinstance(field.dataType, T.FractionalType):
+        return F.when(text.rlike(_WHOLE) | text.rlike(_FRACTION), value)
+    return value
+
+
+def load_csv(spark: SparkSession, path: str, schema: T.StructType, target: str,
+             multi_line: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Load a headed CSV export with broken records: the sound rows, and the broken records apart.
+
+    The file is read once. A record is broken when a value is not of its column's type, a field is missing or there
+    are too many. Both parts are stored in one table at ``target``, divided by ``csv_broken``. Broken records have the
+    declared columns, NULL where a value is broken, and also ``csv_fields`` (all fields as written) and
+    ``csv_problems``: ``column_name`` and ``bad_text`` of each broken value, NULL text for a missing field. A record
+    with too many fields has one with a NULL name and the whole record.
+    """
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema]).add(_RECORD, T.StringType())
+    rows = (_csv_reader(spark, multi_line).schema(texts).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", _RECORD).csv(path))
+    # Quoted text may hold commas; the number of fields is known only for records with a wrong one.
+    plain = F.regexp_replace(_RECORD, '"[^"]*"', "")
+    number = F.length(plain) - F.length(F.replace(plain, F.lit(","), F.lit(""))) + 1
+
+    def problem(name, text: Column) -> Column:
+        return F.struct(F.lit(name).cast("string").alias("column_name"), text.cast("string").alias("bad_text"))
+
+    found = [F.when(number > len(schema), problem(None, F.col(_RECORD)))]
+    for i, field in enumerate(schema):
+        text = F.col(f"`{field.name}`")
+        found.append(F.when(number <= i, problem(field.name, F.lit(None)))
+                     .when(text.isNotNull() & _parsed(field).isNull(), problem(field.name, text)))
+    problems = F.filter(F.array(*found), lambda p: p.isNotNull())
+    checked = rows.select(
+        *[_parsed(f).alias(f.name) for f in schema], problems.alias("csv_problems"),
+        F.array(*[F.col(f"`{f.name}`") for f in schema]).alias("csv_fields"))
+    broken = F.size("csv_problems") > 0
+    good, bad = store_divided(checked.withColumn("csv_fields", F.when(broken, F.col("csv_fields"))),
+                              broken, "csv_broken", target)
+    return good.select(*[f"`{f.name}`" for f in schema]), bad
+
+
+def _strict_load(spark: SparkSession, path: str, schema: T.StructType, target: str, multi_line: bool) -> DataFrame:
+    sound, broken = load_csv(spark, path, schema, target, multi_line)
+    faults = broken.select(F.explode("csv_problems").alias("p")).select("p.*").limit(5).collect()
+    if faults:
+        listed = "; ".join(f"{r.column_name}: {r.bad_text!r}" for r in faults)
+        raise ValueError(f"malformed records in {path}: {listed}")
+    return sound
+
+
+def store_divided(df: DataFrame, flag: Column, name: str, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``df`` once to ``path``, in two partitions; returns the rows where ``flag`` is false and true.
+
+    Each part is read without the other's files.
+    """
+    df = df.withColumn(name, F.coalesce(flag, F.lit(False)))
+    df.write.partitionBy(name).parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
+    return back.where(~F.col(name)).drop(name), back.where(F.col(name)).drop(name)
+
+
+def load_exports(spark: SparkSession, folder: str, root: str) -> str:
+    """A folder that holds the input tables of ``folder`` as Parquet, every CSV export loaded and checked once.
+
+    Any malformed record stops the load. Without CSV exports this is ``folder`` itself; otherwise tables that are
+    Parquet already are copied beside the others.
+    """
+    def given(name: str) -> DataFrame | None:
+        try:
+            return spark.read.parquet(table_path(folder, name))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        return None
+
+    tables = {name: given(name) for name in schemas.BY_NAME}
+    if all(df is not None for df in tables.values()):
+        return folder
+    loaded = fresh_folder(root, "exports")
+
+    def load(name: str) -> None:
+        if tables[name] is not None:
+            tables[name].write.parquet(table_path(loaded, name))
+        else:
+            _strict_load(spark, table_path(folder, name, "csv"), schemas.BY_NAME[name], table_path(loaded, name), True)
+
+    run_together({name: lambda name=name: load(name) for name in tables})
+    return loaded
+
+
 def infer_types(df: DataFrame) -> DataFrame:
     """Cast text columns to the narrowest type that keeps every value, found in one pass.
 

@@ -1,5 +1,6 @@
 """Experiment fits against closed forms and NumPy least squares; distribution functions."""
 
+import datetime as dt
 import math
 import os
 
@@ -137,12 +138,29 @@ def test_weekday_without_rows_and_month_without_rows(spark):
         np.mean([60.0 + d % 5 for d in range(1, 29)]) - np.mean([50.0 + d % 4 for d in range(1, 29)]))
 
 
-def test_collinear_design_gives_null_statistics(spark):
-    # Made-up rows: b is exactly twice a, so the design is singular.
+def test_dependent_term_leaves_the_fit(spark):
+    # Made-up rows: b is exactly twice a.
     df = spark.createDataFrame([(1.0, 1.0, 2.0), (2.0, 2.0, 4.0), (2.5, 3.0, 6.0), (4.0, 4.0, 8.0)],
                                "y double, a double, b double")
-    fit = fit_ols(df, "y", ["a", "b"])[0]
-    assert fit.estimate == [None, None, None] and fit.r_squared is None
+    fit, alone = fit_ols(df, "y", ["a", "b"])[0], fit_ols(df, "y", ["a"])[0]
+    assert fit.estimate == alone.estimate + [None] and fit.std_error == alone.std_error + [None]
+    assert fit_ols(df, "y", ["a", "b"], all_terms=True)[0].estimate == [None] * 3
+
+
+def test_absent_baseline_leaves_out_the_last_term_alone(spark):
+    # Made-up sales of one test city: no January, and no Sunday in March.
+    days = [dt.date(2014, 2, 20) + dt.timedelta(k) for k in range(35)]
+    rows = [(1, d, 1, 0, 0.0, 100.0 + 7 * k % 31) for k, d in enumerate(days) if d.weekday() != 6]
+    panel = spark.createDataFrame(rows, "gma long, date date, gma_group int, ad_clicks long, cost_clicks double, sales double")
+    sales = np.array([r[5] for r in rows])
+    february = np.array([r[1].month == 2 for r in rows])
+    got = {r.term: r.estimate for r in models.month_effects(panel).collect()}
+    assert got.pop("march") is None
+    assert list(got.values()) == pytest.approx(
+        [sales[~february].mean(), sales[february].mean() - sales[~february].mean()])
+    march = {w: sales[[r[1].month == 3 and r[1].weekday() == w for r in rows]].mean() for w in range(6)}
+    got = [r.estimate for r in models.weekday_effects(panel).collect()]
+    assert got == [pytest.approx(march[5]), *(pytest.approx(march[w] - march[5]) for w in range(5)), None]
 
 
 def test_fit_keeps_precision_beside_a_large_offset(spark):

@@ -126,3 +126,28 @@ def test_design_vector_for_mllib(spark):
     df = spark.createDataFrame([(1, 0, 1.0), (0, 1, None), (1, 1, 2.0)], "y int, a int, b double")
     rows = design_vector(df, ["a", "b"]).select("features").collect()
     assert [list(r.features) for r in rows] == [[0.0, 1.0], [1.0, 2.0]]
+
+
+def test_outer_merge_with_heavy_keys_equals_the_plain_join(spark):
+    left = [(k, f"l{i}") for i, k in enumerate([None] * 40 + [1] * 60 + [2] * 50 + list(range(3, 30)))]
+    right = [(k, f"r{i}") for i, k in enumerate([None] * 30 + [1] * 2 + [5] * 45 + list(range(20, 50)))]
+    l, r = spark.createDataFrame(left, "k int, a string"), spark.createDataFrame(right, "k int, b string")
+    want = [(k, a, b) for k, a in left for j, b in right if j == k]
+    want += [(k, a, None) for k, a in left if k not in {j for j, _ in right}]
+    want += [(k, None, b) for k, b in right if k not in {j for j, _ in left}]
+    for most in (None, 10, 44):
+        got = relational.merge_outer(l, r, ["k"], most=most)
+        assert got.columns == ["k", "a", "b"]
+        assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, want))
+
+
+def test_half_of_all_rows_under_one_key_are_spread_over_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = spark.range(8000).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("k"), F.col("id").alias("a"))
+        other = spark.createDataFrame([(None, 1), (2, 2)], "k long, b int")
+        got = relational.merge_outer(rows, other, ["k"], most=500)
+        tasks = got.where("k IS NULL").groupBy(F.spark_partition_id().alias("task")).count().collect()
+        assert sum(r["count"] for r in tasks) == 4000 and max(r["count"] for r in tasks) < 3000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")

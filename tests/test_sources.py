@@ -10,7 +10,7 @@ from keelson.plans.figures import headline_figures
 from keelson.plans.marketplace import queries as marketplace
 from keelson.plans.outcome import queries as outcome
 from keelson.session import fresh_folder
-from keelson.sources import export_csv, read_csv, read_table, replace_table, schemas
+from keelson.sources import export_csv, load_csv, read_csv, read_table, replace_table, schemas
 
 
 def test_csv_keeps_every_text(spark, scratch):
@@ -62,6 +62,40 @@ def test_broken_row_stops_a_typed_load(spark, scratch):
         read_csv(spark, path, schemas.GEO_ASSIGNMENT).collect()
 
 
+def test_bad_value_in_a_column_that_no_figure_uses_stops_the_job(spark, data_root, scratch):
+    folder, staged = os.path.join(data_root, "sf0.001"), fresh_folder(scratch, "csv")
+    for name in schemas.BY_NAME:
+        df = read_table(spark, folder, name)
+        if name == "bids":  # hours made unreadable for the test
+            df = df.withColumn("hours", F.when(F.col("hours") == df.agg(F.min("hours")).first()[0], "not a number")
+                               .otherwise(F.col("hours").cast("string")))
+        export_csv(df, f"{staged}/{name}.csv")
+    with pytest.raises(ValueError, match="hours: 'not a number'"):
+        headline_figures(spark, staged)
+
+
+def test_broken_records_are_set_aside_whole(spark, scratch):
+    # Made-up records; the header is the first line of the file.
+    path = os.path.join(scratch, "bids.csv")
+    lines = ['job_id,provider_id,price_cents,hours,bid_type', 'j1,p1,500,1.5,fixed', ',p2,,NaN,"a, ""b""\nc"',
+             'j3,p3,n/a,unknown,fixed', 'j4,p4,700,2', '"j,5",p5,7.5,3,""', 'j6,p6,99999999999,1e2,x', 'j7,p7,1,2,x,more',
+             'j8', 'j9,p9, 12,+1.,']
+    with open(path, "w") as file:
+        file.write("\n".join(lines).replace("\\n", "\n") + "\n")
+    sound, broken = load_csv(spark, path, schemas.BIDS, fresh_folder(scratch, "load"), multi_line=True)
+    assert sound.schema == schemas.BIDS
+    assert sorted(str(tuple(r)) for r in sound.collect()) == [
+        "('j1', 'p1', 500, 1.5, 'fixed')", "(None, 'p2', None, nan, 'a, \"b\"\\nc')"]
+    got = {(r.job_id, r.column_name, r.bad_text) for r in broken.select("job_id", F.inline("csv_problems")).collect()}
+    assert got == {("j3", "price_cents", "n/a"), ("j3", "hours", "unknown"), ("j4", "bid_type", None),
+                   ("j,5", "price_cents", "7.5"), ("j6", "price_cents", "99999999999"), ("j7", None, lines[7]),
+                   *(("j8", c, None) for c in ("provider_id", "price_cents", "hours", "bid_type")),
+                   ("j9", "price_cents", " 12")}
+    assert {r.csv_fields[1] for r in broken.where("job_id = 'j3'").collect()} == {"p3"}
+    with pytest.raises(ValueError, match="malformed"):
+        read_csv(spark, path, schemas.BIDS, multi_line=True)
+
+
 def test_later_session_finds_the_latest_load(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     first = marketplace.table_catalog(spark, folder).collect()
