@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.session import saved
+
 VIOLATIONS_SCHEMA = ("table_name string, column_name string, rule string, "
                      "violations bigint, passed boolean")
 
@@ -94,3 +96,21 @@ def accept_unique(df: DataFrame, key: str,
     rejected_dups = (clean.join(conflicting, key, "left_semi").select(*cols)
                      .withColumn("rule", F.lit("duplicate_key")))
     return accepted, rejected_nulls.unionByName(rejected_dups)
+
+
+def accept_unique_in_two_passes(df: DataFrame, key: str, not_null: list[str] | tuple[str, ...] = (),
+                                small: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
+    """The result of ``accept_unique`` for tables in which few keys repeat.
+
+    A first pass counts the rows of each key, in buffers of fixed width, and writes the keys found twice or more. Only
+    their rows are compared whole; all others pass without a sort. Up to ``small`` repeated keys are sent to all tasks,
+    more are looked up in hash tables of their own partition.
+    """
+    required = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in {key, *not_null}])
+    repeated = saved(df.where(required).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+                     .where("_rows > 1").select(key))
+    repeated = F.broadcast(repeated) if repeated.count() <= small else repeated.hint("shuffle_hash")
+    accepted, rejected = accept_unique(
+        df.where(~required).unionByName(df.where(required).join(repeated, key, "left_semi")), key, not_null)
+    single = df.where(required).join(repeated, key, "left_anti")
+    return single.select(*df.columns).unionByName(accepted), rejected

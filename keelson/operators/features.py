@@ -49,9 +49,23 @@ def bin_label(x: Column, edges: list[float], labels: list[str]) -> Column:
     return F.when(x.isNotNull() & ~F.isnan(x), out)
 
 
-def one_hot(c: Column, levels: list[str], baseline: str | None = None,
-            prefix: str = "") -> dict[str, Column]:
-    """0/1 columns for ``levels`` except ``baseline``; any other value (or NULL) is all zeros."""
+def learn_levels(df: DataFrame, columns: dict[str, Column]) -> dict[str, list[str]]:
+    """The distinct texts of each of ``columns`` in the rows of ``df``, sorted, found in one pass; NULL is none."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), c.cast("string").alias("level"))
+                                for name, c in columns.items()]))
+    found = df.select(pairs.alias("p")).select("p.*").where("level IS NOT NULL").distinct().collect()
+    return {name: sorted(r["level"] for r in found if r["name"] == name) for name in columns}
+
+
+def one_hot(c: Column, levels: list[str] | None = None, baseline: str | None = None,
+            prefix: str = "", df: DataFrame | None = None) -> dict[str, Column]:
+    """0/1 columns for ``levels`` except ``baseline``; any other value (or NULL) is all zeros.
+
+    With ``levels=None`` they are learned from ``df``, the training rows. The columns can then be used on other rows,
+    where unseen levels give zeros.
+    """
+    if levels is None:
+        levels = learn_levels(df, {"level": c})["level"]
     return {f"{prefix}{lvl}".lower(): indicator(c == F.lit(lvl))
             for lvl in levels if lvl != baseline}
 

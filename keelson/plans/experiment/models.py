@@ -6,7 +6,7 @@ coefficient tables are built on the driver from a few numbers and returned as Da
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.operators.linear import fit_ols, fit_ols_cells
@@ -165,3 +165,30 @@ def incremental_sales(panel: DataFrame, cutoff: str = CUTOFF, z: float = Z99) ->
         F.try_divide(lift * total, "ad_spend").alias("roas"),
         F.try_divide((lift - margin) * total, "ad_spend").alias("roas_low"),
         F.try_divide((lift + margin) * total, "ad_spend").alias("roas_high"))
+
+
+def lift_by_day(panel: DataFrame, cutoff: str = CUTOFF, z: float = 2.575829) -> DataFrame:
+    """Added sales per test city on each day, with a 99% interval, and the total since the test began.
+
+    A city's change is its sales minus its own mean before ``cutoff``; cities without sales before it are left out. The
+    lift is the mean change of test cities minus that of control cities. Days before the test show whether the arms moved
+    alike. Without rows in both arms a day has no lift, which adds nothing to the total.
+    """
+    rows = panel.where(F.col("gma_group").isNotNull() & F.col("date").isNotNull() & F.col("sales").isNotNull()
+                       & ~F.isnan("sales")).select("gma", "gma_group", "date", "sales")
+    start = F.lit(cutoff).cast("date")
+    before = rows.where(F.col("date") < start).groupBy("gma").agg(F.avg("sales").alias("usual"))
+    change = F.col("sales") - F.col("usual")
+
+    def arm(value: int, name: str) -> list:
+        own = F.when(F.col("gma_group") == value, change)
+        return [F.count(own).alias(f"{name}_rows"), F.avg(own).alias(f"{name}_mean"), F.var_samp(own).alias(f"{name}_var")]
+
+    days = rows.join(before, "gma").groupBy("date").agg(*arm(1, "test"), *arm(0, "control"))
+    lift = F.col("test_mean") - F.col("control_mean")
+    half = z * F.sqrt(F.col("test_var") / F.col("test_rows") + F.col("control_var") / F.col("control_rows"))
+    half = F.when((F.col("test_rows") > 1) & (F.col("control_rows") > 1), half)
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)  # one row a day
+    added = F.when(F.col("date") >= start, F.coalesce(lift * F.col("test_rows"), F.lit(0.0)))
+    return days.select("date", "test_rows", "control_rows", lift.alias("lift"), (lift - half).alias("lift_low"),
+                       (lift + half).alias("lift_high"), F.sum(added).over(so_far).alias("sales_to_date"))

@@ -89,6 +89,11 @@ def incremental_sales(spark: SparkSession, folder: str) -> DataFrame:
     return models.incremental_sales(panel(spark, folder))
 
 
+def lift_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Added sales per test city for each day, and the total since the test began."""
+    return models.lift_by_day(panel(spark, folder))
+
+
 def significant_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Terms of the month, weekday and ROAS fits significant at 5% and 1%."""
     return models.experiment_significance(panel(spark, folder))

@@ -8,7 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.operators.constraints import accept_unique, require_clean, violations
+from keelson.operators.constraints import (
+    accept_unique,
+    accept_unique_in_two_passes,
+    require_clean,
+    violations,
+)
 from keelson.session import run_together
 from keelson.sources import read_table, replace_table
 from keelson.sources import schemas
@@ -90,8 +95,9 @@ def load_marketplace(spark: SparkSession, folder: str, root: str,
     """
     if strict:
         require_clean(constraint_violations(raw_jobs(spark, folder), raw_categories(spark, folder)))
-    jobs_ok, jobs_bad = accept_jobs(raw_jobs(spark, folder))
-    cats_ok, cats_bad = accept_categories(raw_categories(spark, folder))
+    jobs_ok, jobs_bad = accept_unique_in_two_passes(
+        raw_jobs(spark, folder), schemas.JOBS_KEY, schemas.JOBS_NOT_NULL)
+    cats_ok, cats_bad = accept_unique_in_two_passes(raw_categories(spark, folder), schemas.CATEGORIES_KEY)
     frames = {"jobs": jobs_ok, "bids": raw_bids(spark, folder), "categories": cats_ok,
               "quarantine": quarantine_rows(jobs_bad, cats_bad)}
     stored = run_together({name: (lambda df=df, name=name: replace_table(df, name, root))

@@ -7,8 +7,9 @@ raw tables; the load job itself writes the accepted tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keelson.plans.marketplace import customers, formatted, reports
+from keelson.plans.marketplace import customers, forecast, formatted, labels, reports
 from keelson.plans.marketplace.export import export_reports
 from keelson.plans.marketplace.load import (
     accepted_categories,
@@ -21,7 +22,8 @@ from keelson.plans.marketplace.load import (
     raw_jobs,
     stored_columns,
 )
-from keelson.session import storage_root
+from keelson.session import saved, storage_root
+from keelson.sources import replace_table
 
 
 def load(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,3 +190,32 @@ def time_to_booking(spark: SparkSession, folder: str) -> DataFrame:
 def area_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Users, posted and booked jobs per area and calendar month."""
     return customers.area_activity(accepted_jobs(spark, folder))
+
+
+def clean_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of areas and channels with their standard; stores ``clean_jobs`` and ``clean_categories``."""
+    out = []
+    for name, df, column in (("jobs", accepted_jobs(spark, folder), "area"),
+                             ("categories", accepted_categories(spark, folder), "channel")):
+        df = saved(df)
+        found = saved(labels.spellings(df, column))
+        replace_table(labels.cleaned(df, column, found), f"clean_{name}", storage_root(spark))
+        out.append(found.select(F.lit(name).alias("table_name"), "spelling", "standard", "num_rows"))
+    return out[0].unionByName(out[1])
+
+
+def areas_booked_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of areas that the same customers book."""
+    return labels.areas_booked_together(accepted_jobs(spark, folder))
+
+
+def booking_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of a booking within five days for jobs posted since July 2016, learned from those before.
+
+    Jobs of the last five days of June stay out: their outcome was not yet known. The effects that were learned are
+    stored as ``booking_effects``.
+    """
+    jobs = saved(forecast.with_outcome(accepted_jobs(spark, folder), accepted_categories(spark, folder)))
+    effects = replace_table(forecast.learn_effects(jobs.where("posted_date <= DATE '2016-06-25'")),
+                            "booking_effects", storage_root(spark))
+    return forecast.score(jobs.where("posted_date > DATE '2016-06-30'"), effects)

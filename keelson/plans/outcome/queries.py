@@ -87,6 +87,11 @@ def full_logit(spark: SparkSession, folder: str) -> DataFrame:
     return m.logit_table(spark, fit)
 
 
+def term_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """The full logit without its insignificant terms, removed round by round."""
+    return m.select_terms(m.full_features(p.load_train(spark, folder)), m.FULL_FEATURES)
+
+
 def full_logit_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Fit statistics of the full logit."""
     fit = m.fit_logit(m.full_features(p.load_train(spark, folder)), m.FULL_FEATURES)

@@ -232,12 +232,44 @@ def replace_table(df: DataFrame, name: str, root: str) -> DataFrame:
     Each call writes a new folder, so a rerun never reads files that it is overwriting, and the name
     always refers to the latest load, in later sessions too where the catalog is a lasting one. Files of
     earlier loads stay. A table of that name whose files belong to the catalog is left alone, with an error,
-    since replacing it would delete them. Returns the stored table.
+    since replacing it would delete them. Returns the stored table. ``LoadHistory`` also removes old loads.
     """
+    return df.sparkSession.read.parquet(_store_as(df, name, root))
+
+
+def _store_as(df: DataFrame, name: str, root: str) -> str:
     spark = df.sparkSession
     target = f"{spark.catalog.currentDatabase()}.{name}"
     if spark.catalog.tableExists(target) and spark.catalog.getTable(target).tableType == "MANAGED":
         raise ValueError(f"{target} is a managed table; drop or rename it first")
     path = fresh_folder(root, name)
     df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(target)
-    return spark.read.parquet(path)
+    return path
+
+
+class LoadHistory:
+    """The loads that a running job makes of one stored table.
+
+    Each load replaces the table ``name``. The ``keep`` loads before the current one stay readable, for readers that
+    started on them; the files of older ones are removed. Only folders that this object wrote itself are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, root: str, keep: int = 2):
+        self.spark, self.name, self.root, self.keep = spark, name, root, keep
+        self.paths: list[str] = []
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Make ``df`` the current load and expire the oldest; returns the stored table."""
+        self.paths.append(_store_as(df, self.name, self.root))
+        if len(self.paths) > self.keep + 1:
+            path, files = self._files(self.paths[-self.keep - 2])
+            files.delete(path, True)
+        return self.spark.read.parquet(self.paths[-1])
+
+    def readable(self) -> list[bool]:
+        """For each load, in order, whether its files are there."""
+        return [files.exists(path) for path, files in map(self._files, self.paths)]
+
+    def _files(self, folder: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -15,6 +15,7 @@ CASES = [
     (q.booking_conversion, "booking_conversion"),
     (q.booking_conversion_formatted, "booking_conversion_formatted"),
     (q.exact_single_booking_users, "exact_single_booking_users"),
+    (q.clean_labels, "clean_labels"),
     (q.bid_stats, "bid_stats"),
     (q.bid_stats_formatted, "bid_stats_formatted"),
     (q.bid_histogram, "bid_histogram"),
