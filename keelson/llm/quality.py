@@ -2,8 +2,8 @@
 
 A linear-chain model reads the lines of a document in order and marks each as content or
 boilerplate; Viterbi decoding finds the most likely marks. A document stays when enough of its words
-lie in content lines. The model learns on the driver from a bounded sample of labelled documents,
-whose lines take the label of their document.
+lie in content lines. The model learns on the driver from a bounded sample of labelled documents. Its training
+sequences join short runs of lines from good and bad ones, so that it learns to mark lines and where marks change.
 """
 
 from __future__ import annotations
@@ -88,25 +88,34 @@ def decode(scores: np.ndarray, steps: np.ndarray) -> np.ndarray:
 
 
 def fit(texts: list[tuple[str, int]], lines: int = 64, rounds: int = 200,
-        penalty: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
+        penalty: float = 1e-3, run: int = 8) -> tuple[np.ndarray, np.ndarray]:
     """Weights and steps of the model from texts with labels (1 content, 0 boilerplate).
 
-    Raises the mean log-likelihood by gradient steps that adapt to each weight. Texts are read in
-    runs of ``lines`` lines. Without texts of both labels everything counts as content.
+    Raises the mean log-likelihood by gradient steps that adapt to each weight. Runs of up to ``run`` lines of all
+    texts are dealt at random, by a fixed seed, into sequences of up to ``lines`` lines; each line keeps the label of
+    its text. Without texts of both labels everything counts as content.
     """
     weights, steps = np.zeros(len(FEATURES)), np.zeros((2, 2))
-    runs = [(x[k:k + lines], y) for t, y in texts for x in [_emissions(t.encode())[0]]
-            for k in range(0, len(x), lines)]
+    runs = [(x[k:k + run], y) for t, y in texts for x in [_emissions(t.encode())[0]]
+            for k in range(0, len(x), run)]
     if len({y for _, y in runs}) < 2:
         return weights, steps
-    n = len(runs)
-    x, here = np.zeros((n, lines, len(FEATURES))), np.zeros((n, lines), bool)
-    y = np.array([label for _, label in runs])
-    for i, (run, _) in enumerate(runs):
-        x[i, :len(run)], here[i, :len(run)] = run, True
+    sequences, filled = [[]], 0
+    for i in np.random.default_rng(0).permutation(len(runs)):
+        if filled + len(runs[i][0]) > lines:
+            sequences.append([])
+            filled = 0
+        sequences[-1].append(runs[i])
+        filled += len(runs[i][0])
+    n = len(sequences)
+    x, here, y = np.zeros((n, lines, len(FEATURES))), np.zeros((n, lines), bool), np.zeros((n, lines), int)
+    for i, sequence in enumerate(sequences):
+        found = np.concatenate([part for part, _ in sequence])
+        x[i, :len(found)], here[i, :len(found)] = found, True
+        y[i, :len(found)] = np.repeat([label for _, label in sequence], [len(part) for part, _ in sequence])
     both = here[:, 1:]
-    wanted_x = np.einsum("nlf,nl->f", x, here * y[:, None])
-    wanted_steps = np.diag([both[y == 0].sum(), both[y == 1].sum()]).astype(float)
+    wanted_x = np.einsum("nlf,nl->f", x, here * y)
+    wanted_steps = np.bincount((2 * y[:, :-1] + y[:, 1:])[both], minlength=4).reshape(2, 2).astype(float)
     speed, memory = 0.1, np.zeros(len(FEATURES) + 4)
     for _ in range(rounds):
         emit = np.stack([np.zeros((n, lines)), x @ weights], axis=2)

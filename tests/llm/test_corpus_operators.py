@@ -1,9 +1,11 @@
 """Each corpus operator against a plain version of itself, on small rows made up for the tests."""
 
 import hashlib
+import itertools
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,6 +126,24 @@ def test_language(spark):
     assert language.keep_identified(docs_of(spark, odd), model).count() == 2
 
 
+def test_lines_are_marked_by_the_likeliest_sequence():
+    rng = np.random.default_rng(7)
+    for n in range(1, 11):
+        scores, steps = rng.normal(size=n), rng.normal(size=(2, 2))
+
+        def total(marks):
+            return sum(s * m for s, m in zip(scores, marks)) + sum(steps[a, b] for a, b in zip(marks, marks[1:]))
+        assert tuple(quality.decode(scores, steps)) == max(itertools.product((0, 1), repeat=n), key=total)
+
+
+def test_a_text_of_two_halves_is_content_by_half():
+    prose, menu = "A calm line of plain words that says something.", "HOME | SHOP | CART | HELP | MORE | LOGIN | NEWS | FAQ | A"
+    model = quality.fit([("\n".join([prose] * 12), 1), ("\n".join([menu] * 12), 0)] * 20)
+    share = quality.assess("\n".join([prose] * 20 + [menu] * 20), model, 1, 1000, 0.5)
+    assert dict(zip([c.split()[0] for c in quality.REPORT.split(", ")], share))["content_share"] == pytest.approx(
+        9 / (9 + len(menu.split())), abs=0.05)
+
+
 def test_quality(spark, texts):
     junk = ["### *** %%% x | y | z\nA | B | C | D"] * 30
     model = quality.fit([("A calm line of plain words.\nAnother one follows here.", 1)] * 30
@@ -283,6 +303,15 @@ def test_matched_slots_tell_content_from_repeated_text(spark):
         i: " ".join(f"Long text {i} of part {k}" for k in range(i % 3 + 1)) for i in range(12)}
 
 
+def test_repeated_heading_and_text_beside_a_teaser_stay(spark):
+    rows = [(i, "http://a.example/", f"<body><article><h2>Summary of results</h2><p>own text {i}</p></article></body>")
+            for i in range(4)]
+    rows += [(10 + i, "http://b.example/", f"<body><div>Fixed</div><article>Teaser {i}</article><div id=content><h2>Title</h2>"
+              f"<p>The long main text of page {i}</p></div></body>") for i in range(4)]
+    assert texts_of(spark, rows) == ({i: f"Summary of results own text {i}" for i in range(4)} | {
+        10 + i: f"Teaser {i} Title The long main text of page {i}" for i in range(4)})
+
+
 def test_no_page_loses_its_only_content(spark):
     mixed = [(i, url, f"<body><{tag}>Text {i}</{tag}></body>") for i, (url, tag) in enumerate(
         (url, tag) for url in ("http://a.example/", None) for tag in ("article", "div", "section") * 3)]
