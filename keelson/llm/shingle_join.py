@@ -112,10 +112,14 @@ def _common(found: np.ndarray, counts: np.ndarray, frequent: int) -> np.ndarray:
     return np.where(rough > frequent, rough, 0)
 
 
-def _distinct(batch: pa.RecordBatch, width: int, seen: set):
-    """Node and set of the texts whose sets this task has not seen."""
+def _distinct(batch: pa.RecordBatch, width: int, seen: set, most: int | None = None):
+    """Node and set of the texts whose sets this task has not seen, without sets that surely have over ``most``."""
     for text in batch.column(0):
-        found = shingle_set(text.as_py(), width)
+        text = text.as_py()
+        # Each distinct word but the last few begins a shingle of its own.
+        if most is not None and len(set((text or "").encode().lower().split())) >= most + width:
+            continue
+        found = shingle_set(text, width)
         node = _node(found)
         if len(found) and node not in seen:
             seen.add(node)
@@ -214,10 +218,10 @@ def _index(width: int, percent: int, small: int, counts, frequent: int):
                 yield from zip(last.tolist(), range(rare, n))
 
     def run(batches):
-        seen = set()
+        seen, most = set(), None if (counts.value > frequent).any() else small
         for batch in batches:
             keys, nodes, sizes, places = [], [], [], []
-            for node, found in _distinct(batch, width, seen):
+            for node, found in _distinct(batch, width, seen, most):
                 for key, place in entries(found):
                     keys.append(key)
                     places.append(place)
