@@ -127,6 +127,43 @@ def describe(df: DataFrame, cols: list[str] | None = None,
               "q25 double, median double, q75 double, max double")
 
 
+def group_quantiles(df: DataFrame, keys: list[str], value: str, probs=(0.25, 0.5, 0.75)) -> DataFrame:
+    """For each group of ``keys`` the number ``n`` of its values and their exact ``quantiles``, an array like ``probs``.
+
+    Quantiles interpolate as in ``describe``. NULL values don't count; NULL is a key like any other. A group of any size
+    is spread over many tasks: distinct values are counted in order, and only ranges that hold a wanted rank are
+    looked at value by value.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = saved(df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_value"))
+                   .agg(F.count(F.lit(1)).alias("_n")).repartitionByRange(n, *keys, "_value")
+                   .withColumn("_range", F.spark_partition_id()))
+    group = Window.partitionBy(*keys)
+    heights = [(F.col("_total") - 1) * F.lit(float(p)) for p in probs]
+    wanted = F.array_distinct(F.array(*[f(h) for h in heights for f in (F.floor, F.ceil)]))
+
+    def within(end: str, size: str):
+        return F.filter("_ranks", lambda r: (r < F.col(end)) & (r >= F.col(end) - F.col(size)))
+
+    ranges = (counts.groupBy(*keys, "_range").agg(F.sum("_n").alias("_size"))
+              .withColumn("_end", F.sum("_size").over(group.orderBy("_range")))
+              .withColumn("_total", F.sum("_size").over(group)).withColumn("_ranks", wanted)
+              .withColumn("_ranks", within("_end", "_size")).where(F.size("_ranks") > 0))
+    same = reduce(lambda a, b: a & b, [F.col(f"c.`{k}`").eqNullSafe(F.col(f"r.`{k}`")) for k in keys],
+                  F.col("c._range") == F.col("r._range"))
+    rows = counts.alias("c").join(ranges.alias("r"), same).select("c.*", "_size", "_end", "_total", "_ranks")
+    upto = F.sum("_n").over(Window.partitionBy(*keys, "_range").orderBy("_value"))
+    found = (rows.withColumn("_upto", F.col("_end") - F.col("_size") + upto)
+             .select(*keys, "_total", "_value", F.explode(within("_upto", "_n")).alias("_rank"))
+             .groupBy(*keys, "_total").agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_value"))).alias("_at")))
+
+    def quantile(h):
+        low, high = (F.element_at("_at", f(h)) for f in (F.floor, F.ceil))
+        return F.when(low == high, low).otherwise(low + (h - F.floor(h)) * (high - low))
+
+    return found.select(*keys, F.col("_total").alias("n"), F.array(*[quantile(h) for h in heights]).alias("quantiles"))
+
+
 def describe_approx(df: DataFrame, cols: list[str] | None = None, accuracy: int = 10000) -> DataFrame:
     """As ``describe``, with quartiles from a bounded quantile sketch (rank error ~1/accuracy)."""
     cols = cols or numeric_columns(df)

@@ -6,10 +6,12 @@ raw tables; the load job itself writes the accepted tables.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.plans.marketplace import customers, forecast, formatted, labels, reports
+from keelson.plans.marketplace import customers, forecast, formatted, guides, intake, labels, reports
 from keelson.plans.marketplace.export import export_reports
 from keelson.plans.marketplace.load import (
     accepted_categories,
@@ -219,3 +221,28 @@ def booking_forecast(spark: SparkSession, folder: str) -> DataFrame:
     effects = replace_table(forecast.learn_effects(jobs.where("posted_date <= DATE '2016-06-25'")),
                             "booking_effects", storage_root(spark))
     return forecast.score(jobs.where("posted_date > DATE '2016-06-30'"), effects)
+
+
+def _jobs_with_standard_areas(spark: SparkSession, folder: str) -> DataFrame:
+    jobs = saved(accepted_jobs(spark, folder))
+    return saved(labels.cleaned(jobs, "area", saved(labels.spellings(jobs, "area"))))
+
+
+def price_guide(spark: SparkSession, folder: str) -> DataFrame:
+    """Usual prices and prices per hour of each area and type of bid."""
+    return guides.price_guide(raw_bids(spark, folder), _jobs_with_standard_areas(spark, folder))
+
+
+def provider_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The three providers most worth inviting to each open job."""
+    return guides.provider_suggestions(_jobs_with_standard_areas(spark, folder), raw_bids(spark, folder))
+
+
+def bid_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bid that arrived in the folder so far, once, with the area of its job and its problem.
+
+    A later run takes in only files that are new since the last one, or goes on where that one stopped.
+    """
+    name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return intake.take_in_bids(spark, f"{folder.rstrip('/')}/bids*.parquet", saved(accepted_jobs(spark, folder)),
+                               f"{storage_root(spark)}/bid-intake-{name}")

@@ -25,6 +25,9 @@ CASES = [
     (q.provider_scorecard, "provider_scorecard"),
     (q.time_to_booking, "time_to_booking"),
     (q.area_activity, "area_activity"),
+    (q.price_guide, "price_guide"),
+    (q.provider_suggestions, "provider_suggestions"),
+    (q.bid_intake, "bid_intake"),
 ]
 
 
