@@ -163,6 +163,15 @@ def test_quality(spark, texts):
     assert got[0].base_failed and quality.duplicate_lines([b"a b", b" ", b" ", b"a b"]) == 1
 
 
+@pytest.mark.parametrize("rows", [3_000, 30_000])
+def test_share_of_unique_rows_shuffled_does_not_grow(spark, rows):
+    docs = spark.range(rows).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    maybe, single = exact_dedup._marked(docs, "doc_id", "text", None)
+    shuffled = maybe.count()
+    assert shuffled + single.count() == rows and shuffled < 0.08 * rows
+    assert exact_dedup.bitmap_bits(10**7) == 27 and exact_dedup.bitmap_bits(10**12) == 28
+
+
 def test_packing_needs_no_more_sequences_than_best_fit():
     rng = random.Random(6)
     for _ in range(300):
