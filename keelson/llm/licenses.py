@@ -1,16 +1,19 @@
 """Find license notices in texts.
 
 A notice may stand anywhere in a text and may differ from its template in some words. For each
-template, windows a little longer than it slide over the text. MinHash bands of a window look up the
-template; there are as many bands as it takes to find a notice that is just similar enough with the
-probability ``guarantee``. The share of the template's shingles that the window really contains
+template, windows a little longer than it slide over the text. Windows that share a MinHash band with the
+template retrieve it; there are as many bands as it takes to find a notice that is just similar enough with
+the probability ``guarantee``. The share of the template's shingles that the window really contains
 then decides, also between related licenses at one place.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby
 from math import ceil, log
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -90,15 +93,18 @@ NOTICES = (
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if chr(c).isalnum() and c < 128 or c > 127 else 32
                 for c in range(256))
 ROWS = 2
+FACTOR = np.uint32(0x9E3779B1)
+#: Windows that are looked at together, and words of texts that are read together.
+BLOCK, TOGETHER = 1 << 14, 1 << 18
 
 
 class Template(NamedTuple):
+    """A notice with its distinct shingles, the windows that look for it and its band keys."""
     name: str
     width: int
-    shingles: np.ndarray
     step: int
     window: int
-    factors: np.ndarray
+    shingles: np.ndarray
     bands: np.ndarray
 
 
@@ -119,22 +125,24 @@ def shingled(words: np.ndarray, width: int) -> np.ndarray:
     return found ^ (found >> SHIFT)
 
 
-def banded(shingles: np.ndarray, factors: np.ndarray, step: int, window: int) -> np.ndarray:
-    """MinHash band keys (bands by windows) of windows of ``window`` shingles, ``step`` apart."""
-    mixed = shingles * factors[:, None]
-    mixed ^= mixed >> SHIFT
-    lows = np.minimum.reduceat(mixed, np.arange(0, len(shingles), step), axis=1)
-    parts = ceil(window / step)
-    least = lows[:, :max(1, lows.shape[1] - parts + 1)].copy()
-    for k in range(1, min(parts, lows.shape[1])):
-        np.minimum(least, lows[:, k:k + least.shape[1]], out=least)
-    return least[0::ROWS] * ODD + least[1::ROWS]
+@lru_cache(maxsize=64)
+def factors(count: int) -> np.ndarray:
+    return np.array([[xxh3_64_intdigest(bytes([k, 7])) | 1] for k in range(count)], np.uint64)
+
+
+def reordered(shingles: np.ndarray, count: int) -> np.ndarray:
+    """``count`` rows of 32-bit hashes of the shingles, each in an order of its own."""
+    return (shingles * factors(count) >> np.uint64(32)).astype(np.uint32)
+
+
+def band_keys(least: np.ndarray) -> np.ndarray:
+    return least[::ROWS] * FACTOR + least[1::ROWS]
 
 
 @lru_cache(maxsize=4)
 def prepare(notices: tuple[tuple[str, str], ...], width: int, contained: float,
             guarantee: float) -> list[Template]:
-    """Windows and bands for each notice.
+    """Windows and bands for each notice, in order of shingle width, step and window.
 
     A window holds any place of the notice whole. If the notice has n shingles of which k must be
     there, its Jaccard similarity to the window is at least k / (window + n - k), and one band of
@@ -145,53 +153,52 @@ def prepare(notices: tuple[tuple[str, str], ...], width: int, contained: float,
         words = word_hashes(text)
         shingles = np.unique(shingled(words, own := min(width, len(words))))
         n = len(shingles)
-        needed, step = ceil(contained * n), max(1, n // 5)
-        window = n + step - 1 if step > 1 else n
-        window = ceil(window / step) * step
+        needed, step = ceil(contained * n), 1 << max(1, n // 5).bit_length() - 1
+        window = ceil((len(words) - own + step) / step) * step
         alike = needed / (window + n - needed)
         count = 1 if alike == 1 else ceil(log(1 - guarantee) / log(1 - alike ** ROWS))
-        factors = np.array([xxh3_64_intdigest(bytes([k, 7])) | 1 for k in range(count * ROWS)], np.uint64)
-        bands = banded(shingles, factors, n, n)[:, 0]
-        out.append(Template(name, own, shingles, step, window, factors, bands))
-    return out
+        bands = band_keys(reordered(shingles, count * ROWS).min(axis=1))
+        out.append(Template(name, own, step, window, shingles, bands))
+    return sorted(out, key=attrgetter("width", "step", "window"))
 
 
-@lru_cache(maxsize=4)
-def vocabulary(notices: tuple[tuple[str, str], ...], width: int) -> dict[int, np.ndarray]:
-    """All shingles of the notices, sorted, by their width."""
-    found: dict[int, list] = {}
-    for words in (word_hashes(text) for _, text in notices):
-        own = min(width, len(words))
-        found.setdefault(own, []).append(shingled(words, own))
-    return {own: np.unique(np.concatenate(parts)) for own, parts in found.items()}
+def retrieve(shingles: np.ndarray, templates: list[Template]) -> Iterator[tuple[Template, int]]:
+    """Each of ``templates``, of one width, with the starts of the windows that share a band with it.
 
+    The least hashes of 2, 4, 8 ... neighbours are found once for all templates.
+    """
+    rows = ROWS * max(len(t.bands) for t in templates)
+    reach, top = max(t.window for t in templates), max(t.step for t in templates)
+    for start in range(0, len(shingles), BLOCK):
+        block = shingles[start:start + BLOCK + reach]
+        size, step = min(len(block), BLOCK), 1
+        level = np.full((rows, (ceil((size + reach) / top) + 1) * top), ~np.uint32(0))
+        level[:, :len(block)] = reordered(block, rows)
+        for wanted, alike in groupby(templates, attrgetter("step")):
+            while step < wanted:
+                level, step = np.minimum(level[:, ::2], level[:, 1::2]), 2 * step
+            alike = list(alike)
+            used = level[:ROWS * max(len(t.bands) for t in alike)]
+            least, parts = used[:, :ceil(size / step)].copy(), 1
+            for window, members in groupby(alike, attrgetter("window")):
+                for parts in range(parts, window // step):
+                    np.minimum(least, used[:, parts:parts + least.shape[1]], out=least)
+                parts = window // step
+                keys = band_keys(least)
+                for t in members:
+                    hit = (keys[:len(t.bands)] == t.bands[:, None]).any(axis=0)
+                    for at in np.flatnonzero(hit).tolist():
+                        yield t, start + at * step
 
-def find_notices(text: str | None, templates: list[Template], contained: float,
-                 known: dict[int, np.ndarray]) -> dict[str, float]:
-    """The names of the notices in ``text``, with the largest share of shingles found.
 
-    Of different licenses at one place, the one with most shingles there counts. ``known`` has the
-    shingles of all templates: those with too few in the whole text are not looked for.
+def decide(places: list[tuple], n_words: int) -> dict[str, float]:
+    """The notices of a text by name, with the largest share of shingles found.
+
+    Of different licenses at one place, the one with most shingles there counts.
     """
-    words, by_width, places = word_hashes(text or ""), {}, []
-    for width, ours in known.items():
-        shingles = shingled(words, width)
-        at = np.minimum(np.searchsorted(ours, shingles), len(ours) - 1)
-        by_width[width] = shingles, np.unique(shingles[ours[at] == shingles])
-    for t in templates:
-        shingles, present = by_width[t.width]
-        if not len(present) or np.isin(t.shingles, present).mean() < contained:
-            continue
-        hit = (banded(shingles, t.factors, t.step, t.window) == t.bands[:, None]).any(axis=0)
-        for at in np.flatnonzero(hit) * t.step:
-            there = np.isin(t.shingles, shingles[at:at + t.window])
-            if there.mean() >= contained:
-                inside = at + np.flatnonzero(np.isin(shingles[at:at + t.window], t.shingles))
-                places.append((-int(there.sum()), -float(there.mean()), t.name, int(inside[0]),
-                               int(inside[-1]) + t.width))
     found: dict[str, float] = {}
     names = {name: k for k, name in enumerate(sorted({p[2] for p in places}), 1)}
-    taken = np.zeros(len(words), np.int32)
+    taken = np.zeros(n_words, np.int32)
     for _, share, name, start, end in sorted(places):
         part = taken[start:end]
         if 2 * np.count_nonzero((part > 0) & (part != names[name])) <= end - start:
@@ -200,6 +207,41 @@ def find_notices(text: str | None, templates: list[Template], contained: float,
     return found
 
 
+def _in_texts(texts: list[np.ndarray], templates: list[Template], contained: float) -> Iterator[dict[str, float]]:
+    """The notices in each of ``texts`` (word hashes). The texts are read as one; no notice goes over an end."""
+    ends = np.cumsum([0, *map(len, texts)])
+    words, places = np.concatenate(texts), {}
+    for width, members in groupby(templates, attrgetter("width")):
+        shingles = shingled(words, width)
+        for t, at in retrieve(shingles, list(members)):
+            k = int(np.searchsorted(ends, at, "right")) - 1
+            while k < len(texts) and ends[k] < at + t.window:
+                first = max(at, int(ends[k]))
+                here = shingles[first:max(first, min(at + t.window, int(ends[k + 1]) - width + 1))]
+                there = np.isin(t.shingles, here)
+                if there.mean() >= contained:
+                    inside = first - int(ends[k]) + np.flatnonzero(np.isin(here, t.shingles))
+                    places.setdefault(k, []).append((-int(there.sum()), -float(there.mean()), t.name,
+                                                     int(inside[0]), int(inside[-1]) + width))
+                k += 1
+    for k, text in enumerate(texts):
+        yield decide(places[k], len(text)) if k in places else {}
+
+
+def find_notices(texts: Iterable[str | None], templates: list[Template],
+                 contained: float) -> Iterator[dict[str, float]]:
+    """For each text the names of its notices, with the largest share of shingles found."""
+    held, size = [], 0
+    for text in texts:
+        held.append(word_hashes(text or ""))
+        size += len(held[-1])
+        if size >= TOGETHER:
+            yield from _in_texts(held, templates, contained)
+            held, size = [], 0
+    if held:
+        yield from _in_texts(held, templates, contained)
+
+
 def scan_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, width: int = 5,
                   contained: float = 0.8, guarantee: float = 0.999) -> DataFrame:
     """License notices in ``docs`` (``doc_id``, ``text``): one row for each document and license.
@@ -212,11 +254,11 @@ def scan_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
-        templates, known = prepare(notices, width, contained, guarantee), vocabulary(notices, width)
+        templates = prepare(notices, width, contained, guarantee)
         for batch in batches:
-            rows = [(at, name, share) for at, text in enumerate(batch.column(1))
-                    for name, share in sorted(find_notices(
-                        text.as_py(), templates, contained, known).items())]
+            texts = (text.as_py() for text in batch.column(1))
+            rows = [(at, name, share) for at, found in enumerate(find_notices(texts, templates, contained))
+                    for name, share in sorted(found.items())]
             at, names, shares = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(at, pa.int64())), pa.array(names, pa.string()),

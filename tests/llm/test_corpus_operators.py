@@ -355,6 +355,31 @@ def test_related_licenses_keep_their_names(spark):
     assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(cases))
 
 
+def test_bands_retrieve_altered_notices():
+    # Notices with some words replaced, made up for the test, among other words.
+    rng, texts, alike = random.Random(5), [], []
+    for notice in licenses.NOTICES * 12:
+        words = notice[1].split()
+        for _ in range(len(words) // 30):
+            words[rng.randrange(len(words))] = rng.choice(WORDS)
+        t = licenses.prepare((notice,), 5, 0.8, 0.999)[0]
+        here = licenses.shingled(licenses.word_hashes(" ".join(words)), t.width)
+        alike.append(np.isin(t.shingles, here).mean() >= 0.8)
+        before, after = (rng.choices(WORDS, k=rng.randrange(90)) for _ in range(2))
+        texts.append(" ".join(before + words + after))
+    templates = licenses.prepare(licenses.NOTICES, 5, 0.8, 0.999)
+    found = list(licenses.find_notices(texts, templates, 0.8))
+    missed = sum(enough and not names for enough, names in zip(alike, found, strict=True))
+    assert sum(alike) > 500 and missed <= 1
+
+
+def test_notices_do_not_run_over_the_end_of_a_text():
+    notice = dict(licenses.NOTICES)["ISC"].split()
+    texts = [" ".join(notice[:15]), " ".join(notice[15:]), None, "", " ".join(notice), "All rights", "reserved"]
+    templates = licenses.prepare(licenses.NOTICES, 5, 0.8, 0.999)
+    assert [list(x) for x in licenses.find_notices(texts, templates, 0.8)] == [[], [], [], [], ["ISC"], [], []]
+
+
 def test_preferences(spark):
     # Made-up turns.
     kind = "conv_id long, turn long, role string, text string"
