@@ -1,7 +1,7 @@
 """Column profiles, exact and approximate quantiles, value counts and count tables.
 
-Exact quantiles never gather a column in one task: each distinct value is counted once, and the wanted
-ranks are found from running counts over ranges of values.
+Exact quantiles never gather a column in one task. A sketch tells between which values each wanted rank lies;
+only the values there are counted one by one, and running counts over ranges of them give the exact value.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,8 @@ from keelson.session import saved
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
             T.DecimalType)
 _FLOATING = (T.FloatType, T.DoubleType)
+#: A sketch marks every thousandth of a column's values, each within a tenth of that distance.
+MARKS = 1000
 
 
 def _is_floating(df: DataFrame, c: str) -> bool:
@@ -56,23 +58,53 @@ def long_values(df: DataFrame, cols: list[str]) -> DataFrame:
             .where(F.col("value").isNotNull() & ~F.isnan("value")))
 
 
+def _marks() -> Column:
+    return F.percentile_approx("value", [k / MARKS for k in range(MARKS + 1)], 10 * MARKS).alias("marks")
+
+
 def _moments(values: DataFrame) -> DataFrame:
     return values.groupBy("column_name").agg(
         F.count(F.lit(1)).cast("long").alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.max("value").alias("max"))
+        F.max("value").alias("max"), _marks())
 
 
-def exact_order_statistics(values: DataFrame, wanted: dict[str, set[int]]) -> dict:
-    """The ``k``-th smallest value (0-based) per ``(column_name, k)`` of ``wanted``.
+def brackets(ranks: set[int], n: int, marks: list[float]) -> list[tuple[float, float]]:
+    """Separate ranges of values, in order, in which a sketch of ``n`` values places the ``ranks``."""
+    out: list[tuple[float, float]] = []
+    for k in sorted(ranks):
+        below, above = math.floor(k * MARKS / n) - 1, math.ceil((k + 1) * MARKS / n) + 1
+        low = marks[below] if below >= 0 else -math.inf
+        high = marks[above] if above <= MARKS else math.inf
+        if out and low <= out[-1][1]:
+            out[-1] = out[-1][0], max(high, out[-1][1])
+        else:
+            out.append((low, high))
+    return out
+
+
+def counted_within(values: DataFrame, ranges: dict[str, list[tuple[float, float]]]) -> DataFrame:
+    """How often each value inside the ``ranges`` of its column occurs.
 
-    Values are counted once, in order of column and value over many tasks. The sizes of these value ranges tell
-    which of them hold the wanted ranks, and running counts are made in those alone.
+    ``passed`` is the number of ranges below a value. All values between two ranges are one row with a NULL value,
+    which comes before those of the next range; so running counts in this order are ranks in the whole column.
     """
+    known = values.sparkSession.createDataFrame(
+        list(ranges.items()), "column_name string, ranges array<struct<low:double,high:double>>")
+    value = F.col("value")
+    passed = F.size(F.filter("ranges", lambda r: r["high"] < value))
+    inside = F.exists("ranges", lambda r: value.between(r["low"], r["high"]))
+    return (values.join(F.broadcast(known), "column_name")
+            .select("column_name", passed.alias("passed"), F.when(inside, value).alias("value"))
+            .groupBy("column_name", "passed", "value").agg(F.count(F.lit(1)).alias("n")))
+
+
+def _at_ranks(values: DataFrame, wanted: dict[str, set[int]], ranges: dict) -> dict:
+    """The values at the ``wanted`` ranks, as far as they lie in the ``ranges``."""
     spark = values.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = saved(values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-                   .repartitionByRange(n, "column_name", "value")
+    order = ["passed", "value"]
+    counts = saved(counted_within(values, ranges).repartitionByRange(n, "column_name", *order)
                    .withColumn("range", F.spark_partition_id()))
     before = Window.partitionBy("column_name").orderBy("range")
     ranks = spark.createDataFrame([(c, sorted(ks)) for c, ks in wanted.items()],
@@ -81,16 +113,35 @@ def exact_order_statistics(values: DataFrame, wanted: dict[str, set[int]]) -> di
     def within(end: str, size: str):
         return F.filter("ranks", lambda r: (r < F.col(end)) & (r >= F.col(end) - F.col(size)))
 
-    ranges = (counts.groupBy("column_name", "range").agg(F.sum("n").alias("size"))
-              .withColumn("end", F.sum("size").over(before)).join(F.broadcast(ranks), "column_name")
-              .withColumn("ranks", within("end", "size")).where(F.size("ranks") > 0))
-    inside = Window.partitionBy("column_name", "range").orderBy("value")
-    found = (counts.join(F.broadcast(ranges), ["column_name", "range"])
+    parts = (counts.groupBy("column_name", "range").agg(F.sum("n").alias("size"))
+             .withColumn("end", F.sum("size").over(before)).join(F.broadcast(ranks), "column_name")
+             .withColumn("ranks", within("end", "size")).where(F.size("ranks") > 0))
+    inside = Window.partitionBy("column_name", "range").orderBy(*order)
+    found = (counts.join(F.broadcast(parts), ["column_name", "range"])
              .withColumn("upto", F.col("end") - F.col("size") + F.sum("n").over(inside))
+             .where(F.col("value").isNotNull())
              .select("column_name", "value", F.explode(within("upto", "n")).alias("rank")))
     return {(r.column_name, r["rank"]): r.value for r in found.collect()}
 
 
+def exact_order_statistics(values: DataFrame, wanted: dict[str, set[int]],
+                           sketches: dict | None = None) -> dict:
+    """The ``k``-th smallest value (0-based) per ``(column_name, k)`` of ``wanted``.
+
+    ``sketches`` has ``count`` and ``marks`` of each column, where they are known already. Ranks come from exact counts,
+    so a sketch that is off costs a second pass over its column and never a wrong value.
+    """
+    if sketches is None:
+        sketches = {r.column_name: r for r in values.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("count"), _marks()).collect()}
+    found = _at_ranks(values, wanted, {c: brackets(ks, sketches[c]["count"], sketches[c]["marks"])
+                                       for c, ks in wanted.items()})
+    missed = {c: left for c, ks in wanted.items() if (left := {k for k in ks if (c, k) not in found})}
+    if missed:
+        found |= _at_ranks(values, missed, {c: [(-math.inf, math.inf)] for c in missed})
+    return found
+
+
 def _interpolated(stats: dict, column: str, n: int, p: float):
     if n == 0:
         return None
@@ -114,7 +165,7 @@ def describe(df: DataFrame, cols: list[str] | None = None,
         n = moments[c]["count"] if c in moments else 0
         if n:
             wanted[c] = {f(((n - 1) * p)) for p in probs for f in (math.floor, math.ceil)}
-    stats = exact_order_statistics(values, wanted) if wanted else {}
+    stats = exact_order_statistics(values, wanted, moments) if wanted else {}
     rows = []
     for c in cols:
         m = moments.get(c)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keelson.plans.marketplace import formatted, reports
 from keelson.plans.marketplace.load import load_marketplace
-from keelson.session import fresh_folder, run_together
+from keelson.session import fresh_folder, run_together, saved
 from keelson.sources import write_csv
 
 
@@ -20,16 +20,17 @@ def report_tables(jobs: DataFrame, bids: DataFrame, categories: DataFrame) -> di
 
     Values are ``(frame, small)``. Each frame carries an ``_order`` column giving the report
     order; ``small`` reports (bounded by months, channels or bins) are written as one file. The
-area report grows with free-text areas and, like the per-job reports, is written as ordered
-part files.
+    area report grows with free-text areas and, like the per-job reports, is written as ordered
+    part files. The jobs are summed up by user once, for all three reports about users.
     """
+    users = saved(reports.per_user(jobs))
     q1 = reports.monthly_posted_booked(jobs).withColumn(
         "_order", F.coalesce(F.col("month_num"), F.lit(13)))
-    q2 = reports.new_vs_repeat(jobs).withColumn("_order", F.col("month_num"))
+    q2 = reports.new_vs_repeat(jobs, users=users).withColumn("_order", F.col("month_num"))
     q3 = formatted.booking_conversion_formatted(jobs).withColumnRenamed("position", "_order")
     q4 = formatted.rate_by_area_formatted(jobs).withColumnRenamed("position", "_order")
-    q5 = formatted.rate_by_channel_formatted(jobs, categories).withColumnRenamed("position", "_order")
-    q6 = formatted.single_booking_formatted(jobs).withColumn("_order", F.lit(1))
+    q5 = formatted.rate_by_channel_formatted(jobs, categories, users).withColumnRenamed("position", "_order")
+    q6 = formatted.single_booking_formatted(jobs, users).withColumn("_order", F.lit(1))
     q7 = (reports.bid_stats_with_mean(bids)
           .withColumn("_order", -F.coalesce(F.col("mean_price"), F.lit(float("inf"))))
           .withColumn("avg_payment", formatted.pad(formatted.money_label(F.col("avg_payment")), 10)))

@@ -48,15 +48,16 @@ def rate_by_area_formatted(jobs: DataFrame) -> DataFrame:
     return _rate_formatted(reports.booking_rate(jobs, "area"), "area", "job_area")
 
 
-def rate_by_channel_formatted(jobs: DataFrame, categories: DataFrame) -> DataFrame:
+def rate_by_channel_formatted(jobs: DataFrame, categories: DataFrame,
+                              users: DataFrame | None = None) -> DataFrame:
     """The channel report as display text, numbered in report order."""
-    return _rate_formatted(reports.booking_rate_by_channel(jobs, categories), "channel",
+    return _rate_formatted(reports.booking_rate_by_channel(jobs, categories, users=users), "channel",
                            "user_category")
 
 
-def single_booking_formatted(jobs: DataFrame) -> DataFrame:
+def single_booking_formatted(jobs: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """The single-booking figure right-aligned in 13 characters."""
-    return reports.single_booking_jobs(jobs).select(
+    return reports.single_booking_jobs(jobs, users=users).select(
         pad(F.col("single_booking_jobs"), 13).alias("users_booking_only_1_job"))
 
 

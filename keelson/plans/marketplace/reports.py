@@ -29,6 +29,23 @@ def _count(cond: Column | None = None) -> Column:
     return (F.count(F.lit(1)) if cond is None else F.count_if(cond)).cast("long")
 
 
+def per_user(jobs: DataFrame) -> DataFrame:
+    """One row per user: jobs posted and booked, months booked in (a bit for each), first and last booking date.
+
+    The reports about users need no more of the jobs, so a run of several stores this once and passes it to them as
+    ``users``. All figures have a fixed width and are combined in every map task, however many jobs an account has.
+    """
+    booked = F.col("booked_date")
+    return jobs.groupBy("user_id").agg(
+        _count().alias("posted"), _count(booked.isNotNull()).alias("booked"),
+        F.bit_or(F.pow(F.lit(2), F.month(booked)).cast("int")).alias("booked_months"),
+        F.min(booked).alias("first_booked"), F.max(booked).alias("last_booked"))
+
+
+def _booking_users(jobs: DataFrame) -> DataFrame:
+    return per_user(jobs.where(F.col("booked_date").isNotNull()))
+
+
 # Q1 ----------------------------------------------------------------------------------------
 
 def _posting_and_booking_events(jobs: DataFrame, period) -> DataFrame:
@@ -95,7 +112,7 @@ def _new_vs_repeat(jobs: DataFrame, period) -> DataFrame:
                                     _count(F.col("p") != F.col("first")).alias("repeat_customers"))
 
 
-def new_vs_repeat(jobs: DataFrame, period: str = "month") -> DataFrame:
+def new_vs_repeat(jobs: DataFrame, period: str = "month", users: DataFrame | None = None) -> DataFrame:
     """Distinct new and repeat booking customers per calendar month (year ignored).
 
     ``period="year_month"`` gives the calendar reading of ``new_vs_repeat_year_month``.
@@ -109,16 +126,14 @@ def new_vs_repeat(jobs: DataFrame, period: str = "month") -> DataFrame:
     """
     if period == "year_month":
         return new_vs_repeat_year_month(jobs)
-    per_user = (jobs.where(F.col("booked_date").isNotNull())
-                .groupBy("user_id")
-                .agg(F.bit_or(F.pow(F.lit(2), F.month("booked_date")).cast("int")).alias("mask")))
-    mask = F.col("mask")
+    users = users or _booking_users(jobs)
+    mask = F.col("booked_months")
     counts = []
     for m in range(1, 13):
         booked = F.shiftright(mask, m).bitwiseAND(F.lit(1)) == 1
         first = booked & (mask.bitwiseAND(F.lit((1 << m) - 1)) == 0)
         counts += [_count(first).alias(f"new_{m}"), _count(booked & ~first).alias(f"rep_{m}")]
-    totals = per_user.agg(*counts)
+    totals = users.agg(*counts)
     months = F.explode(F.array(*[
         F.struct(F.lit(m).alias("month_num"), F.col(f"new_{m}").alias("new_customers"),
                  F.col(f"rep_{m}").alias("repeat_customers")) for m in range(1, 13)]))
@@ -198,46 +213,36 @@ def booking_rate(jobs: DataFrame, by: str = "area", match_null_group: bool = Fal
 
 
 def booking_rate_by_channel(jobs: DataFrame, categories: DataFrame,
-                            match_null_group: bool = False) -> DataFrame:
+                            match_null_group: bool = False, users: DataFrame | None = None) -> DataFrame:
     """Booking rate per acquisition channel; jobs of users without a channel row drop out.
 
     Jobs are first reduced to one row per user (map-side partial aggregation absorbs heavy
     accounts), so the join with ``categories`` is between two user-keyed tables.
     """
-    per_user = jobs.groupBy("user_id").agg(
-        _count().alias("_posted"), _count(F.col("booked_date").isNotNull()).alias("_booked"))
-    matched = per_user.join(categories.select("user_id", "channel"), "user_id", "inner")
-    per = matched.groupBy("channel").agg(F.sum("_posted").alias("_posted"),
-                                         F.sum("_booked").alias("_booked"))
+    matched = (users or per_user(jobs)).join(categories.select("user_id", "channel"), "user_id", "inner")
+    per = matched.groupBy("channel").agg(F.sum("posted").alias("_posted"),
+                                         F.sum("booked").alias("_booked"))
     return _rate_report(per, "channel", match_null_group).select(
         "channel", "is_total", "posted", "booked", "booking_rate")
 
 
 # Q6 ----------------------------------------------------------------------------------------
 
-def _per_booking_user(jobs: DataFrame) -> DataFrame:
-    return (jobs.where(F.col("booked_date").isNotNull())
-            .groupBy("user_id")
-            .agg(_count().alias("n"), F.min("booked_date").alias("lo"),
-                 F.max("booked_date").alias("hi")))
-
-
-def single_booking_jobs(jobs: DataFrame, exact_users: bool = False) -> DataFrame:
+def single_booking_jobs(jobs: DataFrame, exact_users: bool = False, users: DataFrame | None = None) -> DataFrame:
     """Booked jobs whose user booked on one distinct date only (counts job rows, not users).
 
     ``exact_users=True`` counts users with exactly one booked job instead.
     """
     if exact_users:
         return exact_single_booking_users(jobs)
-    return _per_booking_user(jobs).agg(
-        F.coalesce(F.sum(F.when(F.col("lo") == F.col("hi"), F.col("n"))), F.lit(0))
-        .cast("long").alias("single_booking_jobs"))
+    one_date = F.col("first_booked") == F.col("last_booked")
+    return (users or _booking_users(jobs)).agg(
+        F.coalesce(F.sum(F.when(one_date, F.col("booked"))), F.lit(0)).cast("long").alias("single_booking_jobs"))
 
 
 def exact_single_booking_users(jobs: DataFrame) -> DataFrame:
     """Users with exactly one booked job."""
-    return _per_booking_user(jobs).agg(
-        _count(F.col("n") == 1).alias("single_booking_users"))
+    return _booking_users(jobs).agg(_count(F.col("booked") == 1).alias("single_booking_users"))
 
 
 # Q7 - Q9 -----------------------------------------------------------------------------------

@@ -6,8 +6,10 @@ import os
 from pyspark.sql import functions as F
 
 from keelson.plans.experiment.study import run_study
+from keelson.plans.marketplace import reports
 from keelson.plans.marketplace.export import export_reports
 from keelson.plans.marketplace.load import load_marketplace
+from keelson.session import saved
 
 
 def test_load_stores_tables_and_quarantine(spark, data_root, scratch):
@@ -92,3 +94,13 @@ def test_study_reports_fit_quality(spark, data_root, scratch):
     figures = {r.figure: r.value for r in
                run_study(spark, os.path.join(data_root, "sf0.001"), scratch).collect()}
     assert figures["roas_std_error"] > 0 and 0 <= figures["roas_r_squared"] <= 1
+
+
+def test_reports_about_users_need_only_their_stored_figures(spark, data_root, scratch):
+    tables = load_marketplace(spark, os.path.join(data_root, "sf0.001"), scratch)
+    users, jobs = saved(reports.per_user(tables.jobs)), set(tables.jobs.inputFiles())
+    for report in (reports.new_vs_repeat, reports.single_booking_jobs,
+                   lambda df, **given: reports.booking_rate_by_channel(df, tables.categories, **given)):
+        plain, made = report(tables.jobs), report(tables.jobs, users=users)
+        assert jobs & set(plain.inputFiles()) and not jobs & set(made.inputFiles())
+        assert plain.collect() == made.collect()

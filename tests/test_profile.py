@@ -72,3 +72,21 @@ def test_infinite_values_are_ranked(spark):
     assert (got[("v", 0)], got[("v", 2)], got[("v", 4)]) == (float("-inf"), 2.0, float("inf"))
     small = profile.exact_order_statistics(values, {"v": {0, 4}})
     assert (small[("v", 0)], small[("v", 4)]) == (float("-inf"), float("inf"))
+
+
+def test_few_values_are_counted_one_by_one(spark):
+    df = spark.range(40000).selectExpr("cast((id * 7919) % 40000 as double) v")
+    values = profile.long_values(df, ["v"])
+    marks = [40.0 * k for k in range(profile.MARKS + 1)]
+    ranges = {"v": profile.brackets({9999, 10000, 30000}, 40000, marks)}
+    assert len(ranges["v"]) == 2
+    counted = profile.counted_within(values, ranges)
+    assert counted.count() < 400 and counted.agg(F.sum("n")).first()[0] == 40000
+    r = profile.describe(df, ["v"]).first()
+    assert (r.q25, r.median, r.q75) == (9999.75, 19999.5, 29999.25)
+
+
+def test_a_wrong_sketch_still_gives_exact_values(spark):
+    values = profile.long_values(spark.range(1000).selectExpr("cast(id as double) v"), ["v"])
+    wrong = {"v": {"count": 1000, "marks": [5000.0] * (profile.MARKS + 1)}}
+    assert profile.exact_order_statistics(values, {"v": {3, 500}}, wrong) == {("v", 3): 3.0, ("v", 500): 500.0}
