@@ -32,13 +32,16 @@ def merge_all(dfs: list[DataFrame], on: list[list[str]] | list[str]) -> DataFram
 
     ``on`` is either one key list shared by every step, or one key list per step. Keys are
     equi-join keys; NULL keys do not match, so callers remove or parse them first.
+
+    A later filter may leave one side of the merge optional. Both sides are sorted and merged even then: a table that
+    is small as a file can be far too large to broadcast.
     """
     steps = on if on and isinstance(on[0], (list, tuple)) else [on] * (len(dfs) - 1)
     out = dfs[0]
     for right, keys in zip(dfs[1:], steps):
         l, r = out.alias("l"), right.alias("r")
         cond = reduce(lambda a, b: a & b, [F.col(f"l.{k}") == F.col(f"r.{k}") for k in keys])
-        joined = l.join(r, cond, "full")
+        joined = l.join(r.hint("merge"), cond, "full")
         key_cols = [F.coalesce(F.col(f"l.{k}"), F.col(f"r.{k}")).alias(k) for k in keys]
         rest = ([F.col(f"l.{c}") for c in out.columns if c not in keys]
                 + [F.col(f"r.{c}") for c in right.columns if c not in keys])
@@ -98,7 +101,8 @@ def merge_outer(left: DataFrame, right: DataFrame, keys: list[str], most: int |
         return reduce(lambda x, y: x & y, [F.col(f"{a}.`{k}`").eqNullSafe(F.col(f"{b}.`{k}`")) for k in names])
 
     def joined(l: DataFrame, r: DataFrame, how: str, more: tuple = ()) -> DataFrame:
-        return l.alias("l").join(r.alias("r"), same("l", "r", [*keys, *more]), how).select(
+        r = r.alias("r").hint("merge") if how == "full" else r.alias("r")  # as in merge_all
+        return l.alias("l").join(r, same("l", "r", [*keys, *more]), how).select(
             *[F.coalesce(F.col(f"l.`{k}`"), F.col(f"r.`{k}`")).alias(k) for k in keys],
             *[F.col(f"l.`{c}`") for c in others[0]], *[F.col(f"r.`{c}`") for c in others[1]])
 
