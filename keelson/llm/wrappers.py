@@ -49,8 +49,10 @@ HINT = re.compile(
     r"share|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:[-_]\w+)*", re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 FOLDED = re.compile(r"(.{1,40}?)\1+", re.S)
-#: A wrapper with more items forgets the optional ones; their texts then count as the page's own.
+#: A wrapper with more items leaves out the optional ones and has the mark ``CUT``, which no page has as a token. What
+#: repeats in places without an item is then found by counting the texts of each region over all pages.
 LONGEST = 2000
+CUT = "<?"
 #: Wrappers of a template are merged in so many groups, then in fewer, and at last in one.
 GROUPS = (4096, 64, 1)
 #: Distinct streams that a task holds at a time.
@@ -173,7 +175,7 @@ def joined(a: list, b: list) -> list:
 
 
 def align(wrapper: list[list], other: list[list]) -> list[list]:
-    """A wrapper that matches what either of the two matches."""
+    """A wrapper that matches what either of the two matches, or their common items and ``CUT`` if it gets too long."""
     ours, theirs = [x[0] for x in wrapper], [x[0] for x in other]
     if ours == theirs:
         return list(map(joined, wrapper, other))
@@ -184,7 +186,7 @@ def align(wrapper: list[list], other: list[list]) -> list[list]:
         else:
             out += [[x[0], True, *x[2:]] for x in wrapper[a:b] + other[c:d]]
     out = fold_optional(out)
-    return out if len(out) <= LONGEST else [x for x in out if not x[1]]
+    return out if len(out) <= LONGEST else [[CUT, False], *[x for x in out if not x[1] and x[0] != CUT]]
 
 
 def fold_optional(wrapper: list[list]) -> list[list]:
@@ -239,15 +241,16 @@ def _merge(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _finish(rows: pd.DataFrame) -> pd.DataFrame:
-    """The last wrapper of a template as [token, hash of the text it repeats], if it repeats any."""
+    """The last wrapper of a template as [token, hash of the text it repeats], if it repeats any or was cut."""
     merged = _merge(rows)
     wrapper = [[x[0], x[2] if x[2:] and x[2] == x[3] and x[4] != x[5] else None]
                for x in json.loads(merged["wrapper"].iloc[0])]
-    return merged.assign(wrapper=json.dumps(wrapper))[[any(text is not None for _, text in wrapper)]]
+    return merged.assign(wrapper=json.dumps(wrapper))[[
+        any(text is not None or token == CUT for token, text in wrapper)]]
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host``, ``template`` and ``wrapper`` (JSON) of the templates in ``pages`` that repeat a text.
+    """``host``, ``template`` and ``wrapper`` (JSON) of the templates in ``pages`` that repeat a text or were cut.
 
     Pages never meet in one task; only distinct streams do, and those of one template in small groups.
     """
@@ -262,12 +265,21 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------------------- extraction
 
 @lru_cache(maxsize=4096)
-def repeated(wrapper: str, stream: str) -> dict[int, int]:
-    """The places of ``stream`` where its wrapper repeats a text, with the hash of that text."""
+def repeated(wrapper: str, stream: str) -> dict[int, int | None]:
+    """The places of ``stream`` that its wrapper matches, with the hash of the text that it repeats there, if any."""
     items = json.loads(wrapper)
     matcher = SequenceMatcher(None, [x for x, _ in items], json.loads(stream), autojunk=False)
-    return {b + k: items[a + k][1] for a, b, n in matcher.get_matching_blocks() for k in range(n)
-            if items[a + k][1] is not None}
+    return {b + k: items[a + k][1] for a, b, n in matcher.get_matching_blocks() for k in range(n)}
+
+
+def repeated_marks(rows: DataFrame, cut: DataFrame) -> DataFrame:
+    """For the pages of the templates ``cut``: the marks (region and text) that other pages of the template have too."""
+    template = ["page_host", "page_template"]
+    marks = stored(rows.join(cut, template).select(*template, "page", F.explode("marks").alias("mark")).distinct(),
+                   "region-texts")
+    several = marks.groupBy(*template, "mark").agg((F.min("page") != F.max("page")).alias("several")).where("several")
+    return marks.join(several, [*template, "mark"]).groupBy(*template, "page").agg(
+        F.collect_list("mark").alias("again"))
 
 
 def main_region(regions: list[tuple[int, ...]], sizes: list[int], own: list[bool]) -> tuple[int, ...]:
@@ -308,7 +320,7 @@ def content(texts: list[tuple[int, str]], regions: list[tuple[int, ...]], in_art
 def _candidates(batches):
     """Pages with their template, stream, and the texts that may be content."""
     for batch in batches:
-        templates, streams, places, texts, regions, articles = [], [], [], [], [], []
+        templates, streams, places, texts, regions, articles, pages, marks = [], [], [], [], [], [], [], []
         for html in batch.column("html"):
             stream, found, numbers = read_page(html.as_py())
             seen = [i for i, (k, _) in enumerate(found) if shown(stream[k])]
@@ -317,24 +329,32 @@ def _candidates(batches):
             places.append([found[i][0] for i in seen])
             texts.append([found[i][1] for i in seen])
             regions.append([numbers[i] for i in seen])
+            pages.append(xxh3_64_intdigest("\n".join(texts[-1])) >> 1)
+            hashes = digests(found)
+            marks.append([xxh3_64_intdigest(stream[k], hashes[k]) >> 1 for k in places[-1]])
             articles.append([any(part in ARTICLE for part in stream[found[i][0]].split("/")) for i in seen])
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), batch.column("page_host"),
              pa.array(templates, pa.int64()), pa.array(streams, pa.string()),
              pa.array(places, pa.list_(pa.int32())), pa.array(texts, pa.list_(pa.string())),
-             pa.array(regions, pa.list_(pa.list_(pa.int32()))), pa.array(articles, pa.list_(pa.bool_()))],
-            names=["page_id", "url", "page_host", "page_template", "stream", "places", "texts", "regions", "articles"])
+             pa.array(regions, pa.list_(pa.list_(pa.int32()))), pa.array(articles, pa.list_(pa.bool_())),
+             pa.array(pages, pa.int64()), pa.array(marks, pa.list_(pa.int64()))],
+            names=["page_id", "url", "page_host", "page_template", "stream", "places", "texts", "regions", "articles",
+                   "page", "marks"])
 
 
 def _choose(batches):
     for batch in batches:
         texts = []
-        for wrapper, stream, places, found, regions, articles in zip(*map(
-                batch.column, ("wrapper", "stream", "places", "texts", "regions", "articles"))):
-            wrapper = wrapper.as_py()
+        for wrapper, stream, places, found, regions, articles, marks, again in zip(*map(
+                batch.column, ("wrapper", "stream", "places", "texts", "regions", "articles", "marks", "again"))):
+            wrapper, again = wrapper.as_py(), set(again.as_py() or ())
             fixed = repeated(wrapper, stream.as_py()) if wrapper else {}
-            texts.append(content(list(zip(places.as_py(), found.as_py())), list(map(tuple, regions.as_py())),
-                                 articles.as_py(), fixed))
+            shown_texts = list(zip(places.as_py(), found.as_py()))
+            if again:
+                hashes = digests(shown_texts)
+                fixed = {k: hashes[k] for (k, _), mark in zip(shown_texts, marks.as_py()) if mark in again} | fixed
+            texts.append(content(shown_texts, list(map(tuple, regions.as_py())), articles.as_py(), fixed))
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()),
              pa.array([len(t) for t in texts], pa.int64())], names=["page_id", "url", "text", "n_chars"])
@@ -352,8 +372,15 @@ def extract(pages: DataFrame) -> DataFrame:
     wrappers = stored(infer_wrappers(pages), "wrappers")
     rows = pages.select("page_id", "url", "html", host_of("url").alias("page_host")).mapInArrow(
         _candidates, f"page_id {kind}, url string, page_host string, page_template long, stream string, "
-                     "places array<int>, texts array<string>, regions array<array<int>>, articles array<boolean>")
+                     "places array<int>, texts array<string>, regions array<array<int>>, articles array<boolean>, "
+                     "page long, marks array<long>")
+    cut = wrappers.where(F.col("wrapper").contains(json.dumps(CUT))).select(
+        F.col("host").alias("page_host"), F.col("template").alias("page_template"))
+    if cut.isEmpty():
+        rows = rows.withColumn("again", F.lit(None).cast("array<long>"))
+    else:
+        rows = rows.join(repeated_marks(rows, cut), ["page_host", "page_template", "page"], "left")
     return rows.join(wrappers, (F.col("page_host") == F.col("host")) & (
         F.col("page_template") == F.col("template")), "left").select(
-        "page_id", "url", "wrapper", "stream", "places", "texts", "regions", "articles").mapInArrow(
+        "page_id", "url", "wrapper", "stream", "places", "texts", "regions", "articles", "marks", "again").mapInArrow(
         _choose, f"page_id {kind}, url string, text string, n_chars long")

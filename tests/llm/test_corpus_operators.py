@@ -321,6 +321,17 @@ def test_repeated_heading_and_text_beside_a_teaser_stay(spark):
         10 + i: f"Teaser {i} Title The long main text of page {i}" for i in range(4)})
 
 
+def test_long_pages_with_a_text_that_only_some_repeat(spark):
+    # Made-up pages of 700 different parts; every other page also has the slogan.
+    def parts(i):
+        return [f"Part {k} of page {i}" for k in range(700)]
+
+    rows = [(i, "http://h.example/x", "<body>" + "<div>Our slogan</div>" * (i % 2) + "<section>" + "".join(
+        f"<x-{k}>{text}</x-{k}>" for k, text in enumerate(parts(i))) + f"</section><div>Note {i}</div></body>")
+            for i in range(6)]
+    assert texts_of(spark, rows) == {i: " ".join([*parts(i), f"Note {i}"]) for i in range(6)}
+
+
 def test_no_page_loses_its_only_content(spark):
     mixed = [(i, url, f"<body><{tag}>Text {i}</{tag}></body>") for i, (url, tag) in enumerate(
         (url, tag) for url in ("http://a.example/", None) for tag in ("article", "div", "section") * 3)]
