@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.session import bound_batches
+
 UNKNOWN = "und"
 #: Bytes of text compressed at once.
 BLOCK = 8192
@@ -82,6 +84,7 @@ def judge(text: str | None, compressors) -> tuple[str, float]:
 
 def _judged(docs: DataFrame, model: dict[str, bytes], make, schema) -> DataFrame:
     """Run ``make(batch, languages, scores)`` on every batch of ``docs``."""
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model.items()))
 
     def run(batches):

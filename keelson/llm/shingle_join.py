@@ -28,6 +28,7 @@ from xxhash import xxh3_64_intdigest
 from keelson.llm.components import connected_components
 from keelson.llm.shingles import shingle_set
 from keelson.llm.store import stored
+from keelson.session import bound_batches
 
 #: Cells of the rough shingle count, a table of fixed size. It finds shingles of very many sets.
 CELLS = 1 << 18
@@ -295,6 +296,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, frequent:
 def _groups(docs: DataFrame, width: int, percent: int, frequent: int = FREQUENT) -> DataFrame:
     """The rows of ``similar_groups`` with ``text_key``, a hash of the text."""
     spark = docs.sparkSession
+    bound_batches(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
     survey = stored(docs.mapInArrow(
         _survey(width), "doc_id long, text_key long, node long, size long, cell boolean"), "shingle-survey")

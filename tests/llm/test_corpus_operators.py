@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -416,6 +417,24 @@ def test_turns_with_one_number_all_stay(spark):
     assert got.prompt_turns == 2
 
 
+@pytest.mark.parametrize("operator", [lambda docs: language.identify(docs, {}), shingle_join.similar_groups])
+def test_long_texts_reach_python_a_few_at_a_time(spark, operator):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(limit)
+    docs = spark.range(40, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 200_000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    operator(docs.limit(1))
+    assert docs.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0] < 10_000_000
+    spark.conf.set(limit, "3m")
+    operator(docs.limit(1))
+    assert spark.conf.get(limit) == "3m"
+    spark.conf.unset(limit)
+
+
 def test_empty_tables(spark):
     none = docs_of(spark, [(0, "x")]).limit(0)
     assert exact_dedup.mark_duplicates(none, "doc_id", "text").count() == 0
